@@ -97,17 +97,25 @@ def deal_text(merchant: Column, promotion: Column, terms: Column) -> Column:
 
 def with_keyword_scores(df: DataFrame, text: Column, categories: DataFrame, scheme: str,
                         out: str) -> DataFrame:
-    """Add ``out``: array<struct<rank, category, hits>> in rank order for the scheme."""
+    """Add ``out``: array<struct<rank, category, hits>> in rank order for the scheme.
+
+    Tokens are looked up in the keyword map once; a single fold over the hit
+    ranks fills the per-category counts.
+    """
     kw_col, cats_col = f"_{out}_kw", f"_{out}_cats"
-    df = df.withColumn(kw_col, keyword_map(categories, scheme)) \
-        .withColumn(cats_col, category_list(categories, scheme))
+    kw, cats = F.col(kw_col), F.col(cats_col)
     hit_ranks = F.flatten(F.transform(
         T.tokens(text),
-        lambda t: F.coalesce(F.try_element_at(F.col(kw_col), t), F.array().cast("array<int>"))))
-    scores = F.transform(F.col(cats_col), lambda c: F.struct(
-        c["rank"].alias("rank"), c["category"].alias("category"),
-        F.size(F.filter(hit_ranks, lambda r: r == c["rank"])).cast("long").alias("hits")))
-    return df.withColumn(out, scores).drop(kw_col, cats_col)
+        lambda t: F.coalesce(F.try_element_at(kw, t), F.array().cast("array<int>"))))
+    zeros = F.transform(cats, lambda c: F.lit(0).cast("long"))
+    counts = F.aggregate(hit_ranks, zeros, lambda acc, r: F.transform(
+        acc, lambda x, i: x + F.when(cats[i]["rank"] == r, F.lit(1)).otherwise(F.lit(0)).cast("long")))
+    scores = F.zip_with(cats, counts, lambda c, n: F.struct(
+        c["rank"].alias("rank"), c["category"].alias("category"), n.alias("hits")))
+    # Subquery results must sit in columns before lambdas can read them.
+    return (df.withColumn(kw_col, keyword_map(categories, scheme))
+            .withColumn(cats_col, category_list(categories, scheme))
+            .withColumn(out, scores).drop(kw_col, cats_col))
 
 
 def best_category(scores: Column) -> Column:

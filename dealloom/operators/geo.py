@@ -88,7 +88,7 @@ def _cell(c: Column, size_deg: float) -> Column:
 
 def nearest_postal_code(points: DataFrame, gazetteer: DataFrame, max_distance_m: float = 500.0,
                         lat_col: str = "latitude", lng_col: str = "longitude",
-                        id_cols: list[str] | None = None) -> DataFrame:
+                        broadcast_gazetteer: bool = False) -> DataFrame:
     """Add ``geocoded_code`` and ``geocoded_distance_m``: the nearest gazetteer point's
     code within ``max_distance_m``; a five-character code gains its lost leading zero,
     other lengths fail. Ties go to the smaller code.
@@ -97,12 +97,13 @@ def nearest_postal_code(points: DataFrame, gazetteer: DataFrame, max_distance_m:
     point probes its own and the eight neighbouring cells, so candidates per
     point stay bounded by the local density of the gazetteer.
     """
-    id_cols = id_cols or []
     size = max_distance_m / 111_000.0 / max(math.cos(math.radians(60.0)), 0.1)
     g = gazetteer.select(
         F.col("postal_code").alias("_g_code"), F.col("latitude").alias("_g_lat"),
         F.col("longitude").alias("_g_lng")).where("_g_lat IS NOT NULL AND _g_lng IS NOT NULL") \
         .withColumn("_cx", _cell(F.col("_g_lat"), size)).withColumn("_cy", _cell(F.col("_g_lng"), size))
+    if broadcast_gazetteer:
+        g = F.broadcast(g)
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
     keyed = points.withColumn("_pt_id", F.monotonically_increasing_id())

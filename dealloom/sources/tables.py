@@ -53,3 +53,9 @@ def read_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
     if key not in _size_checked:
         _size_checked[key] = df.limit(bound + 1).count() <= bound
     return F.broadcast(df) if _size_checked[key] else df
+
+
+def within_bound(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether a dimension is within its broadcast bound (checked once per path)."""
+    read_dimension(spark, root, name)
+    return _size_checked[(table_path(root, name), BROADCAST_ROW_BOUNDS.get(name, 10_000))]
