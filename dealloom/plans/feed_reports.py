@@ -172,7 +172,9 @@ SELECT 'regions_sector_unique' AS "check", count(*) AS problems, count(*) = 0 AS
   FROM (SELECT postal_sector FROM regions GROUP BY 1 HAVING count(*) > 1)
 UNION ALL
 SELECT 'cards_duplicate_rows', coalesce(sum(n - 1), 0)::BIGINT, coalesce(sum(n - 1), 0) = 0
-  FROM (SELECT count(*) AS n FROM cards GROUP BY ALL HAVING count(*) > 1)
+  FROM (SELECT count(*) AS n FROM cards
+        GROUP BY card_type, issuer, bank, ccbuddy_card_name, singsaver_card_name, card_name, deal_handler
+        HAVING count(*) > 1)
 UNION ALL
 SELECT 'venues_zone_unique', count(*), count(*) = 0
   FROM (SELECT zone FROM venues GROUP BY 1 HAVING count(*) > 1)

@@ -112,3 +112,17 @@ def validity_sentence(spark: SparkSession, root: str) -> DataFrame:
     t = PG.terms(_pages(spark, root))
     start, end = D.validity_sentence(F.col("dates"))
     return t.select("page_id", start.alias("start"), end.alias("end"))
+
+
+def feed_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Feed payloads ingested as a stream into records, with checkpointed progress.
+
+    The landed payload table is the stream's source; output and checkpoints go
+    to a fresh folder under the session's checkpoint root.
+    """
+    from dealloom.sources.tables import table_path
+    from dealloom.streaming.feed_ingest import read_records, run_until_caught_up
+
+    folder = run_folder(spark, "feed-ingest")
+    run_until_caught_up(spark, table_path(root, "feed_payloads"), f"{folder}/out", f"{folder}/ckpt")
+    return read_records(spark, f"{folder}/out")
