@@ -105,7 +105,7 @@ def with_keyword_scores(df: DataFrame, text: Column, categories: DataFrame, sche
     kw_col, cats_col = f"_{out}_kw", f"_{out}_cats"
     kw, cats = F.col(kw_col), F.col(cats_col)
     hit_ranks = F.flatten(F.transform(
-        T.tokens(text),
+        F.coalesce(T.tokens(text), F.array().cast("array<string>")),
         lambda t: F.coalesce(F.try_element_at(kw, t), F.array().cast("array<int>"))))
     zeros = F.transform(cats, lambda c: F.lit(0).cast("long"))
     counts = F.aggregate(hit_ranks, zeros, lambda acc, r: F.transform(
