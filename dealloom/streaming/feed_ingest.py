@@ -29,11 +29,11 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def payload_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Payload files landing under ``source`` (a folder, or a single landed file)."""
+    """Payload files landing under ``source``: a folder, a glob, or a single landed file."""
     reader = spark.readStream.schema(PAYLOAD_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if is_directory(spark, source):
+    if any(ch in source for ch in "*?[") or is_directory(spark, source):
         return reader.parquet(source)
     folder, name = source.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
