@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dealloom.functions.text import strip_ws
+from dealloom.functions.text import strip_ws, with_value
 
 # Formats tried on the trimmed text, in order.
 DIRECT_FORMATS = ["yyyy-M-d H:m:s", "M/d/yyyy", "d-MMMM-yy", "d-MMM-yy", "d/M/yy"]
@@ -44,30 +44,55 @@ def _parse(text: Column, fmt: str) -> Column:
 
 def standardize_date(text: Column) -> Column:
     """Parse a mixed-format date text; the first format that parses wins."""
-    trimmed = strip_ws(text)
-    wordy = F.trim(F.regexp_replace(F.replace(trimmed, F.lit(","), F.lit("")), " +", " "))
-    attempts = [_parse(trimmed, f) for f in DIRECT_FORMATS]
-    attempts += [_parse(wordy, f) for f in WORDY_FORMATS]
-    attempts += [_parse(trimmed, f) for f in FINAL_FORMATS]
-    return F.coalesce(*attempts)
+    def parse(s: Column) -> Column:
+        trimmed, wordy = s["t"], s["w"]
+        attempts = [_parse(trimmed, f) for f in DIRECT_FORMATS]
+        attempts += [_parse(wordy, f) for f in WORDY_FORMATS]
+        attempts += [_parse(trimmed, f) for f in FINAL_FORMATS]
+        return F.coalesce(*attempts)
 
+    def forms(trimmed: Column) -> Column:
+        wordy = F.trim(F.regexp_replace(F.replace(trimmed, F.lit(","), F.lit("")), " +", " "))
+        return F.struct(trimmed.alias("t"), wordy.alias("w"))
 
-def validity_window(start_text: Column, end_text: Column, terms: Column) -> tuple[Column, Column]:
-    """(start, end): dates written in the terms, else the feed's own dates.
+    return with_value(with_value(strip_ws(text), forms), parse)
+
+
+def validity_texts(start_text: Column, end_text: Column, terms: Column) -> Column:
+    """struct(start, end) of date texts: from the terms, else the feed's own texts.
 
     One date in the terms is the end and clears the start; two are start and end.
     Any other count, or a booking/stay period, keeps the feed's dates.
     """
-    found = F.regexp_extract_all(terms, F.lit(TERMS_DATE), F.lit(0))
-    n = F.coalesce(F.size(found), F.lit(0))
     period = F.lit(False)
     for phrase in PERIOD_PHRASES:
         period = period | F.coalesce(terms.contains(phrase), F.lit(False))
-    use_feed = period | (n == 0) | (n > 2)
-    start_src = F.when(use_feed, start_text).when(n == 1, F.lit(None).cast("string")) \
-        .otherwise(F.get(found, 0))
-    end_src = F.when(use_feed, end_text).when(n == 1, F.get(found, 0)).otherwise(F.get(found, 1))
-    return standardize_date(start_src), standardize_date(end_src)
+
+    def choose(found: Column) -> Column:
+        n = F.coalesce(F.size(found), F.lit(0))
+        use_feed = period | (n == 0) | (n > 2)
+        start_src = F.when(use_feed, start_text).when(n == 1, F.lit(None).cast("string")) \
+            .otherwise(F.get(found, 0))
+        end_src = F.when(use_feed, end_text).when(n == 1, F.get(found, 0)).otherwise(F.get(found, 1))
+        return F.struct(start_src.alias("start"), end_src.alias("end"))
+
+    return with_value(F.regexp_extract_all(terms, F.lit(TERMS_DATE), F.lit(0)), choose)
+
+
+def validity_dates(start_text: Column, end_text: Column, terms: Column) -> Column:
+    """struct(start, end) dates of a feed deal; see ``validity_texts``. Unparseable gives NULL.
+
+    Stage it as one column and read both fields from it, so the terms are
+    scanned once per row.
+    """
+    return with_value(validity_texts(start_text, end_text, terms), lambda s: F.struct(
+        standardize_date(s["start"]).alias("start"), standardize_date(s["end"]).alias("end")))
+
+
+def validity_window(start_text: Column, end_text: Column, terms: Column) -> tuple[Column, Column]:
+    """(start, end) as two columns; prefer ``validity_dates`` staged once in big jobs."""
+    both = validity_dates(start_text, end_text, terms)
+    return both["start"], both["end"]
 
 
 def validity_sentence(dates: Column) -> tuple[Column, Column]:

@@ -43,6 +43,15 @@ KEYWORD_ENTITIES = [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
+def with_value(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a Column -> Column function).
+
+    Spark copies a sub-expression into every place that uses it; binding it as
+    the single element of an array keeps costly regex work to one pass per row.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def lit_replace(c: Column, search: str, repl: str) -> Column:
     """Replace every literal occurrence of ``search``."""
     return F.replace(c, F.lit(search), F.lit(repl))
@@ -133,13 +142,15 @@ def network_counts(terms: Column) -> list[Column]:
 def issuer_exclusivity(terms: Column, labels: list[str] | None = None) -> Column:
     """The network mentioned most; ties to the earlier network; none gives 'all'."""
     labels = labels or [name for name, _ in NETWORK_PHRASES]
-    counts = network_counts(terms)
-    best = F.greatest(*counts)
-    out = F.lit("all")
-    # Build from the last network back so the earliest tied network wins.
-    for label, n in reversed(list(zip(labels, counts))):
-        out = F.when((n == best) & (n > 0), F.lit(label)).otherwise(out)
-    return out
+    names = F.array(*[F.lit(x) for x in labels])
+
+    def pick(counts: Column) -> Column:
+        best = F.array_max(counts)
+        # array_position finds the first maximum, so the earliest tied network wins.
+        return F.when(best > 0, F.element_at(names, F.array_position(counts, best).cast("int"))) \
+            .otherwise(F.lit("all"))
+
+    return with_value(F.array(*network_counts(terms)), pick)
 
 
 def card_handler(bank: Column, network: Column) -> Column:

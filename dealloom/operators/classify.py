@@ -82,6 +82,21 @@ def keyword_map(categories: DataFrame, scheme: str) -> Column:
         .select("m").scalar()
 
 
+def keyword_pattern(categories: DataFrame, scheme: str) -> Column:
+    """Scalar subquery: a regex matching exactly the tokens that are keywords.
+
+    Keywords are single runs of letters, digits or underscores, so they need no
+    escaping; the look-arounds make a match a whole token, as tokenising would.
+    """
+    kw = keyword_table(categories.where(F.col("scheme") == scheme)).where("single_token") \
+        .select("keyword").distinct()
+    alternation = F.array_join(F.array_sort(F.collect_list("keyword")), "|")
+    pattern = F.when(F.count("*") > 0, F.concat(
+        F.lit("(?<![\\p{L}\\p{N}_])("), alternation, F.lit(")(?![\\p{L}\\p{N}_])")
+    )).otherwise(F.lit("(?!)"))
+    return kw.agg(pattern.alias("p")).select("p").scalar()
+
+
 def category_list(categories: DataFrame, scheme: str) -> Column:
     """Scalar subquery: the scheme's (rank, category) pairs in rank order."""
     c = categories.where(F.col("scheme") == scheme).select(
@@ -102,10 +117,12 @@ def with_keyword_scores(df: DataFrame, text: Column, categories: DataFrame, sche
     Tokens are looked up in the keyword map once; a single fold over the hit
     ranks fills the per-category counts.
     """
-    kw_col, cats_col = f"_{out}_kw", f"_{out}_cats"
+    kw_col, cats_col, pat_col = f"_{out}_kw", f"_{out}_cats", f"_{out}_pat"
     kw, cats = F.col(kw_col), F.col(cats_col)
+    # Only tokens that are keywords come out of the regex; the rest never reach a lambda.
+    hits = F.regexp_extract_all(F.lower(text), F.col(pat_col), F.lit(1))
     hit_ranks = F.flatten(F.transform(
-        F.coalesce(T.tokens(text), F.array().cast("array<string>")),
+        F.coalesce(hits, F.array().cast("array<string>")),
         lambda t: F.coalesce(F.try_element_at(kw, t), F.array().cast("array<int>"))))
     zeros = F.transform(cats, lambda c: F.lit(0).cast("long"))
     counts = F.aggregate(hit_ranks, zeros, lambda acc, r: F.transform(
@@ -115,7 +132,8 @@ def with_keyword_scores(df: DataFrame, text: Column, categories: DataFrame, sche
     # Subquery results must sit in columns before lambdas can read them.
     return (df.withColumn(kw_col, keyword_map(categories, scheme))
             .withColumn(cats_col, category_list(categories, scheme))
-            .withColumn(out, scores).drop(kw_col, cats_col))
+            .withColumn(pat_col, keyword_pattern(categories, scheme))
+            .withColumn(out, scores).drop(kw_col, cats_col, pat_col))
 
 
 def best_category(scores: Column) -> Column:

@@ -250,8 +250,9 @@ def date_standardize(spark: SparkSession, root: str) -> DataFrame:
 
 def validity_window(spark: SparkSession, root: str) -> DataFrame:
     """Validity dates from the dates written in the terms, else the feed's dates."""
-    start, end = D.validity_window(F.col("start_date"), F.col("end_date"), F.col("terms"))
-    return records(spark, root).select("promo_id", start.alias("start"), end.alias("end"))
+    v = records(spark, root).withColumn(
+        "_v", D.validity_dates(F.col("start_date"), F.col("end_date"), F.col("terms")))
+    return v.select("promo_id", F.col("_v.start").alias("start"), F.col("_v.end").alias("end"))
 
 
 def _caption_query(spark: SparkSession, root: str, rule) -> DataFrame:

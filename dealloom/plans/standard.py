@@ -69,11 +69,10 @@ def with_defaults(deals: DataFrame, defaults: dict[str, Column]) -> DataFrame:
     return deals.withColumns(defaults)
 
 
-def _shared_enrichment(df: DataFrame, rules: DataFrame, categories: DataFrame, regions: DataFrame,
-                       use_rules: bool) -> DataFrame:
-    """Classification, lookup triage and postal regions shared by both sources."""
+def _classified(df: DataFrame, rules: DataFrame | None, categories: DataFrame) -> DataFrame:
+    """std and cc categories plus accepted place types; by rule first when rules are given."""
     text = K.deal_text(F.col("merchant_name"), F.col("promotion"), F.col("terms"))
-    if use_rules:
+    if rules is not None:
         bank, key = K.rule_keys(F.col("card_name"), F.col("category"), F.col("subcategory"))
         df = df.withColumn("rule_bank", bank).withColumn("rule_key", key)
         df = K.classify(df, rules, categories, "std", "std_category", text)
@@ -83,7 +82,11 @@ def _shared_enrichment(df: DataFrame, rules: DataFrame, categories: DataFrame, r
         for scheme, out in (("std", "std_category"), ("cc", "cc_buddy_category")):
             df = K.with_keyword_scores(df, text, categories, scheme, "_s") \
                 .withColumn(out, K.best_category(F.col("_s"))["category"]).drop("_s")
-    df = K.join_place_types(df, categories, "std_category")
+    return K.join_place_types(df, categories, "std_category")
+
+
+def _located(df: DataFrame, regions: DataFrame) -> DataFrame:
+    """Lookup triage and postal regions, which depend on each outlet's address."""
     google_api, outlet = T.lookup_triage(F.col("address"), F.col("is_online"))
     df = df.withColumn("google_api", google_api).withColumn("listing_outlet", outlet)
     return G.postal_region(df, regions)
@@ -91,7 +94,12 @@ def _shared_enrichment(df: DataFrame, rules: DataFrame, categories: DataFrame, r
 
 def feed_deals(rows: DataFrame, rules: DataFrame, categories: DataFrame, regions: DataFrame,
                image_base: str = FEED_IMAGE_BASE, run_date: str = RUN_DATE) -> DataFrame:
-    """Standardise split feed rows: one deal per promotion and outlet, with ``deal_key``."""
+    """Standardise split feed rows: one deal per promotion and outlet, with ``deal_key``.
+
+    Everything that depends only on the record (dates, network, captions,
+    categories) is computed once per record, before the address is split into
+    outlets.
+    """
     keyed = rows.withColumn("_row", row_fingerprint(rows))
     df = keyed.select(
         "_row", "bank", "promo_id",
@@ -101,20 +109,21 @@ def feed_deals(rows: DataFrame, rules: DataFrame, categories: DataFrame, regions
         F.col("long_promo").alias("promotion"), F.col("short_promo").alias("promotion_caption"),
         "website", "address", F.col("telephone").alias("phone"), "start_date", "end_date", "terms",
         I.image_url(image_base, F.col("small_image"), F.col("hero_image")).alias("image_url"))
-    df = explode_outlets(df)
-    start, end = D.validity_window(F.col("start_date"), F.col("end_date"), F.col("terms"))
-    network = T.issuer_exclusivity(F.col("terms"))
     df = df.withColumns({
-        "start": start, "end": end,
+        "_validity": D.validity_dates(F.col("start_date"), F.col("end_date"), F.col("terms")),
+        "issuer_exclusivity": T.issuer_exclusivity(F.col("terms")),
+    })
+    df = df.withColumns({
+        "start": F.col("_validity.start"), "end": F.col("_validity.end"),
         "merchant_compressed": T.merchant_key(F.col("merchant_name")),
-        "postal_code": T.postal_extract(F.col("address")),
         "promo_code": T.promo_codes(F.col("promotion")),
-        "issuer_exclusivity": network,
-        "card_name": T.card_handler(F.col("bank"), network),
+        "card_name": T.card_handler(F.col("bank"), F.col("issuer_exclusivity")),
         "min_pax": T.pax(F.col("terms"), "min"), "max_pax": T.pax(F.col("terms"), "max"),
         "promotion_analytic": C.promotion_analytic(F.col("promotion_caption")),
         "image_path": I.image_path(F.col("image_url"), "feed", run_date),
     })
+    df = _classified(df.drop("_validity"), rules, categories)
+    df = explode_outlets(df).withColumn("postal_code", T.postal_extract(F.col("address")))
     df = with_defaults(df, {
         "latitude": F.lit(None).cast("double"), "longitude": F.lit(None).cast("double"),
         "raw_input": F.lit(None).cast("string"), "country": F.lit(COUNTRY),
@@ -122,7 +131,7 @@ def feed_deals(rows: DataFrame, rules: DataFrame, categories: DataFrame, regions
         "deal_key": F.concat_ws(":", F.lit("feed"), F.col("bank"), F.col("promo_id").cast("string"),
                                 F.hex(F.col("_row")), F.col("outlet_pos").cast("string")),
     })
-    return _shared_enrichment(df, rules, categories, regions, use_rules=True)
+    return _located(df, regions)
 
 
 def listing_deals(raw: DataFrame, venues: DataFrame, categories: DataFrame, regions: DataFrame,
@@ -153,7 +162,7 @@ def listing_deals(raw: DataFrame, venues: DataFrame, categories: DataFrame, regi
         "website": F.lit(None).cast("string"), "raw_input": F.lit(None).cast("string"),
         "country": F.lit(COUNTRY), "flag": F.lit(1), "comments": F.lit(None).cast("string"),
     })
-    return _shared_enrichment(df, None, categories, regions, use_rules=False)
+    return _located(_classified(df, None, categories), regions)
 
 
 # -- registered jobs ----------------------------------------------------------

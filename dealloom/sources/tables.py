@@ -25,8 +25,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the data; the rest are small fixed dimensions.
+GROWING_TABLES = {"feed_payloads", "feed_records", "web_pages", "search_responses", "places",
+                  "merchant_cache"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when the scan yields fewer partitions.
+
+    Text mining is CPU-bound per row; a small landed file arrives as one
+    partition and would run on one core. Large inputs already split into many
+    partitions and are returned untouched, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if name in GROWING_TABLES else df
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
