@@ -4,8 +4,11 @@ A global ``row_number()`` with no ``partitionBy`` funnels every row through one
 task. Instead rows are range-partitioned and sorted on the order keys, each
 row gets its position within its partition, and a tiny table of partition
 sizes (one row per partition) turns those positions into global offsets.
-Both uses of the sorted data read the same shuffle, so partition contents
-agree between the size count and the numbering.
+
+The tagged rows are checkpointed to the shared checkpoint folder before they
+are counted and numbered. Both passes then read the same stored rows, so ids
+stay dense and unique even when the input plan holds non-deterministic steps
+or tasks are retried after an executor is lost.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealloom.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -26,9 +31,11 @@ def with_dense_index(df: DataFrame, order: list[Column], name: str = "n",
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    checkpoint_root(spark)
     tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id()) \
         .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)) \
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))) \
+        .checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count("*").alias("_cnt"))
     offsets = sizes.withColumn(
         "_off", F.coalesce(F.sum("_cnt").over(
