@@ -26,7 +26,7 @@ PERIOD_PHRASES = ["booking period", "stay period"]
 
 # The validity sentence of an offer page: two words, day, month, a word,
 # day, month, then the year.
-VALIDITY_SENTENCE = (r"^\s*\S+\s+\S+\s+(\d{1,2})\s+([A-Za-z]{3})\s+\S+\s+"
+VALIDITY_SENTENCE = (r"(?U)^\s*\S+\s+\S+\s+(\d{1,2})\s+([A-Za-z]{3})\s+\S+\s+"
                      r"(\d{1,2})\s+([A-Za-z]{3})\s*(\d{4})")
 # Noise removed from validity sentences before matching.
 VALIDITY_NOISE = ["only", "Only", "Â"]

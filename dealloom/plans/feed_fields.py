@@ -335,17 +335,21 @@ def _scored_text(r: DataFrame):
 
 
 def keyword_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Keyword hits per deal and category under each scheme (categories with hits only)."""
+    """Keyword hits per deal and category under each scheme (categories with hits only).
+
+    Both schemes are scored in the same pass over the records.
+    """
     r = records(spark, root)
     cats = read_dimension(spark, root, "categories")
-    out = None
-    for scheme in ("std", "cc"):
-        scored = K.with_keyword_scores(r, _scored_text(r), cats, scheme, "_s")
-        rows = scored.select("promo_id", F.lit(scheme).alias("scheme"), F.explode("_s").alias("s")) \
-            .where(F.col("s.hits") > 0) \
-            .select("promo_id", "scheme", F.col("s.category").alias("category"), F.col("s.hits").alias("hits"))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    text = _scored_text(r)
+    scored = K.with_keyword_scores(K.with_keyword_scores(r, text, cats, "std", "_std"), text, cats, "cc", "_cc")
+    tagged = F.concat(
+        F.transform("_std", lambda s: F.struct(F.lit("std").alias("scheme"), s["category"].alias("category"),
+                                               s["hits"].alias("hits"))),
+        F.transform("_cc", lambda s: F.struct(F.lit("cc").alias("scheme"), s["category"].alias("category"),
+                                              s["hits"].alias("hits"))))
+    return scored.select("promo_id", F.explode(tagged).alias("s")).where(F.col("s.hits") > 0) \
+        .select("promo_id", "s.scheme", "s.category", "s.hits")
 
 
 def keyword_classify(spark: SparkSession, root: str) -> DataFrame:

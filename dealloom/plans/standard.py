@@ -167,8 +167,17 @@ def listing_deals(raw: DataFrame, venues: DataFrame, categories: DataFrame, regi
 
 # -- registered jobs ----------------------------------------------------------
 
+_checked_roots: set[str] = set()
+
+
 def _checked_dimensions(spark: SparkSession, root: str):
-    require_unique_dimensions(dimension_checks(spark, root))
+    """The rule, category and region dimensions, after their uniqueness checks pass.
+
+    The fixed dimensions are checked once per root in a session's lifetime.
+    """
+    if root not in _checked_roots:
+        require_unique_dimensions(dimension_checks(spark, root))
+        _checked_roots.add(root)
     return (read_dimension(spark, root, "category_rules"), read_dimension(spark, root, "categories"),
             read_dimension(spark, root, "regions"))
 
