@@ -18,6 +18,7 @@ from dealloom.operators import matching as M
 from dealloom.operators.ids import with_dense_index
 from dealloom.plans.feed_reports import RUN_TS
 from dealloom.plans.standard import _both_sources
+from dealloom.session import checkpoint_root
 from dealloom.sources.tables import read_dimension, read_table, within_bound
 
 REGION_COLUMNS = ["postal_sector", "postal_district", "postal_district_name", "general_location",
@@ -26,8 +27,13 @@ REGION_COLUMNS = ["postal_sector", "postal_district", "postal_district_name", "g
 
 def complete(deals: DataFrame, stores: DataFrame, gazetteer: DataFrame, regions: DataFrame,
              cards: DataFrame, run_ts: str = RUN_TS, broadcast_gazetteer: bool = False) -> DataFrame:
-    """Completed deals: one row per deal, candidate store and eligible card, with ``deal_id``."""
-    deals = deals.withColumn("route", M.route(F.col("is_online"), F.col("latitude")))
+    """Completed deals: one row per deal, candidate store and eligible card, with ``deal_id``.
+
+    The routed deals are checkpointed once, so the three branches read stored
+    rows instead of re-running the source pipelines.
+    """
+    checkpoint_root(deals.sparkSession)
+    deals = deals.withColumn("route", M.route(F.col("is_online"), F.col("latitude"))).checkpoint(eager=True)
     base = deals.drop("sector", "district", "district_name", "general_location", "area")
 
     online = base.where(F.col("route") == "online").withColumns({
