@@ -5,9 +5,9 @@ category of its bank's rule unless the rule defers to keywords or no rule
 matches; then the category with most keyword hits wins, ties going to the
 lowest category rank.
 
-Keyword scoring runs without a shuffle. The scheme's keyword map (keyword ->
-category ranks) is computed once as a scalar subquery over the fixed
-``categories`` dimension and reaches every task as a literal; each deal's
+Keyword scoring runs without a shuffle. The keyword map of every scheme
+(keyword -> category ranks) is computed once as a scalar subquery over the
+fixed ``categories`` dimension and reaches every task as a literal; each deal's
 tokens are then looked up in that map inside generated code.
 """
 
@@ -74,35 +74,37 @@ def keyword_table(categories: DataFrame) -> DataFrame:
             .withColumn("single_token", F.col("keyword").rlike(SINGLE_TOKEN)))
 
 
-def keyword_map(categories: DataFrame, scheme: str) -> Column:
-    """Scalar subquery: map of each matchable keyword to the ranks of its categories."""
-    kw = keyword_table(categories.where(F.col("scheme") == scheme)).where("single_token")
-    per_kw = kw.groupBy("keyword").agg(F.array_sort(F.collect_set("category_rank")).alias("ranks"))
-    return per_kw.agg(F.map_from_entries(F.collect_list(F.struct("keyword", "ranks"))).alias("m")) \
-        .select("m").scalar()
+def lexicon(categories: DataFrame) -> Column:
+    """Scalar subquery: for every scheme, its keyword map, category list and keyword regex.
 
+    One small job over the fixed ``categories`` dimension yields a map from
+    scheme to struct(kw, cats, pattern):
 
-def keyword_pattern(categories: DataFrame, scheme: str) -> Column:
-    """Scalar subquery: a regex matching exactly the tokens that are keywords.
+    * ``kw`` maps each matchable keyword to the sorted ranks of its categories;
+    * ``cats`` holds the scheme's (rank, category) pairs in rank order;
+    * ``pattern`` matches exactly the tokens that are keywords. Keywords are
+      single runs of letters, digits or underscores, so they need no escaping;
+      the look-arounds make a match a whole token, as tokenising would.
 
-    Keywords are single runs of letters, digits or underscores, so they need no
-    escaping; the look-arounds make a match a whole token, as tokenising would.
+    The same subquery serves both schemes, so a plan that scores both (or two
+    sources) evaluates it once.
     """
-    kw = keyword_table(categories.where(F.col("scheme") == scheme)).where("single_token") \
-        .select("keyword").distinct()
-    alternation = F.array_join(F.array_sort(F.collect_list("keyword")), "|")
-    pattern = F.when(F.count("*") > 0, F.concat(
-        F.lit("(?<![\\p{L}\\p{N}_])("), alternation, F.lit(")(?![\\p{L}\\p{N}_])")
+    kw = keyword_table(categories).where("single_token")
+    pairs = kw.select("scheme", F.struct("keyword", F.col("category_rank").alias("rank")).alias("p"))
+    per_scheme_kw = pairs.groupBy("scheme").agg(F.collect_set("p").alias("pairs"))
+    per_scheme_cats = categories.groupBy("scheme").agg(F.array_sort(F.collect_set(
+        F.struct(F.col("category_rank").alias("rank"), "category"))).alias("cats"))
+    keys = F.array_sort(F.array_distinct(F.transform(F.col("pairs"), lambda p: p["keyword"])))
+    kw_map = F.map_from_arrays(keys, F.transform(keys, lambda k: F.array_sort(F.transform(
+        F.filter(F.col("pairs"), lambda p: p["keyword"] == k), lambda p: p["rank"]))))
+    pattern = F.when(F.size(keys) > 0, F.concat(
+        F.lit("(?<![\\p{L}\\p{N}_])("), F.array_join(keys, "|"), F.lit(")(?![\\p{L}\\p{N}_])")
     )).otherwise(F.lit("(?!)"))
-    return kw.agg(pattern.alias("p")).select("p").scalar()
-
-
-def category_list(categories: DataFrame, scheme: str) -> Column:
-    """Scalar subquery: the scheme's (rank, category) pairs in rank order."""
-    c = categories.where(F.col("scheme") == scheme).select(
-        F.col("category_rank").alias("rank"), "category").distinct()
-    return c.agg(F.array_sort(F.collect_list(F.struct("rank", "category"))).alias("c")) \
-        .select("c").scalar()
+    per_scheme = per_scheme_cats.join(per_scheme_kw, "scheme", "left").select(
+        "scheme", F.struct(F.coalesce(kw_map, F.create_map().cast("map<string,array<int>>")).alias("kw"),
+                           F.col("cats"), F.coalesce(pattern, F.lit("(?!)")).alias("pattern")).alias("lex"))
+    return per_scheme.agg(F.map_from_entries(F.collect_list(F.struct("scheme", "lex"))).alias("m")) \
+        .select("m").scalar()
 
 
 def deal_text(merchant: Column, promotion: Column, terms: Column) -> Column:
@@ -114,26 +116,22 @@ def with_keyword_scores(df: DataFrame, text: Column, categories: DataFrame, sche
                         out: str) -> DataFrame:
     """Add ``out``: array<struct<rank, category, hits>> in rank order for the scheme.
 
-    Tokens are looked up in the keyword map once; a single fold over the hit
-    ranks fills the per-category counts.
+    Tokens are looked up in the keyword map once; each category then counts
+    the hit ranks equal to its own.
     """
-    kw_col, cats_col, pat_col = f"_{out}_kw", f"_{out}_cats", f"_{out}_pat"
-    kw, cats = F.col(kw_col), F.col(cats_col)
+    lex_col = f"_{out}_lex"
+    kw, cats = F.col(lex_col)["kw"], F.col(lex_col)["cats"]
     # Only tokens that are keywords come out of the regex; the rest never reach a lambda.
-    hits = F.regexp_extract_all(F.lower(text), F.col(pat_col), F.lit(1))
+    hits = F.regexp_extract_all(F.lower(text), F.col(lex_col)["pattern"], F.lit(1))
     hit_ranks = F.flatten(F.transform(
         F.coalesce(hits, F.array().cast("array<string>")),
         lambda t: F.coalesce(F.try_element_at(kw, t), F.array().cast("array<int>"))))
-    zeros = F.transform(cats, lambda c: F.lit(0).cast("long"))
-    counts = F.aggregate(hit_ranks, zeros, lambda acc, r: F.transform(
-        acc, lambda x, i: x + F.when(cats[i]["rank"] == r, F.lit(1)).otherwise(F.lit(0)).cast("long")))
-    scores = F.zip_with(cats, counts, lambda c, n: F.struct(
-        c["rank"].alias("rank"), c["category"].alias("category"), n.alias("hits")))
+    scores = T.with_value(hit_ranks, lambda ranks: F.transform(cats, lambda c: F.struct(
+        c["rank"].alias("rank"), c["category"].alias("category"),
+        F.size(F.filter(ranks, lambda r: r == c["rank"])).cast("long").alias("hits"))))
     # Subquery results must sit in columns before lambdas can read them.
-    return (df.withColumn(kw_col, keyword_map(categories, scheme))
-            .withColumn(cats_col, category_list(categories, scheme))
-            .withColumn(pat_col, keyword_pattern(categories, scheme))
-            .withColumn(out, scores).drop(kw_col, cats_col, pat_col))
+    return (df.withColumn(lex_col, lexicon(categories)[F.lit(scheme)])
+            .withColumn(out, scores).drop(lex_col))
 
 
 def best_category(scores: Column) -> Column:

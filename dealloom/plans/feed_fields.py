@@ -394,6 +394,107 @@ def place_type_join(spark: SparkSession, root: str) -> DataFrame:
     return K.join_place_types(classified, cats, "std_category").select("promo_id", "google_type")
 
 
+# Classification stated in SQL. Feed rows get a row id so that repeated rows
+# stay repeated; keywords are trimmed, lower-cased whole tokens of a scheme.
+_TOKEN_RE = r"[\p{L}\p{N}_]{2,}"
+_CLASS_BASE_SQL = f"""
+rec AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM feed_records),
+kw AS (SELECT DISTINCT scheme, category, category_rank, keyword
+       FROM (SELECT scheme, category, category_rank,
+                    lower(regexp_replace(unnest(keywords), '^\\s+|\\s+$', '', 'g')) AS keyword
+             FROM categories)
+       WHERE regexp_full_match(keyword, '{_TOKEN_RE}')),
+toks AS (SELECT rid, unnest(regexp_extract_all(lower(concat_ws(' ', merchant, long_promo, terms)),
+                                               '{_TOKEN_RE}')) AS tok FROM rec),
+hits AS (SELECT rid, scheme, category, category_rank, count(*) AS hits
+         FROM toks JOIN kw ON tok = keyword GROUP BY ALL)
+"""
+
+
+def _keyword_best_sql(scheme: str) -> str:
+    """rid, category, score: most hits, ties and no hits to the lowest rank."""
+    return f"""
+kwbest_{scheme} AS (
+  SELECT rec.rid, coalesce(b.category, (SELECT category FROM categories WHERE scheme = '{scheme}'
+                                         ORDER BY category_rank LIMIT 1)) AS category,
+         coalesce(b.hits, 0) AS score
+  FROM rec LEFT JOIN (
+    SELECT rid, category, hits FROM (
+      SELECT *, row_number() OVER (PARTITION BY rid ORDER BY hits DESC, category_rank) AS k
+      FROM hits WHERE scheme = '{scheme}') WHERE k = 1) b ON b.rid = rec.rid)
+"""
+
+
+def _rule_sql(scheme: str) -> str:
+    """rid, rule_matched, rule_category, use_keywords under one scheme's rules."""
+    return f"""
+rules_{scheme} AS (
+  SELECT rule_bank, rule_key, category AS rule_category, use_keywords FROM (
+    SELECT bank AS rule_bank, lower(regexp_replace(rule_key, '^\\s+|\\s+$', '', 'g')) AS rule_key,
+           category, use_keywords,
+           row_number() OVER (PARTITION BY bank, lower(regexp_replace(rule_key, '^\\s+|\\s+$', '', 'g'))
+                              ORDER BY rule_key <> lower(regexp_replace(rule_key, '^\\s+|\\s+$', '', 'g')),
+                                       rule_key) AS k
+    FROM category_rules WHERE scheme = '{scheme}') WHERE k = 1),
+keys AS (
+  SELECT rid, bank AS rule_bank,
+         CASE WHEN bank IN ('citi', 'scb')
+              THEN lower(coalesce(nullif(split_part(main, '|', 1), ''), 'nan')) || '#' || lower(coalesce(subcategory, 'nan'))
+              ELSE lower(coalesce(nullif(split_part(main, '|', 1), ''), 'nan')) END AS rule_key
+  FROM rec),
+ruled_{scheme} AS (
+  SELECT keys.rid, r.rule_bank IS NOT NULL AS rule_matched, r.rule_category, r.use_keywords
+  FROM keys LEFT JOIN rules_{scheme} r ON r.rule_bank = keys.rule_bank AND r.rule_key = keys.rule_key)
+"""
+
+
+def _category_sql(scheme: str) -> str:
+    """WITH-list ending in cat_<scheme>(rid, promo_id, category, by_rule)."""
+    return _CLASS_BASE_SQL + "," + _keyword_best_sql(scheme) + "," + _rule_sql(scheme) + f""",
+cat_{scheme} AS (
+  SELECT rec.rid, rec.promo_id,
+         CASE WHEN r.rule_matched AND NOT coalesce(r.use_keywords, false) AND r.rule_category IS NOT NULL
+              THEN r.rule_category ELSE b.category END AS category,
+         coalesce(r.rule_matched AND NOT coalesce(r.use_keywords, false) AND r.rule_category IS NOT NULL,
+                  false) AS by_rule
+  FROM rec JOIN ruled_{scheme} r ON r.rid = rec.rid JOIN kwbest_{scheme} b ON b.rid = rec.rid)
+"""
+
+
+KEYWORD_SCORES_SQL = f"""
+WITH {_CLASS_BASE_SQL}
+SELECT rec.promo_id, hits.scheme, hits.category, hits.hits FROM hits JOIN rec ON rec.rid = hits.rid
+"""
+
+KEYWORD_CLASSIFY_SQL = f"""
+WITH {_CLASS_BASE_SQL}, {_keyword_best_sql('std')}
+SELECT rec.promo_id, b.category, b.score FROM rec JOIN kwbest_std b ON b.rid = rec.rid
+"""
+
+CATEGORY_RULE_JOIN_SQL = f"""
+WITH {_CLASS_BASE_SQL}, {_rule_sql('std')}
+SELECT rec.promo_id, r.rule_matched, r.rule_category, r.use_keywords
+FROM rec JOIN ruled_std r ON r.rid = rec.rid
+"""
+
+CATEGORY_STANDARD_SQL = f"""
+WITH {_category_sql('std')}
+SELECT promo_id, category AS std_category, by_rule FROM cat_std
+"""
+
+CATEGORY_SECONDARY_SQL = f"""
+WITH {_category_sql('cc')}
+SELECT promo_id, category AS cc_buddy_category, by_rule FROM cat_cc
+"""
+
+PLACE_TYPE_JOIN_SQL = f"""
+WITH {_category_sql('std')},
+types AS (SELECT DISTINCT lower(category) AS key, place_types FROM categories WHERE scheme = 'std')
+SELECT c.promo_id, t.place_types AS google_type
+FROM cat_std c LEFT JOIN types t ON t.key = lower(c.category)
+"""
+
+
 def rule_lookups(spark: SparkSession, root: str) -> DataFrame:
     """The category schemes flattened to one keyword row per scheme, category and keyword."""
     cats = read_dimension(spark, root, "categories")
