@@ -56,6 +56,57 @@ def postal_region(spark: SparkSession, root: str) -> DataFrame:
         "general_location", "area")
 
 
+# Outlets stated in SQL: Unicode white space as Java's (?U)\s sees it.
+_WS = r"[\s\x{0B}\x{85}\p{Z}]"
+_OUTLETS_SQL = f"""
+o_src AS (
+  SELECT promo_id, is_online_src, address,
+         CASE WHEN len(regexp_extract_all(address, '\\d{{6}}')) >= 2
+              THEN list_filter(list_transform(regexp_extract_all(address, '(?s)(.*?\\d{{6}})', 1),
+                                              lambda p: regexp_replace(p, '^{_WS}+|{_WS}+$', '', 'g')),
+                               lambda p: p <> '')
+              ELSE [address] END AS pieces
+  FROM (SELECT promo_id, address,
+               coalesce(contains(main, 'online'), false) OR coalesce(contains(subcategory, 'online'), false)
+                 AS is_online_src
+        FROM feed_records)),
+outlets AS (
+  SELECT promo_id, is_online_src AS is_online, unnest(pieces) AS address,
+         CAST(unnest(range(1, len(pieces) + 1)) AS INTEGER) AS outlet_pos
+  FROM o_src),
+postal AS (
+  SELECT *, CASE WHEN contains(address, 'Singapore')
+                 THEN nullif(regexp_replace(string_split(address, 'Singapore')[-1],
+                                            '^{_WS}+|{_WS}+$', '', 'g'), '') END AS postal_code
+  FROM outlets)
+"""
+
+OUTLET_EXPLODE_SQL = f"""
+WITH {_OUTLETS_SQL}
+SELECT promo_id, outlet_pos, address FROM outlets
+"""
+
+POSTAL_EXTRACT_SQL = f"""
+WITH {_OUTLETS_SQL}
+SELECT promo_id, outlet_pos, postal_code FROM postal
+"""
+
+POSTAL_REGION_SQL = f"""
+WITH {_OUTLETS_SQL},
+coded AS (
+  SELECT promo_id, outlet_pos, is_online,
+         CASE WHEN regexp_full_match(postal_code, '[0-9]+') THEN lpad(postal_code, CAST(greatest(6, length(postal_code)) AS INTEGER), '0')
+              END AS postal_code
+  FROM postal)
+SELECT c.promo_id, c.outlet_pos, c.postal_code, substr(c.postal_code, 1, 2) AS sector,
+       lpad(CAST(r.postal_district AS VARCHAR), CAST(greatest(2, length(CAST(r.postal_district AS VARCHAR))) AS INTEGER), '0') AS district,
+       coalesce(r.postal_district_name, CASE WHEN c.postal_code IS NULL AND c.is_online THEN 'Online' END) AS district_name,
+       coalesce(r.general_location, CASE WHEN c.postal_code IS NULL AND c.is_online THEN 'Online' END) AS general_location,
+       coalesce(r.suggested_area, CASE WHEN c.postal_code IS NULL AND c.is_online THEN 'Online' END) AS area
+FROM coded c LEFT JOIN regions r ON r.postal_sector = TRY_CAST(substr(c.postal_code, 1, 2) AS INTEGER)
+"""
+
+
 def deals_per_category_area(spark: SparkSession, root: str) -> DataFrame:
     """Outlet-level deals and distinct promotions per std category and suggested area."""
     r = records(spark, root).dropDuplicates()
@@ -100,6 +151,16 @@ def network_mix_per_bank(spark: SparkSession, root: str) -> DataFrame:
     return counts.withColumn("share", F.col("promotions") / total)
 
 
+NETWORK_MIX_PER_BANK_SQL = f"""
+WITH cur AS ({PROMOTION_UPSERT_SQL}),
+c AS (SELECT bank, promo_id, {_COUNTS_SQL} FROM cur),
+n AS (SELECT bank, {_NETWORK_SQL} AS network FROM c)
+SELECT bank, network, count(*) AS promotions,
+       count(*) / sum(count(*)) OVER (PARTITION BY bank) AS share
+FROM n GROUP BY bank, network
+"""
+
+
 def merchant_deal_leaders(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
     """The merchants with most current promotions in each bank; ties at the cut kept.
 
@@ -223,6 +284,20 @@ def deal_ids(spark: SparkSession, root: str, run_ts: str = RUN_TS) -> DataFrame:
         "_", F.lit("sg"), F.col("bank"), epoch.cast("string"), F.col("n").cast("string")).alias("deal_id"))
 
 
+DEAL_IDS_SQL = f"""
+WITH c AS (SELECT promo_id, bank, landed_at, {_COUNTS_SQL} FROM feed_records),
+d AS (SELECT promo_id, bank, landed_at, bank || '_' || {_NETWORK_SQL} AS deal_handler FROM c),
+k AS (SELECT DISTINCT * FROM cards),
+f AS (SELECT d.promo_id, d.bank, d.landed_at, k.card_type, k.issuer, k.card_name
+      FROM d LEFT JOIN k ON d.deal_handler = k.deal_handler)
+SELECT promo_id, card_name,
+       'sg_' || bank || '_' || CAST(epoch(TIMESTAMP '{RUN_TS}') AS BIGINT) || '_' ||
+       (row_number() OVER (ORDER BY promo_id NULLS FIRST, landed_at NULLS FIRST, card_type NULLS FIRST,
+                                    issuer NULLS FIRST, card_name NULLS FIRST) - 1) AS deal_id
+FROM f
+"""
+
+
 # -- merchant cache -----------------------------------------------------------
 
 def _cache(spark: SparkSession, root: str) -> DataFrame:
