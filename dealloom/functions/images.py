@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-IMAGE_SUFFIX = r"\.(jpg|jpeg|png)$"
+# File suffixes that make a URL segment an image name as it stands (lower case).
+IMAGE_SUFFIXES = [".jpg", ".jpeg", ".png"]
 
 
 def image_url(base: str, small: Column, hero: Column) -> Column:
@@ -19,11 +20,16 @@ def image_file_name(url: Column) -> Column:
     name = F.substring_index(url, "/", -1)
     cut = F.substring_index(name, "\\", 1)
     cut_q = F.substring_index(cut, "?", 1)
-    return F.when(name.rlike(IMAGE_SUFFIX), name) \
-        .when(cut.rlike(IMAGE_SUFFIX), cut) \
+    return F.when(_is_image(name), name) \
+        .when(_is_image(cut), cut) \
         .otherwise(cut_q)
 
 
+def _is_image(name: Column) -> Column:
+    ends = [F.endswith(name, F.lit(suffix)) for suffix in IMAGE_SUFFIXES]
+    return ends[0] | ends[1] | ends[2]
+
+
 def image_path(url: Column, source: str, run_date: str) -> Column:
     """'images/<source>/<run_date>/' + the file name; NULL without an image."""
     return F.when(url.isNotNull(),

@@ -157,6 +157,41 @@ SELECT promo_id, {_NETWORK_SQL} AS network FROM c
 """
 
 
+PROMO_CODES_SQL = r"""
+SELECT promo_id,
+       nullif(array_to_string(list_filter(list_transform(string_split(upper(terms), chr(10)),
+           lambda l: regexp_replace(regexp_extract(l, '(?s)^.*PROMO CODE(?: ?:)?\s*(\S*)', 1),
+                                    '[:;"'',()\[\]{}]', '', 'g')),
+           lambda c: length(c) > 2), ' '), '') AS promo_code
+FROM feed_records
+"""
+
+# Unicode white space as Java's (?U)\s sees it.
+_UWS = r"[\s\x{0B}\x{85}\p{Z}]"
+
+CLEAN_TEXT_SQL = f"""
+SELECT promo_id, regexp_replace(terms, '<[^\\n]*?>', ' ', 'g') AS no_tags,
+       regexp_replace(
+         replace(replace(replace(replace(replace(replace(replace(
+           replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(
+           replace(replace(replace(replace(replace(replace(terms,
+             '<p>', ' '), '</p>', ' '), '<span>', ' '), '</span>', ' '), '<div>', ' '), '</div>', ' '),
+             '<ul>', ' '), '</ul>', ' '), '<br>', ' '), '&ldquo;', ' '), '&rdquo;', ' '), '&amp;', ' '),
+             '&reg;', ' '), '&rsquo;s', ' '), '&nbsp;', ' '), '*#', ' '), '^', ' '), '*', ' '),
+             '&lsaquo;', '<'), '&lt;', '<'), '&rsaquo;', '>'), '&gt;', '>'), '&percnt;', '%'),
+             'S&dollar;', 'S$'), 'SGD', 'S$'),
+         '^{_UWS}+|{_UWS}+$', '', 'g') AS cleaned
+FROM feed_records
+"""
+
+SEARCH_KEYWORD_SQL = r"""
+SELECT merchant,
+       lower(replace(replace(replace(replace(replace(replace(
+         regexp_replace(replace(merchant, ' ', '%20'), '<[^\n]*?>', '', 'g'),
+         '&nbsp;', ' '), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&amp;', '&')) AS keyword
+FROM (SELECT DISTINCT merchant FROM feed_records)
+"""
+
 def card_handler(spark: SparkSession, root: str) -> DataFrame:
     """Card handler key '<bank>_<network>' of each deal."""
     return records(spark, root).select(
@@ -241,6 +276,41 @@ def new_image_manifest(spark: SparkSession, root: str, base: str = IMAGE_BASE,
     return files
 
 
+_IMAGE_NAMES_SQL = f"""
+u AS (SELECT promo_id,
+             CASE WHEN coalesce(small_image, '') <> '' THEN '{IMAGE_BASE}' || small_image
+                  WHEN coalesce(hero_image, '') <> '' THEN '{IMAGE_BASE}' || hero_image END AS image_url
+      FROM feed_records),
+n AS (SELECT *, string_split(image_url, '/')[-1] AS name FROM u),
+c AS (SELECT *, split_part(name, '\\', 1) AS cut FROM n),
+files AS (
+  SELECT promo_id, image_url,
+         CASE WHEN suffix(name, '.jpg') OR suffix(name, '.jpeg') OR suffix(name, '.png') THEN name
+              WHEN suffix(cut, '.jpg') OR suffix(cut, '.jpeg') OR suffix(cut, '.png') THEN cut
+              ELSE split_part(cut, '?', 1) END AS file_name
+  FROM c)
+"""
+
+IMAGE_PATH_SQL = f"""
+WITH {_IMAGE_NAMES_SQL}
+SELECT promo_id, CASE WHEN image_url IS NOT NULL THEN 'images/feed/{RUN_DATE}/' || file_name END AS image_path
+FROM files
+"""
+
+IMAGE_PATH_NAMED_SQL = f"""
+WITH {_IMAGE_NAMES_SQL}
+SELECT promo_id,
+       CASE WHEN image_url IS NOT NULL
+            THEN '{IMAGE_FOLDER}' || CAST(promo_id AS VARCHAR) ||
+                 coalesce(nullif(regexp_extract(image_url, '(\\.jpg|\\.png)', 1), ''), '.jpg') END AS image_path
+FROM files
+"""
+
+NEW_IMAGE_MANIFEST_SQL = f"""
+WITH {_IMAGE_NAMES_SQL}
+SELECT file_name, min(image_url) AS url FROM files WHERE image_url IS NOT NULL GROUP BY file_name
+"""
+
 def date_standardize(spark: SparkSession, root: str) -> DataFrame:
     """Feed start and end date texts parsed into dates."""
     return records(spark, root).select(
