@@ -325,6 +325,60 @@ def validity_window(spark: SparkSession, root: str) -> DataFrame:
     return v.select("promo_id", F.col("_v.start").alias("start"), F.col("_v.end").alias("end"))
 
 
+# Date parsing stated in SQL: each format is tried only on text of its exact
+# shape, so four-digit-year formats never read a two-digit year.
+_SQL_DATE_FORMATS = [
+    ("t", r"\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}", "%Y-%m-%d %H:%M:%S"),
+    ("t", r"\d{1,2}/\d{1,2}/\d{4}", "%m/%d/%Y"),
+    ("t", r"\d{1,2}-[A-Za-z]+-\d{2}", "%d-%B-%y"),
+    ("t", r"\d{1,2}-[A-Za-z]+-\d{2}", "%d-%b-%y"),
+    ("t", r"\d{1,2}/\d{1,2}/\d{2}", "%d/%m/%y"),
+    ("w", r"[A-Za-z]+ \d{1,2} \d{4}", "%B %d %Y"),
+    ("w", r"\d{1,2} [A-Za-z]+ \d{4}", "%d %b %Y"),
+    ("w", r"\d{1,2} [A-Za-z]+ \d{2}", "%d %b %y"),
+    ("w", r"\d{1,2} [A-Za-z]+ \d{4}", "%d %B %Y"),
+    ("t", r"\d{4}-\d{1,2}-\d{1,2}", "%Y-%m-%d"),
+]
+
+
+def _date_forms_sql(text: str, prefix: str) -> str:
+    """Select-list items <prefix>_t (trimmed) and <prefix>_w (no commas, single spaces)."""
+    t = f"regexp_replace({text}, '^{_UWS}+|{_UWS}+$', '', 'g')"
+    return (f"{t} AS {prefix}_t, "
+            f"trim(regexp_replace(replace({t}, ',', ''), ' +', ' ', 'g')) AS {prefix}_w")
+
+
+def _date_parse_sql(prefix: str) -> str:
+    tries = [f"CASE WHEN regexp_full_match({prefix}_{form}, '{shape}') "
+             f"THEN CAST(try_strptime({prefix}_{form}, '{fmt}') AS DATE) END"
+             for form, shape, fmt in _SQL_DATE_FORMATS]
+    return "coalesce(" + ", ".join(tries) + ")"
+
+
+DATE_STANDARDIZE_SQL = f"""
+WITH d AS (SELECT promo_id, {_date_forms_sql('start_date', 's')}, {_date_forms_sql('end_date', 'e')}
+           FROM feed_records)
+SELECT promo_id, {_date_parse_sql('s')} AS start, {_date_parse_sql('e')} AS "end" FROM d
+"""
+
+VALIDITY_WINDOW_SQL = f"""
+WITH m AS (
+  SELECT promo_id, start_date, end_date,
+         coalesce(contains(terms, 'booking period'), false) OR coalesce(contains(terms, 'stay period'), false)
+           AS period,
+         regexp_extract_all(terms, '\\d{{1,2}} [ADFJMNOS]\\w* \\d{{4}}') AS found
+  FROM feed_records),
+s AS (
+  SELECT promo_id,
+         CASE WHEN period OR coalesce(len(found), 0) NOT IN (1, 2) THEN start_date
+              WHEN len(found) = 1 THEN NULL ELSE found[1] END AS start_src,
+         CASE WHEN period OR coalesce(len(found), 0) NOT IN (1, 2) THEN end_date
+              WHEN len(found) = 1 THEN found[1] ELSE found[2] END AS end_src
+  FROM m),
+d AS (SELECT promo_id, {_date_forms_sql('start_src', 's')}, {_date_forms_sql('end_src', 'e')} FROM s)
+SELECT promo_id, {_date_parse_sql('s')} AS start, {_date_parse_sql('e')} AS "end" FROM d
+"""
+
 def _caption_query(spark: SparkSession, root: str, rule) -> DataFrame:
     return records(spark, root).select("promo_id", rule(F.col("short_promo")).alias("caption"))
 
@@ -386,6 +440,56 @@ FROM feed_records
 """
 
 
+# Caption rules as SQL expressions over a column, so the chain can be stated
+# stage by stage.
+def _one_for_one_sql(c: str) -> str:
+    return (f"replace(replace(replace({c}, '1 for 1', '1-for-1'), '1-For-1', '1-for-1'), "
+            f"'Buy 1 get 1 free', '1-for-1')")
+
+
+def _currency_sql(c: str) -> str:
+    return f"replace(regexp_replace({c}, '(\\d+)SGD', 'S$\\1', 'g'), 'SGD', 'S$')"
+
+
+_DINING_SQL_PATTERNS = [r"(\d+) dines free with (\d+) paying guests",
+                        r"(\d+) dines free with every (\d+) paying adults"]
+
+
+def _dining_sql(c: str) -> str:
+    branches = []
+    for p in _DINING_SQL_PATTERNS:
+        n, m = f"regexp_extract({c}, '{p}', 1)", f"regexp_extract({c}, '{p}', 2)"
+        total = f"CAST(CAST({n} AS HUGEINT) + CAST({m} AS HUGEINT) AS VARCHAR)"
+        branches.append(f"WHEN regexp_matches({c}, '{p}') "
+                        f"THEN regexp_replace({c}, '{p}', ' pay ' || {m} || ' dine ' || {total})")
+    return "CASE " + " ".join(branches) + f" ELSE {c} END"
+
+
+def _phrases_sql(c: str) -> str:
+    return (f"replace(replace(replace(replace(replace(replace(replace({c}, "
+            f"'with no min. spend', ''), 'min.', 'minimum'), 'with min $', 'with minimum S$'), "
+            f"'with a min spend of ', 'with a minimum spend of '), 'regular-priced', 'regular price'), "
+            f"'late check-...', 'late check-out'), '...', '')")
+
+
+def _thresholds_sql(c: str) -> str:
+    return (f"regexp_replace(regexp_replace({c}, ' every spend of S\\$([0-9.,]+)', ' every S$\\1 spend', 'g'), "
+            f"'above S\\$([0-9.,]+)', 'minimum S$\\1', 'g')")
+
+
+CAPTION_DINING_SQL = f"""
+SELECT promo_id, {_dining_sql('short_promo')} AS caption FROM feed_records
+"""
+
+PROMOTION_ANALYTIC_SQL = f"""
+WITH s1 AS (SELECT promo_id, {_one_for_one_sql('short_promo')} AS c FROM feed_records),
+s2 AS (SELECT promo_id, {_currency_sql('c')} AS c FROM s1),
+s3 AS (SELECT promo_id, {_dining_sql('c')} AS c FROM s2),
+s4 AS (SELECT promo_id, {_phrases_sql('c')} AS c FROM s3),
+s5 AS (SELECT promo_id, {_thresholds_sql('c')} AS c FROM s4)
+SELECT promo_id, c AS promotion_analytic FROM s5
+"""
+
 def promotion_analytic(spark: SparkSession, root: str) -> DataFrame:
     """Apply the five caption rules in order."""
     return records(spark, root).select(

@@ -19,6 +19,7 @@ from dealloom.operators import geo as G
 from dealloom.operators.ids import with_dense_index
 from dealloom.operators.outlets import explode_outlets
 from dealloom.operators.promotions import current_promotions
+from dealloom.plans import feed_fields as FF
 from dealloom.plans.feed_fields import _COUNTS_SQL, _NETWORK_SQL, _rule_keys, _scored_text, records
 from dealloom.session import run_folder
 from dealloom.sources.tables import read_dimension, read_table
@@ -196,6 +197,15 @@ def late_feed_rows(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
         .withColumn("lag_days", lag.cast("int")).where(F.col("lag_days") > days)
 
 
+LATE_FEED_ROWS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM feed_records),
+d AS (SELECT promo_id, landed_at, {FF._date_forms_sql('start_date', 's')} FROM r),
+p AS (SELECT promo_id, landed_at, {FF._date_parse_sql('s')} AS start FROM d)
+SELECT promo_id, landed_at, start, CAST(date_diff('day', start, CAST(landed_at AS DATE)) AS INTEGER) AS lag_days
+FROM p WHERE date_diff('day', start, CAST(landed_at AS DATE)) > 30
+"""
+
+
 def dimension_checks(spark: SparkSession, root: str) -> DataFrame:
     """Problem counts of the fixed dimensions: sector and zone uniqueness, duplicate
     card rows and card handlers that no card carries."""
