@@ -571,8 +571,13 @@ def place_type_join(spark: SparkSession, root: str) -> DataFrame:
 # Classification stated in SQL. Feed rows get a row id so that repeated rows
 # stay repeated; keywords are trimmed, lower-cased whole tokens of a scheme.
 _TOKEN_RE = r"[\p{L}\p{N}_]{2,}"
-_CLASS_BASE_SQL = f"""
-rec AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM feed_records),
+def _class_base_sql(source: str = "feed_records") -> str:
+    """WITH-list: rec (source rows with a row id), kw, toks and hits."""
+    return _CLASS_BASE_TEMPLATE.replace("{source}", source)
+
+
+_CLASS_BASE_TEMPLATE = f"""
+rec AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM {{source}}),
 kw AS (SELECT DISTINCT scheme, category, category_rank, keyword
        FROM (SELECT scheme, category, category_rank,
                     lower(regexp_replace(unnest(keywords), '^\\s+|\\s+$', '', 'g')) AS keyword
@@ -622,9 +627,9 @@ ruled_{scheme} AS (
 """
 
 
-def _category_sql(scheme: str) -> str:
+def _category_sql(scheme: str, source: str = "feed_records") -> str:
     """WITH-list ending in cat_<scheme>(rid, promo_id, category, by_rule)."""
-    return _CLASS_BASE_SQL + "," + _keyword_best_sql(scheme) + "," + _rule_sql(scheme) + f""",
+    return _class_base_sql(source) + "," + _keyword_best_sql(scheme) + "," + _rule_sql(scheme) + f""",
 cat_{scheme} AS (
   SELECT rec.rid, rec.promo_id,
          CASE WHEN r.rule_matched AND NOT coalesce(r.use_keywords, false) AND r.rule_category IS NOT NULL
@@ -636,17 +641,17 @@ cat_{scheme} AS (
 
 
 KEYWORD_SCORES_SQL = f"""
-WITH {_CLASS_BASE_SQL}
+WITH {_class_base_sql()}
 SELECT rec.promo_id, hits.scheme, hits.category, hits.hits FROM hits JOIN rec ON rec.rid = hits.rid
 """
 
 KEYWORD_CLASSIFY_SQL = f"""
-WITH {_CLASS_BASE_SQL}, {_keyword_best_sql('std')}
+WITH {_class_base_sql()}, {_keyword_best_sql('std')}
 SELECT rec.promo_id, b.category, b.score FROM rec JOIN kwbest_std b ON b.rid = rec.rid
 """
 
 CATEGORY_RULE_JOIN_SQL = f"""
-WITH {_CLASS_BASE_SQL}, {_rule_sql('std')}
+WITH {_class_base_sql()}, {_rule_sql('std')}
 SELECT rec.promo_id, r.rule_matched, r.rule_category, r.use_keywords
 FROM rec JOIN ruled_std r ON r.rid = rec.rid
 """

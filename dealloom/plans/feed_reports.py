@@ -59,20 +59,25 @@ def postal_region(spark: SparkSession, root: str) -> DataFrame:
 
 # Outlets stated in SQL: Unicode white space as Java's (?U)\s sees it.
 _WS = r"[\s\x{0B}\x{85}\p{Z}]"
-_OUTLETS_SQL = f"""
+def _outlets_sql(source: str = "feed_records", keys: str = "promo_id") -> str:
+    """WITH-list: outlets(keys, is_online, address, outlet_pos) and postal(+ postal_code)."""
+    return _OUTLETS_TEMPLATE.replace("{source}", source).replace("{keys}", keys)
+
+
+_OUTLETS_TEMPLATE = f"""
 o_src AS (
-  SELECT promo_id, is_online_src, address,
+  SELECT {{keys}}, is_online_src, address,
          CASE WHEN len(regexp_extract_all(address, '\\d{{6}}')) >= 2
               THEN list_filter(list_transform(regexp_extract_all(address, '(?s)(.*?\\d{{6}})', 1),
                                               lambda p: regexp_replace(p, '^{_WS}+|{_WS}+$', '', 'g')),
                                lambda p: p <> '')
               ELSE [address] END AS pieces
-  FROM (SELECT promo_id, address,
+  FROM (SELECT {{keys}}, address,
                coalesce(contains(main, 'online'), false) OR coalesce(contains(subcategory, 'online'), false)
                  AS is_online_src
-        FROM feed_records)),
+        FROM {{source}})),
 outlets AS (
-  SELECT promo_id, is_online_src AS is_online, unnest(pieces) AS address,
+  SELECT {{keys}}, is_online_src AS is_online, unnest(pieces) AS address,
          CAST(unnest(range(1, len(pieces) + 1)) AS INTEGER) AS outlet_pos
   FROM o_src),
 postal AS (
@@ -83,17 +88,17 @@ postal AS (
 """
 
 OUTLET_EXPLODE_SQL = f"""
-WITH {_OUTLETS_SQL}
+WITH {_outlets_sql()}
 SELECT promo_id, outlet_pos, address FROM outlets
 """
 
 POSTAL_EXTRACT_SQL = f"""
-WITH {_OUTLETS_SQL}
+WITH {_outlets_sql()}
 SELECT promo_id, outlet_pos, postal_code FROM postal
 """
 
 POSTAL_REGION_SQL = f"""
-WITH {_OUTLETS_SQL},
+WITH {_outlets_sql()},
 coded AS (
   SELECT promo_id, outlet_pos, is_online,
          CASE WHEN regexp_full_match(postal_code, '[0-9]+') THEN lpad(postal_code, CAST(greatest(6, length(postal_code)) AS INTEGER), '0')
@@ -108,6 +113,24 @@ FROM coded c LEFT JOIN regions r ON r.postal_sector = TRY_CAST(substr(c.postal_c
 """
 
 
+DEALS_PER_CATEGORY_AREA_SQL = f"""
+WITH {FF._category_sql('std', '(SELECT DISTINCT * FROM feed_records)')},
+{_outlets_sql('rec', 'rid, bank, promo_id')},
+coded AS (
+  SELECT rid, bank, promo_id, is_online,
+         CASE WHEN regexp_full_match(postal_code, '[0-9]+')
+              THEN lpad(postal_code, CAST(greatest(6, length(postal_code)) AS INTEGER), '0') END AS postal_code
+  FROM postal),
+located AS (
+  SELECT c.rid, c.bank, c.promo_id,
+         coalesce(r.suggested_area, CASE WHEN c.postal_code IS NULL AND c.is_online THEN 'Online' END) AS area
+  FROM coded c LEFT JOIN regions r ON r.postal_sector = TRY_CAST(substr(c.postal_code, 1, 2) AS INTEGER))
+SELECT k.category AS std_category, l.area, count(*) AS deals, count(DISTINCT (l.bank, l.promo_id)) AS promotions
+FROM located l JOIN cat_std k ON k.rid = l.rid
+GROUP BY k.category, l.area
+"""
+
+
 def deals_per_category_area(spark: SparkSession, root: str) -> DataFrame:
     """Outlet-level deals and distinct promotions per std category and suggested area."""
     r = records(spark, root).dropDuplicates()
