@@ -40,6 +40,51 @@ def feed_record_rejects(spark: SparkSession, root: str) -> DataFrame:
     return FP.rejects(_payloads(spark, root))
 
 
+# Payload splitting stated in SQL: lines are numbered, every line that starts
+# with digits and a comma opens a record, and a running count of such lines
+# gives each line its record (0 is the header).
+_PAYLOAD_UWS = r"[\s\x{0B}\x{85}\p{Z}]"
+_SPLIT_RECORDS_SQL = f"""
+b AS (SELECT payload_id, string_split(replace(regexp_replace(body, '^\\x{{FEFF}}', ''),
+                                               chr(13) || chr(10), chr(10)), chr(10)) AS lines
+      FROM feed_payloads),
+l AS (SELECT payload_id, unnest(lines) AS line, unnest(range(1, len(lines) + 1)) AS ln FROM b),
+m AS (SELECT *, sum(CASE WHEN regexp_matches(line, '^[0-9]+,') THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY payload_id ORDER BY ln) AS rec
+      FROM l),
+g AS (SELECT payload_id, rec,
+             regexp_replace(string_agg(line, chr(10) ORDER BY ln), '^{_PAYLOAD_UWS}+|{_PAYLOAD_UWS}+$', '', 'g') AS txt
+      FROM m GROUP BY payload_id, rec),
+h AS (SELECT payload_id,
+             list_transform(string_split(txt, ','),
+                            lambda x: regexp_replace(x, '^{_PAYLOAD_UWS}+|{_PAYLOAD_UWS}+$', '', 'g')) AS header
+      FROM g WHERE rec = 0),
+r AS (SELECT g.payload_id, CAST(g.rec AS INTEGER) AS record_no, g.txt AS raw, string_split(g.txt, ',') AS fields,
+             coalesce(h.header, ['']) AS header
+      FROM g LEFT JOIN h ON h.payload_id = g.payload_id WHERE g.rec > 0),
+s AS (SELECT *, CAST(len(fields) AS INTEGER) AS n_fields, CAST(len(header) AS INTEGER) AS header_fields,
+             len(fields) = len(header) AS valid
+      FROM r)
+"""
+
+
+def _field_sql(name: str) -> str:
+    idx = f"coalesce(list_position(header, '{name}'), 0)"
+    return f"CASE WHEN valid AND {idx} > 0 THEN nullif(fields[{idx}], '') END"
+
+
+FEED_RECORDS_PARSE_SQL = f"""
+WITH {_SPLIT_RECORDS_SQL}
+SELECT payload_id, record_no, TRY_CAST(fields[1] AS BIGINT) AS record_id, n_fields, valid,
+       {_field_sql('Merchant')} AS merchant, {_field_sql('Terms')} AS terms, {_field_sql('Address')} AS address
+FROM s
+"""
+
+FEED_RECORD_REJECTS_SQL = f"""
+WITH {_SPLIT_RECORDS_SQL}
+SELECT payload_id, record_no, header_fields, n_fields, raw FROM s WHERE NOT valid
+"""
+
 def html_text(spark: SparkSession, root: str) -> DataFrame:
     """All text of every fetched page, script text included, space-joined."""
     return PG.page_text(_pages(spark, root))
