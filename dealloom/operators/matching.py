@@ -20,6 +20,10 @@ NAME_THRESHOLD = 0.5
 ADDRESS_THRESHOLD = 0.5
 
 
+# Candidate fields that order candidates tied on (page_no, pos).
+STORE_ID_TIE_ORDER = ["place_ref", "name", "vicinity", "lat", "lng", "types"]
+
+
 def dedup_candidates(cands: DataFrame) -> DataFrame:
     """Wholly equal results of a merchant counted once, at their last (page_no, pos)."""
     last = cands.groupBy("merchant_name", *CANDIDATE_FIELDS).agg(
@@ -29,8 +33,14 @@ def dedup_candidates(cands: DataFrame) -> DataFrame:
 
 
 def number_stores(cands: DataFrame) -> DataFrame:
-    """store_id: rank of (page_no, pos) within the merchant, from 1, before any filtering."""
-    w = Window.partitionBy("merchant_name").orderBy("page_no", "pos")
+    """store_id: rank of (page_no, pos) within the merchant, from 1, before any filtering.
+
+    A page that landed twice with different bodies gives two candidates the
+    same (page_no, pos); the candidate's own fields then decide, so ids are the
+    same on every run and every task retry.
+    """
+    w = Window.partitionBy("merchant_name").orderBy(
+        "page_no", "pos", *[F.col(c).asc_nulls_first() for c in STORE_ID_TIE_ORDER])
     return cands.withColumn("store_id", F.row_number().over(w).cast("int"))
 
 

@@ -376,6 +376,14 @@ def merchant_cache_update(spark: SparkSession, root: str, cached_at: str = RUN_T
         F.size("stores").cast("int").alias("n_stores"))
 
 
+MERCHANT_CACHE_UPDATE_SQL = f"""
+WITH ids AS ({MERCHANT_IDS_SQL})
+SELECT merchant_name, merchant_id, false AS is_new, CAST(len(stores) AS INTEGER) AS n_stores FROM merchant_cache
+UNION ALL
+SELECT merchant AS merchant_name, merchant_id, true AS is_new, 0 AS n_stores FROM ids
+"""
+
+
 def cache_store_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per cached candidate store with its postal district."""
     regions = read_dimension(spark, root, "regions")

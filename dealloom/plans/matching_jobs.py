@@ -91,6 +91,60 @@ def search_coverage(spark: SparkSession, root: str) -> DataFrame:
                 F.coalesce("results", F.lit(0)).cast("int").alias("results"))
 
 
+# Search responses stated in SQL with DuckDB's JSON functions.
+_CANDIDATES_SQL = """
+d AS (SELECT DISTINCT merchant_name, page_no, body FROM search_responses),
+j AS (SELECT merchant_name, page_no, body, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS js FROM d),
+res AS (SELECT merchant_name, page_no, CAST(json_extract(js, '$.results') AS JSON[]) AS rs
+        FROM j WHERE json_type(js, '$.results') = 'ARRAY'),
+x AS (SELECT merchant_name, page_no, unnest(rs) AS r, unnest(range(0, len(rs))) AS pos FROM res),
+cand AS (
+  SELECT merchant_name, page_no, CAST(pos AS INTEGER) AS pos,
+         json_extract_string(r, '$.name') AS name, json_extract_string(r, '$.vicinity') AS vicinity,
+         CAST(json_extract(r, '$.types') AS VARCHAR[]) AS types,
+         json_extract_string(r, '$.place_id') AS place_ref,
+         CAST(json_extract(r, '$.geometry.location.lat') AS DOUBLE) AS lat,
+         CAST(json_extract(r, '$.geometry.location.lng') AS DOUBLE) AS lng
+  FROM x),
+dedup AS (
+  SELECT merchant_name, last.page_no AS page_no, last.pos AS pos, name, vicinity, types, place_ref, lat, lng
+  FROM (SELECT merchant_name, name, vicinity, types, place_ref, lat, lng,
+               max({'page_no': page_no, 'pos': pos}) AS last
+        FROM cand GROUP BY merchant_name, name, vicinity, types, place_ref, lat, lng))
+"""
+
+PLACE_CANDIDATES_SQL = f"""
+WITH {_CANDIDATES_SQL}
+SELECT * FROM cand
+"""
+
+CANDIDATE_DEDUP_SQL = f"""
+WITH {_CANDIDATES_SQL}
+SELECT merchant_name, page_no, pos, name, vicinity, place_ref FROM dedup
+"""
+
+STORE_IDS_SQL = f"""
+WITH {_CANDIDATES_SQL}
+SELECT merchant_name,
+       CAST(row_number() OVER (PARTITION BY merchant_name ORDER BY page_no, pos, place_ref NULLS FIRST,
+                               name NULLS FIRST, vicinity NULLS FIRST, lat NULLS FIRST, lng NULLS FIRST,
+                               types NULLS FIRST) AS INTEGER) AS store_id,
+       place_ref
+FROM dedup
+"""
+
+SEARCH_COVERAGE_SQL = f"""
+WITH {_CANDIDATES_SQL},
+pg AS (
+  SELECT merchant_name, CAST(count(DISTINCT page_no) AS INTEGER) AS pages,
+         CAST(count(DISTINCT CASE WHEN js IS NULL OR coalesce(json_extract_string(js, '$.status'), '') <> 'OK'
+                                  THEN page_no END) AS INTEGER) AS failed_pages
+  FROM j GROUP BY merchant_name),
+rc AS (SELECT merchant_name, count(*) AS results FROM dedup GROUP BY merchant_name)
+SELECT pg.merchant_name, pages, failed_pages, CAST(coalesce(rc.results, 0) AS INTEGER) AS results
+FROM pg LEFT JOIN rc ON rc.merchant_name = pg.merchant_name
+"""
+
 # -- deals against cached stores ------------------------------------------------
 
 def _feed_outlets(spark: SparkSession, root: str) -> DataFrame:
