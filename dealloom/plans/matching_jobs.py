@@ -17,6 +17,7 @@ from dealloom.operators import geo as G
 from dealloom.operators import matching as M
 from dealloom.operators.outlets import expand_zones, explode_outlets
 from dealloom.operators.promotions import row_fingerprint
+from dealloom.plans import feed_reports as FR
 from dealloom.plans.feed_fields import _rule_keys, _scored_text, records
 from dealloom.sources import pages as PG
 from dealloom.sources import search as S
@@ -163,6 +164,15 @@ def store_fanout(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("promo_id", "outlet_pos", "store_id", F.col("store_flag").alias("flag"))
 
 
+STORE_FANOUT_SQL = f"""
+WITH {FR._outlets_sql('feed_records', 'promo_id, merchant')},
+s AS (SELECT merchant_name, unnest(stores, recursive := true) FROM merchant_cache),
+u AS (SELECT merchant_name, store_id, flag FROM s WHERE flag <= 1)
+SELECT o.promo_id, o.outlet_pos, u.store_id, coalesce(u.flag, 2) AS flag
+FROM outlets o LEFT JOIN u ON u.merchant_name = o.merchant
+"""
+
+
 def _best_address(spark: SparkSession, root: str) -> DataFrame:
     rows = M.fan_out_stores(_feed_outlets(spark, root), _cached_stores(spark, root))
     return M.best_address(rows, ["_row", "outlet_pos", "merchant"])
