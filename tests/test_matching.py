@@ -58,6 +58,17 @@ def test_dedup_keeps_last_and_numbers(spark):
     assert got == [("M", "A", 2), ("M", "B", 1), ("N", "A", 1)]
 
 
+def test_store_ids_stable_when_a_page_lands_twice(spark):
+    # Page 0 of 'M' landed twice with different results, so two candidates share (0, 0).
+    rows = [("M", 0, 0, "B", "v", ["cafe"], "p2", 1.0, 2.0), ("M", 0, 0, "A", "v", ["cafe"], "p1", 1.0, 2.0),
+            ("M", 0, 1, "C", "v", None, None, None, None)]
+    df = spark.createDataFrame(rows, CAND)
+    for parts in (1, 3):
+        got = sorted((r.place_ref or "", r.store_id)
+                     for r in M.number_stores(M.dedup_candidates(df.repartition(parts))).collect())
+        assert got == [("", 3), ("p1", 1), ("p2", 2)]
+
+
 def test_candidate_flags(spark):
     df = spark.createDataFrame([
         (0.3, ["cafe"], ["cafe"], 1.0, 1.0), (0.5, ["cafe"], ["cafe"], 1.0, 1.0), (0.9, ["bar"], ["cafe"], 1.0, 1.0),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from dealloom.operators import cache as CA
 from dealloom.operators import classify as K
 from dealloom.operators import geo as G
-from dealloom.operators.ids import with_dense_index
+from dealloom.operators.ids import with_dense_index, with_group_index
 from dealloom.operators.outlets import expand_zones, explode_outlets
 from dealloom.operators.promotions import current_promotions, merge_promotions
 
@@ -138,6 +138,23 @@ def test_dense_index(spark):
     assert [r.n for r in ordered] == list(range(1, 5001))
 
 
+def test_group_index_matches_per_group_sort(spark):
+    # One group holds most rows, so it spans several range partitions; one group key is NULL.
+    ids = spark.range(0, 6000)
+    df = ids.select(F.when(F.col("id") % 10 < 7, F.lit("hot"))
+                    .when(F.col("id") % 10 == 9, F.lit(None).cast("string"))
+                    .otherwise(F.concat(F.lit("g"), (F.col("id") % 13).cast("string"))).alias("g"),
+                    ((F.col("id") * 7919) % 6000).alias("v"))
+    out = with_group_index(df, ["g"], [F.col("v").asc()], "n").collect()
+    assert len(out) == 6000
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r.g, []).append((r.v, r.n))
+    for rows in by_group.values():
+        rows.sort()
+        assert [n for _, n in rows] == list(range(1, len(rows) + 1))
+
+
 FEED_SCHEMA = "promo_id long, bank string, merchant string, terms string, landed_at timestamp"
 
 
