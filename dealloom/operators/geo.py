@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealloom.functions import text as T
+from dealloom.operators.ids import with_group_index
 
 EARTH_RADIUS_M = 6_371_000.0
 
@@ -163,5 +164,10 @@ def nearby_places(merchants: DataFrame, places: DataFrame, centre: tuple[float,
 
 
 def rank_candidates(df: DataFrame, key: str = "merchant", order: str = "place_id") -> DataFrame:
-    """Number each merchant's nearby places from 1 by ``order``."""
-    return df.withColumn("candidate_no", F.row_number().over(Window.partitionBy(key).orderBy(order)))
+    """Number each merchant's nearby places from 1 by ``order`` (unique per merchant).
+
+    A merchant named by a common word can match very many places, so the
+    numbering runs over range partitions rather than one task per merchant.
+    """
+    return with_group_index(df, [key], [F.col(order).asc_nulls_first()], "candidate_no") \
+        .withColumn("candidate_no", F.col("candidate_no").cast("int"))
