@@ -42,9 +42,16 @@ def similarity(a: Column, b: Column) -> Column:
 
 
 def score_pairs(df, a: str, b: str, out: str):
-    """Add ``out`` = ratio(a, b), computing each distinct (a, b) pair once."""
-    pairs = df.select(F.col(a).alias("_sa"), F.col(b).alias("_sb")).dropDuplicates() \
-        .where(F.col("_sa").isNotNull() & F.col("_sb").isNotNull())
+    """Add ``out`` = ratio(a, b), computing each distinct (a, b) pair once.
+
+    Scoring is CPU-bound Python work on few bytes, so adaptive execution would
+    merge the small de-duplicated pairs into very few tasks; an explicit
+    round-robin repartition over all task slots keeps every core scoring.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    pairs = df.select(F.col(a).alias("_sa"), F.col(b).alias("_sb")) \
+        .where(F.col("_sa").isNotNull() & F.col("_sb").isNotNull()).dropDuplicates() \
+        .repartition(slots)
     scored = pairs.withColumn(out, similarity(F.col("_sa"), F.col("_sb")))
     return df.join(scored, (F.col(a) == F.col("_sa")) & (F.col(b) == F.col("_sb")), "left") \
         .drop("_sa", "_sb")

@@ -130,6 +130,24 @@ def phone_numbers(spark: SparkSession, root: str) -> DataFrame:
     return records(spark, root).select("promo_id", T.phone_numbers(F.col("telephone")).alias("phones"))
 
 
+# Phone numbers stated in SQL without look-arounds: the text is cut into digit
+# runs and single other characters; a match is a run of exactly four digits,
+# one character and another such run. Overlapping candidates (sharing a run)
+# form chains, and a left-to-right scan takes every other one of a chain.
+PHONE_NUMBERS_SQL = """
+WITH rec AS MATERIALIZED (SELECT row_number() OVER () AS rid, promo_id, telephone FROM feed_records),
+tk AS (SELECT rid, regexp_extract_all(telephone, '[0-9]+|[^0-9]') AS t FROM rec),
+ks AS (SELECT rid, t, unnest(range(1, len(t) - 1)) AS k FROM tk WHERE len(t) >= 3),
+vs AS (SELECT rid, k, t[k] || t[k + 1] || t[k + 2] AS m FROM ks
+       WHERE regexp_full_match(t[k], '[0-9]{4}') AND NOT regexp_full_match(t[k + 1], '[0-9]+')
+         AND regexp_full_match(t[k + 2], '[0-9]{4}')),
+ch AS (SELECT *, k - 2 * row_number() OVER (PARTITION BY rid ORDER BY k) AS grp FROM vs),
+pick AS (SELECT rid, k, m FROM (SELECT *, row_number() OVER (PARTITION BY rid, grp ORDER BY k) AS o FROM ch)
+         WHERE o % 2 = 1),
+agg AS (SELECT rid, string_agg(m, '/' ORDER BY k) AS phones FROM pick GROUP BY rid)
+SELECT rec.promo_id, agg.phones FROM rec LEFT JOIN agg ON agg.rid = rec.rid
+"""
+
 def issuer_exclusivity(spark: SparkSession, root: str) -> DataFrame:
     """The card network the terms mention most."""
     return records(spark, root).select("promo_id", T.issuer_exclusivity(F.col("terms")).alias("network"))

@@ -69,6 +69,23 @@ def test_phone_numbers(spark):
     assert got == ["6000 0001/6000-0002", None, None, "6000 0001", None]
 
 
+def test_phone_numbers_chains_match_their_sql(spark):
+    import duckdb
+    import pandas as pd
+
+    from dealloom.plans.feed_fields import PHONE_NUMBERS_SQL
+    # Numbers that share a group: a left-to-right scan takes every other pair.
+    texts = ["1234-5678-9012-3456", "12345-6789 1234 5678", "1111/2222/3333", "1234\n5678 99990000",
+             "a1234b5678c", "", None, "６０００ ０００１"]
+    ours = run(spark, texts, T.phone_numbers)
+    assert ours[:3] == ["1234-5678/9012-3456", "6789 1234", "1111/2222"]
+    con = duckdb.connect()
+    frame = pd.DataFrame({"promo_id": list(range(len(texts))), "telephone": texts})
+    con.register("feed_records", frame)
+    theirs = dict(con.execute(PHONE_NUMBERS_SQL).fetchall())
+    assert ours == [theirs[i] for i in range(len(texts))]
+
+
 def test_issuer_exclusivity(spark):
     got = run(spark, ["Visa or Mastercard", "Master card, Mastercard, Visa", "AMEX only",
                       "American Express and UnionPay", None], T.issuer_exclusivity)
