@@ -13,6 +13,8 @@ tokens are then looked up in that map inside generated code.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +91,9 @@ def lexicon(categories: DataFrame) -> Column:
     The same subquery serves both schemes, so a plan that scores both (or two
     sources) evaluates it once.
     """
+    cached = _lexicons.get(categories)
+    if cached is not None:
+        return cached
     kw = keyword_table(categories).where("single_token")
     pairs = kw.select("scheme", F.struct("keyword", F.col("category_rank").alias("rank")).alias("p"))
     per_scheme_kw = pairs.groupBy("scheme").agg(F.collect_set("p").alias("pairs"))
@@ -103,8 +108,15 @@ def lexicon(categories: DataFrame) -> Column:
     per_scheme = per_scheme_cats.join(per_scheme_kw, "scheme", "left").select(
         "scheme", F.struct(F.coalesce(kw_map, F.create_map().cast("map<string,array<int>>")).alias("kw"),
                            F.col("cats"), F.coalesce(pattern, F.lit("(?!)")).alias("pattern")).alias("lex"))
-    return per_scheme.agg(F.map_from_entries(F.collect_list(F.struct("scheme", "lex"))).alias("m")) \
+    lex = per_scheme.agg(F.map_from_entries(F.collect_list(F.struct("scheme", "lex"))).alias("m")) \
         .select("m").scalar()
+    _lexicons[categories] = lex
+    return lex
+
+
+# The lexicon subquery built for a categories DataFrame, reused while that
+# DataFrame is alive (both schemes, both sources of one plan).
+_lexicons: "weakref.WeakKeyDictionary[DataFrame, Column]" = weakref.WeakKeyDictionary()
 
 
 def deal_text(merchant: Column, promotion: Column, terms: Column) -> Column:

@@ -60,8 +60,9 @@ def to_standard(deals: DataFrame, keep: list[str] | None = None) -> DataFrame:
     missing = [f.name for f in STANDARD_SCHEMA.fields if f.name not in deals.columns]
     if missing:
         raise ValueError(f"standard deal columns missing: {missing}")
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STANDARD_SCHEMA.fields]
-    return deals.select(*cols, *(keep or []))
+    # One SQL projection: the 38 casts reach the JVM in a single call.
+    cols = [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in STANDARD_SCHEMA.fields]
+    return deals.selectExpr(*cols, *[f"`{k}`" for k in (keep or [])])
 
 
 def with_defaults(deals: DataFrame, defaults: dict[str, Column]) -> DataFrame:
