@@ -80,6 +80,11 @@ SELECT payload_id, record_no, TRY_CAST(fields[1] AS BIGINT) AS record_id, n_fiel
 FROM s
 """
 
+FEED_STREAM_INGEST_SQL = f"""
+WITH {_SPLIT_RECORDS_SQL}
+SELECT payload_id, record_no, TRY_CAST(fields[1] AS BIGINT) AS record_id, n_fields, valid FROM s
+"""
+
 FEED_RECORD_REJECTS_SQL = f"""
 WITH {_SPLIT_RECORDS_SQL}
 SELECT payload_id, record_no, header_fields, n_fields, raw FROM s WHERE NOT valid
