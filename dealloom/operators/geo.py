@@ -96,7 +96,10 @@ def nearest_postal_code(points: DataFrame, gazetteer: DataFrame, max_distance_m:
 
     Both sides are keyed by grid cells at least as wide as the distance cap; each
     point probes its own and the eight neighbouring cells, so candidates per
-    point stay bounded by the local density of the gazetteer.
+    point stay bounded by the local density of the gazetteer. The answer
+    depends only on the coordinates, so each distinct (latitude, longitude) is
+    resolved once and joined back by value: many rows at one point cost one
+    probe, and the join-back key is the same on every run and task retry.
     """
     size = max_distance_m / 111_000.0 / max(math.cos(math.radians(60.0)), 0.1)
     g = gazetteer.select(
@@ -107,23 +110,23 @@ def nearest_postal_code(points: DataFrame, gazetteer: DataFrame, max_distance_m:
         g = F.broadcast(g)
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    keyed = points.withColumn("_pt_id", F.monotonically_increasing_id())
-    probes = (keyed.where(F.col(lat_col).isNotNull() & F.col(lng_col).isNotNull())
-              .select("_pt_id", F.col(lat_col).alias("_p_lat"), F.col(lng_col).alias("_p_lng"),
-                      F.explode(offsets).alias("_o"))
+    coords = points.where(F.col(lat_col).isNotNull() & F.col(lng_col).isNotNull()) \
+        .select(F.col(lat_col).alias("_p_lat"), F.col(lng_col).alias("_p_lng")).distinct()
+    probes = (coords.select("_p_lat", "_p_lng", F.explode(offsets).alias("_o"))
               .withColumn("_cx", _cell(F.col("_p_lat"), size) + F.col("_o.dx"))
               .withColumn("_cy", _cell(F.col("_p_lng"), size) + F.col("_o.dy"))
               .drop("_o"))
     cand = probes.join(g, ["_cx", "_cy"]) \
         .withColumn("_d", haversine_m(F.col("_p_lat"), F.col("_p_lng"), F.col("_g_lat"), F.col("_g_lng"))) \
         .where(F.col("_d") <= max_distance_m)
-    best = cand.groupBy("_pt_id").agg(F.min(F.struct("_d", "_g_code")).alias("_b"))
+    best = cand.groupBy("_p_lat", "_p_lng").agg(F.min(F.struct("_d", "_g_code")).alias("_b"))
     code = F.col("_b._g_code")
     fixed = F.when(F.length(code) == 6, code).when(F.length(code) == 5, F.concat(F.lit("0"), code))
-    return (keyed.join(best, "_pt_id", "left")
+    at_point = (F.col(lat_col) == F.col("_p_lat")) & (F.col(lng_col) == F.col("_p_lng"))
+    return (points.join(best, at_point, "left")
             .withColumn("geocoded_code", fixed)
             .withColumn("geocoded_distance_m", F.col("_b._d"))
-            .drop("_b", "_pt_id"))
+            .drop("_b", "_p_lat", "_p_lng"))
 
 
 def nearby_places(merchants: DataFrame, places: DataFrame, centre: tuple[float, float] = SEARCH_CENTRE,
