@@ -42,3 +42,43 @@ def test_reverse_geocode_matches_all_pairs(spark, data_dir, folder):
          None if r.geocoded_distance_m is None else round(r.geocoded_distance_m, 3), r.resolved_code)
         for r in MJ.reverse_geocode(spark, root).collect())
     assert got == want
+
+
+# Every distinct feed merchant against every place within the search radius of
+# the centre: a match when the place name holds every token of the merchant's
+# decoded search keyword; numbered per merchant by place_id.
+NEARBY_ALL_PAIRS = r"""
+WITH m AS (SELECT DISTINCT merchant FROM feed_records WHERE merchant IS NOT NULL),
+mk AS (
+  SELECT merchant, list_distinct(regexp_extract_all(lower(replace(lower(
+           replace(replace(replace(replace(replace(replace(
+             regexp_replace(replace(merchant, ' ', '%20'), '<[^\n]*?>', '', 'g'),
+             '&nbsp;', ' '), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&amp;', '&')),
+           '%20', ' ')), '[\p{L}\p{N}_]{2,}')) AS mt
+  FROM m),
+p AS (
+  SELECT place_id, list_distinct(regexp_extract_all(lower(name), '[\p{L}\p{N}_]{2,}')) AS pt
+  FROM places
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+    AND 2 * 6371000.0 * asin(least(1.0, sqrt(
+          pow(sin((radians(latitude) - radians({lat0})) / 2), 2)
+          + cos(radians({lat0})) * cos(radians(latitude))
+            * pow(sin((radians(longitude) - radians({lng0})) / 2), 2)))) <= {radius})
+SELECT merchant, place_id, row_number() OVER (PARTITION BY merchant ORDER BY place_id) AS candidate_no
+FROM mk, p WHERE len(mt) > 0 AND list_has_all(pt, mt)
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_nearby_place_join_matches_all_pairs(spark, data_dir, folder):
+    from dealloom.operators.geo import SEARCH_CENTRE, SEARCH_RADIUS_M
+
+    root = os.path.join(data_dir, folder)
+    con = duck_connection(root)
+    sql = NEARBY_ALL_PAIRS.replace("{lat0}", repr(SEARCH_CENTRE[0])).replace(
+        "{lng0}", repr(SEARCH_CENTRE[1])).replace("{radius}", repr(SEARCH_RADIUS_M))
+    want = Counter(tuple(r) for r in con.execute(sql).fetchall())
+    got = Counter((r.merchant, r.place_id, r.candidate_no)
+                  for r in MJ.nearby_place_join(spark, root).collect())
+    assert sum(want.values()) > 0
+    assert got == want
