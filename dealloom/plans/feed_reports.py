@@ -18,7 +18,7 @@ from dealloom.operators import classify as K
 from dealloom.operators import geo as G
 from dealloom.operators.ids import with_dense_index
 from dealloom.operators.outlets import explode_outlets
-from dealloom.operators.promotions import current_promotions
+from dealloom.operators.promotions import current_promotions, merge_promotions, write_promotions
 from dealloom.plans import feed_fields as FF
 from dealloom.plans.feed_fields import _COUNTS_SQL, _NETWORK_SQL, _rule_keys, _scored_text, records
 from dealloom.session import run_folder
@@ -26,6 +26,8 @@ from dealloom.sources.tables import read_dimension, read_table
 
 # Default run timestamp (UTC) stamped into deal ids and new cache entries.
 RUN_TS = "2021-04-01 00:00:00"
+# Landing time that splits the feed into the stored promotions table and the batch merged into it.
+FIRST_BATCH_UNTIL = "2020-07-01 00:00:00"
 # Feed banks and card networks whose handlers every card table should cover.
 BANKS = ["ocbc", "dbs", "uob", "citi", "scb", "hsbc"]
 NETWORKS = ["visa", "master", "amex", "unionpay"]
@@ -148,9 +150,23 @@ def deals_per_category_area(spark: SparkSession, root: str) -> DataFrame:
 
 # -- current promotions and reports ----------------------------------------
 
-def promotion_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of every promotion by (bank, promo_id)."""
-    return current_promotions(records(spark, root)).drop("seen")
+def promotion_upsert(spark: SparkSession, root: str,
+                     first_batch_until: str = FIRST_BATCH_UNTIL) -> DataFrame:
+    """The current version of every promotion by (bank, promo_id), kept as a keyed table.
+
+    Records landed before ``first_batch_until`` build the stored table; the
+    records landed since are merged into it as one batch, the way each new day
+    of landings is folded in. Every version of the table is written to its own
+    folder under the checkpoint root and read back, so a merge never rewrites
+    the table it reads. The result equals reducing all records at once.
+    """
+    r = records(spark, root)
+    early = F.col("landed_at") < F.to_timestamp(F.lit(first_batch_until))
+    folder = run_folder(spark, "promotions")
+    write_promotions(current_promotions(r.where(early)), f"{folder}/v1")
+    merged = merge_promotions(spark.read.parquet(f"{folder}/v1"), r.where(~F.coalesce(early, F.lit(False))))
+    write_promotions(merged, f"{folder}/v2")
+    return spark.read.parquet(f"{folder}/v2").drop("seen")
 
 
 PROMOTION_UPSERT_SQL = """
