@@ -38,20 +38,23 @@ def rule_keys(card_name: Column, category: Column, subcategory: Column) -> tuple
     return bank, key
 
 
-def rule_table(rules: DataFrame, scheme: str) -> DataFrame:
-    """One rule per (rule_bank, rule_key) of a scheme, keys trimmed and lower-cased.
+def rule_table(rules: DataFrame, scheme: str | None = None) -> DataFrame:
+    """One rule per (rule_bank, rule_key) of a scheme (of every scheme when ``scheme``
+    is None, with a ``scheme`` column), keys trimmed and lower-cased.
 
     Keys that only become equal after trimming are resolved in favour of the
     rule whose key was already clean, then by the raw key text.
     """
-    r = rules.where(F.col("scheme") == scheme).select(
-        F.col("bank").alias("rule_bank"),
+    if scheme is not None:
+        return rule_table(rules.where(F.col("scheme") == scheme)).drop("scheme")
+    r = rules.select(
+        "scheme", F.col("bank").alias("rule_bank"),
         normalize_key(F.col("rule_key")).alias("rule_key"),
         F.col("rule_key").alias("raw_key"), "category", "use_keywords")
     pick = F.min_by(F.struct("category", "use_keywords"),
                     F.struct((F.col("raw_key") != F.col("rule_key")).alias("dirty"), "raw_key"))
-    return (r.groupBy("rule_bank", "rule_key").agg(pick.alias("r"))
-            .select("rule_bank", "rule_key", F.col("r.category").alias("rule_category"),
+    return (r.groupBy("scheme", "rule_bank", "rule_key").agg(pick.alias("r"))
+            .select("scheme", "rule_bank", "rule_key", F.col("r.category").alias("rule_category"),
                     F.col("r.use_keywords").alias("use_keywords"),
                     F.lit(True).alias("rule_matched")))
 
@@ -181,3 +184,16 @@ def join_place_types(df: DataFrame, categories: DataFrame, category_col: str) ->
     """Add google_type: the accepted place types of the deal's std category."""
     table = place_type_table(categories)
     return df.join(table, F.lower(F.col(category_col)) == F.col("_pt_key"), "left").drop("_pt_key")
+
+
+def lookup_tables(rules: DataFrame, categories: DataFrame) -> dict[str, DataFrame]:
+    """The lookups of every scheme as tables: rules (one per scheme, bank and key),
+    keywords (one per scheme, category and keyword) and place types (one per
+    scheme and lower-cased category)."""
+    return {
+        "rules": rule_table(rules).select("scheme", "rule_bank", "rule_key", "rule_category", "use_keywords"),
+        "keywords": keyword_table(categories).select("scheme", "category", "category_rank", "keyword",
+                                                     "single_token"),
+        "place_types": categories.select("scheme", F.lower("category").alias("category_key"), "place_types")
+        .dropDuplicates(["scheme", "category_key"]),
+    }

@@ -17,6 +17,8 @@ from dealloom.functions import dates as D
 from dealloom.functions import images as I
 from dealloom.functions import text as T
 from dealloom.operators import classify as K
+from dealloom.session import run_folder
+from dealloom.sources.sinks import write_table
 from dealloom.sources.tables import read_dimension, read_table
 
 # Default image host and run date used to name image files.
@@ -693,9 +695,19 @@ FROM cat_std c LEFT JOIN types t ON t.key = lower(c.category)
 
 
 def rule_lookups(spark: SparkSession, root: str) -> DataFrame:
-    """The category schemes flattened to one keyword row per scheme, category and keyword."""
+    """The category schemes flattened to one keyword row per scheme, category and keyword.
+
+    The three lookups of both schemes (rules by bank and key, keywords, accepted
+    place types) are stored as tables in a fresh folder under the checkpoint
+    root; the keyword table is read back from there.
+    """
     cats = read_dimension(spark, root, "categories")
-    return K.keyword_table(cats).select("scheme", "category", "category_rank", "keyword", "single_token")
+    rules = read_dimension(spark, root, "category_rules")
+    folder = run_folder(spark, "rule-lookups")
+    tables = K.lookup_tables(rules, cats)
+    for name, table in tables.items():
+        write_table(table, f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/keywords")
 
 
 RULE_LOOKUPS_SQL = """

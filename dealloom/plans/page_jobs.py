@@ -16,7 +16,7 @@ from dealloom.operators.outlets import expand_zones
 from dealloom.session import run_folder
 from dealloom.sources import feed_payloads as FP
 from dealloom.sources import pages as PG
-from dealloom.sources.sinks import write_raw_snapshot
+from dealloom.sources.sinks import write_raw_snapshot, write_table
 from dealloom.sources.tables import read_dimension, read_table
 
 RUN_DATE = "2021-04-01"
@@ -36,8 +36,13 @@ def feed_records_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_record_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Records whose field count differs from their payload's header, kept for review."""
-    return FP.rejects(_payloads(spark, root))
+    """Records whose field count differs from their payload's header, kept for review.
+
+    The rejects are written to a quarantine table in a fresh folder under the
+    checkpoint root and read back from it.
+    """
+    path = write_table(FP.rejects(_payloads(spark, root)), f"{run_folder(spark, 'feed-quarantine')}/rejects")
+    return spark.read.parquet(path)
 
 
 # Payload splitting stated in SQL: lines are numbered, every line that starts

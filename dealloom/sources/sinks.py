@@ -1,4 +1,4 @@
-"""Writers for dated extracts and raw snapshots.
+"""Writers for dated extracts, raw snapshots and stored tables.
 
 Extracts land under one folder per run date and source. Writers never delete
 or replace existing output: writing to a folder that already exists is an
@@ -44,3 +44,9 @@ def write_raw_snapshot(rows: DataFrame, root: str, run_date: str) -> str:
     path = f"{root.rstrip('/')}/{snapshot_stamp(run_date)}"
     rows.write.mode("errorifexists").parquet(path)
     return path
+
+
+def write_table(rows: DataFrame, path: str) -> str:
+    """Write ``rows`` as a Parquet table at ``path`` (which must not exist yet) and return it."""
+    rows.write.mode("errorifexists").parquet(path)
+    return path
