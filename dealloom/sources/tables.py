@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Upper row bounds under which a dimension may be shipped to every task.
+# Upper row bounds under which a dimension may be shipped to every task. Rows
+# of these tables are narrow (a few short strings and numbers), so each bound
+# keeps a broadcast to tens of megabytes at most.
 BROADCAST_ROW_BOUNDS = {
     "regions": 1_000,
     "cards": 10_000,
     "venues": 1_000,
     "categories": 1_000,
     "category_rules": 100_000,
-    "gazetteer": 2_000_000,
+    "gazetteer": 500_000,
 }
 
 
