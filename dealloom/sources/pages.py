@@ -20,10 +20,14 @@ from dealloom.functions.text import collapse_ws, empty_to_null
 
 LISTING_MARK = "/offers?page="
 
-OFFER_SCHEMA = ("page_id long, offer_pos int, merchant string, zone string, promotion string, "
-                "img_src string, data_url string")
-BLOCK_SCHEMA = "page_id long, texts array<string>, first_items array<string>"
-TEXT_SCHEMA = "page_id long, text string"
+# The Python steps pass each page's id, url and fetch time through with their
+# output, so nothing has to be joined back to the pages afterwards.
+OFFER_SCHEMA = ("page_id long, url string, fetched_at timestamp, offer_pos int, merchant string, "
+                "zone string, promotion string, img_src string, data_url string")
+BLOCK_SCHEMA = ("page_id long, url string, fetched_at timestamp, texts array<string>, "
+                "first_items array<string>")
+TEXT_SCHEMA = "page_id long, url string, text string"
+PAGE_KEYS = ["page_id", "url", "fetched_at"]
 
 
 def listing_pages(pages: DataFrame) -> DataFrame:
@@ -37,43 +41,44 @@ def detail_pages(pages: DataFrame) -> DataFrame:
 def _offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for page_id, html in zip(batch["page_id"], batch["html"]):
+        for page_id, url, fetched_at, html in zip(batch["page_id"], batch["url"], batch["fetched_at"],
+                                                  batch["html"]):
             for pos, card in enumerate(html_parse.offer_cards(html), start=1):
-                rows.append({"page_id": page_id, "offer_pos": pos, **card})
-        yield pd.DataFrame(rows, columns=["page_id", "offer_pos", "merchant", "zone", "promotion",
-                                          "img_src", "data_url"])
+                rows.append({"page_id": page_id, "url": url, "fetched_at": fetched_at, "offer_pos": pos,
+                             **card})
+        yield pd.DataFrame(rows, columns=["page_id", "url", "fetched_at", "offer_pos", "merchant", "zone",
+                                          "promotion", "img_src", "data_url"])
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = {"page_id": [], "texts": [], "first_items": []}
-        for page_id, html in zip(batch["page_id"], batch["html"]):
-            texts, firsts = html_parse.text_blocks(html)
-            out["page_id"].append(page_id)
-            out["texts"].append(texts)
-            out["first_items"].append(firsts)
-        yield pd.DataFrame(out)
+        texts, firsts = [], []
+        for html in batch["html"]:
+            t, f = html_parse.text_blocks(html)
+            texts.append(t)
+            firsts.append(f)
+        yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"],
+                            "fetched_at": batch["fetched_at"], "texts": texts, "first_items": firsts})
 
 
 def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"page_id": batch["page_id"],
+        yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"],
                             "text": [html_parse.page_text(h) for h in batch["html"]]})
 
 
 def page_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text): all text nodes of each page, script text included."""
-    text = pages.select("page_id", "html").mapInPandas(_texts, TEXT_SCHEMA)
-    return pages.select("page_id", "url").join(text, "page_id")
+    return pages.select("page_id", "url", "html").mapInPandas(_texts, TEXT_SCHEMA)
 
 
 def offers(pages: DataFrame) -> DataFrame:
     """One row per offer card of the listing pages, cleaned and numbered from 1."""
     listings = listing_pages(pages)
-    raw = listings.select("page_id", "html").mapInPandas(_offers, OFFER_SCHEMA)
+    raw = listings.select(*PAGE_KEYS, "html").mapInPandas(_offers, OFFER_SCHEMA)
     host = F.regexp_extract(F.col("url"), r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1)
     src = empty_to_null(F.col("img_src"))
-    return (raw.join(listings.select("page_id", "url", "fetched_at"), "page_id")
+    return (raw
             .select("page_id", "offer_pos",
                     empty_to_null(collapse_ws(F.col("merchant"))).alias("merchant"),
                     empty_to_null(collapse_ws(F.col("zone"))).alias("zone"),
@@ -86,8 +91,7 @@ def offers(pages: DataFrame) -> DataFrame:
 def page_blocks(pages: DataFrame) -> DataFrame:
     """One row per detail page: (page_id, url, fetched_at, texts, first_items)."""
     details = detail_pages(pages)
-    raw = details.select("page_id", "html").mapInPandas(_blocks, BLOCK_SCHEMA)
-    return raw.join(details.select("page_id", "url", "fetched_at"), "page_id")
+    return details.select(*PAGE_KEYS, "html").mapInPandas(_blocks, BLOCK_SCHEMA)
 
 
 def blocks(pages: DataFrame) -> DataFrame:
