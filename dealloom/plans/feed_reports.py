@@ -18,7 +18,8 @@ from dealloom.operators import classify as K
 from dealloom.operators import geo as G
 from dealloom.operators.ids import with_dense_index
 from dealloom.operators.outlets import explode_outlets
-from dealloom.operators.promotions import current_promotions, merge_promotions, write_promotions
+from dealloom.operators.promotions import (current_promotions, merge_promotions, row_fingerprint,
+                                          write_promotions)
 from dealloom.plans import feed_fields as FF
 from dealloom.plans.feed_fields import _COUNTS_SQL, _NETWORK_SQL, _rule_keys, _scored_text, records
 from dealloom.session import run_folder
@@ -325,8 +326,12 @@ FROM d LEFT JOIN k ON d.deal_handler = k.deal_handler
 
 def deal_ids(spark: SparkSession, root: str, run_ts: str = RUN_TS) -> DataFrame:
     """Ids 'sg_<bank>_<epoch seconds>_<n>' numbered densely over all card rows."""
-    rows = _card_fanout(spark, root)
-    order = [F.col(c).asc_nulls_first() for c in ("promo_id", "landed_at", "card_type", "issuer", "card_name")]
+    r = records(spark, root)
+    rows = _card_fanout(spark, root).withColumn("_fp", row_fingerprint(r, r.columns))
+    # Bank and the record's fingerprint come last, so rows that tie on the
+    # stated order still get the same ids on every rerun.
+    order = [F.col(c).asc_nulls_first()
+             for c in ("promo_id", "landed_at", "card_type", "issuer", "card_name", "bank", "_fp")]
     numbered = with_dense_index(rows, order, "n")
     epoch = F.unix_timestamp(F.to_timestamp(F.lit(run_ts)))
     return numbered.select("promo_id", "card_name", F.concat_ws(
