@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 # Upper row bounds under which a dimension may be shipped to every task. Rows
 # of these tables are narrow (a few short strings and numbers), so each bound
@@ -43,8 +44,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
+def with_instants(df: DataFrame) -> DataFrame:
+    """Read zone-less time columns as instants.
+
+    Landed times are written as UTC wall-clock values without a zone, which
+    Spark reads as TIMESTAMP_NTZ; the session runs in UTC, so casting them to
+    TIMESTAMP keeps every value and gives all jobs one time type.
+    """
+    local = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)]
+    return df.withColumns({c: F.col(c).cast("timestamp") for c in local}) if local else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    df = spark.read.parquet(table_path(root, name))
+    df = with_instants(spark.read.parquet(table_path(root, name)))
     return spread(df) if name in GROWING_TABLES else df
 
 
