@@ -101,3 +101,22 @@ def test_raw_listings_take_latest_detail(spark):
 def test_page_text_keeps_script_and_drops_comments(spark):
     text = PG.page_text(pages(spark)).where("page_id = 10").first().text
     assert '</p><h3>' in text and "Ghost" not in text and "Blue & Cafe" in text
+
+
+def test_zone_less_times_read_as_utc_instants(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from dealloom.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="dealloom-times-")
+    # A landed table whose times carry no zone, as the landing jobs write them.
+    table = pa.table({"promo_id": pa.array([1, 2], pa.int64()),
+                      "landed_at": pa.array([dt.datetime(2020, 3, 1, 23, 30), None], pa.timestamp("us"))})
+    pq.write_table(table, os.path.join(root, "feed_records.parquet"))
+    df = read_table(spark, root, "feed_records")
+    assert df.schema["landed_at"].dataType.simpleString() == "timestamp"
+    got = sorted(df.select("promo_id", F.date_format("landed_at", "yyyy-MM-dd HH:mm").alias("t"),
+                           F.to_date("landed_at").alias("d")).collect())
+    assert [(r.promo_id, r.t, r.d) for r in got] == [(1, "2020-03-01 23:30", dt.date(2020, 3, 1)),
+                                                     (2, None, None)]
