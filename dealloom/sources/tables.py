@@ -90,3 +90,25 @@ def within_bound(spark: SparkSession, root: str, name: str) -> bool:
     """Whether a dimension is within its broadcast bound (checked once per path)."""
     read_dimension(spark, root, name)
     return _size_checked[(table_path(root, name), BROADCAST_ROW_BOUNDS.get(name, 10_000))]
+
+
+# Column layouts of the dimensions that are delivered as CSV files with a
+# header line; columns are taken by position, so header spelling and a
+# leading byte-order mark do not matter.
+DIMENSION_CSV_SCHEMAS = {
+    "regions": ("postal_sector int, postal_district int, postal_district_name string, "
+                "general_location string, suggested_area string"),
+    "cards": ("card_type string, issuer string, bank string, ccbuddy_card_name string, "
+              "singsaver_card_name string, card_name string, deal_handler string"),
+}
+
+
+def read_dimension_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a dimension delivered as CSV: header line, quoted fields that may hold
+    commas, empty cells as NULL, UTF-8 text. A malformed line fails the read
+    rather than turning into a row of NULLs."""
+    return (spark.read.schema(DIMENSION_CSV_SCHEMAS[name])
+            .option("header", True).option("encoding", "UTF-8").option("quote", '"')
+            .option("escape", '"').option("mode", "FAILFAST")
+            .csv(path))
+

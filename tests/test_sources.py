@@ -120,3 +120,23 @@ def test_zone_less_times_read_as_utc_instants(spark):
                            F.to_date("landed_at").alias("d")).collect())
     assert [(r.promo_id, r.t, r.d) for r in got] == [(1, "2020-03-01 23:30", dt.date(2020, 3, 1)),
                                                      (2, None, None)]
+
+
+def test_dimension_csv(spark):
+    from dealloom.sources.tables import read_dimension_csv
+
+    folder = tempfile.mkdtemp(prefix="dealloom-csv-")
+    # Made-up dimension files: BOM, quoted commas, empty cells, non-ASCII marks.
+    with open(os.path.join(folder, "regions.csv"), "w", encoding="utf-8") as f:
+        f.write('﻿postal_sector,postal_district,postal_district_name,general_location,suggested_area\n'
+                '1,1,City,"Raffles Place, Cecil, Marina",South\n'
+                '74,,Nowhere,,\n')
+    with open(os.path.join(folder, "cards.csv"), "w", encoding="utf-8") as f:
+        f.write('﻿card_type,Issuer,bank,ccbuddy_card_name,singsaver_card_name,card_name,deal_handler\n'
+                'Credit,AMEX,DBS,Altitude Card®,,"Altitude, Black",dbs_amex\n')
+    regions = read_dimension_csv(spark, os.path.join(folder, "regions.csv"), "regions").collect()
+    assert [tuple(r) for r in regions] == [(1, 1, "City", "Raffles Place, Cecil, Marina", "South"),
+                                           (74, None, "Nowhere", None, None)]
+    cards = read_dimension_csv(spark, os.path.join(folder, "cards.csv"), "cards").collect()
+    assert [tuple(r) for r in cards] == [("Credit", "AMEX", "DBS", "Altitude Card®", None, "Altitude, Black",
+                                          "dbs_amex")]
