@@ -1,8 +1,8 @@
 """Store matching jobs: search candidates, scores, flags and deal-to-store fan-out.
 
-These replace the per-merchant web calls of a place search and a reverse
-geocoder with joins over landed tables: search responses, a places directory,
-the merchant cache and a gazetteer of postal points.
+Place lookups and reverse geocoding run as joins over landed tables rather
+than one service call per merchant: search responses, a places directory, the
+merchant cache and a gazetteer of postal points.
 """
 
 from __future__ import annotations
