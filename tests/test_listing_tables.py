@@ -79,3 +79,21 @@ def test_listing_jobs_match_sql_over_extracted_rows(spark, data_dir, folder):
     got = rows(PJ.validity_sentence(spark, root), cols)
     assert got == sql_rows(VALIDITY_SQL, cols)
     assert any(start is not None for _, start, _ in got)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_branch_union_holds_both_sources(spark, data_dir, folder):
+    from dealloom.plans import feed_reports as FR
+    from dealloom.plans import standard as ST
+
+    root = os.path.join(data_dir, folder)
+    con = duckdb.connect()
+    con.register("offers", PJ.listing_offers(spark, root).toPandas())
+    for table in ("venues", "feed_records"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
+    feed = con.execute(f"WITH {FR._outlets_sql('feed_records', 'promo_id, merchant')} "
+                       "SELECT 'feed', merchant, address FROM outlets").fetchall()
+    listing = con.execute("SELECT 'listing', o.merchant, v.address "
+                          f"FROM ({VENUE_JOIN_SQL}) v JOIN offers o USING (page_id, offer_pos)").fetchall()
+    want = Counter(tuple(r) for r in feed + listing)
+    assert rows(ST.branch_union(spark, root), ["source", "merchant_name", "address"]) == want
