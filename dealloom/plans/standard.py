@@ -24,7 +24,9 @@ from dealloom.operators.outlets import expand_zones, explode_outlets
 from dealloom.operators.promotions import row_fingerprint
 from dealloom.plans.feed_reports import dimension_checks, require_unique_dimensions
 from dealloom.plans.page_jobs import raw_listings
+from dealloom.session import run_folder
 from dealloom.sources import feed_payloads as FP
+from dealloom.sources.sinks import read_dated_csv, write_dated_csv
 from dealloom.sources.tables import read_dimension, read_table
 
 S, I32, F64, B, DT = StringType(), IntegerType(), DoubleType(), BooleanType(), DateType()
@@ -229,3 +231,28 @@ def source_defaults(spark: SparkSession, root: str) -> DataFrame:
 def standard_schema(spark: SparkSession, root: str) -> DataFrame:
     """Both sources in the fixed 38-column standard layout."""
     return to_standard(_both_sources(spark, root))
+
+
+def extract_files(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The day's standard deals of both sources written as dated CSV extracts, read back.
+
+    Each source lands under ``run_date=<d>/source=<s>/`` in a fresh folder under
+    the checkpoint root, with a header line; the rows read back equal the
+    standard deal table, typed, with their source.
+    """
+    rules, cats, regions = _checked_dimensions(spark, root)
+    venues = read_dimension(spark, root, "venues")
+    sources = {
+        "feed": to_standard(feed_deals(read_table(spark, root, "feed_records"), rules, cats, regions)),
+        "listing": to_standard(listing_deals(raw_listings(read_table(spark, root, "web_pages")), venues,
+                                             cats, regions)),
+    }
+    folder = run_folder(spark, "extracts")
+    back = None
+    for source, deals in sources.items():
+        write_dated_csv(deals, folder, run_date, source)
+        rows = read_dated_csv(spark, folder, run_date, source, STANDARD_SCHEMA) \
+            .withColumn("source", F.lit(source))
+        back = rows if back is None else back.unionByName(rows)
+    return back
+

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 
 def _csv_ready(df: DataFrame) -> DataFrame:
@@ -35,6 +35,33 @@ def write_dated_csv(deals: DataFrame, root: str, run_date: str, source: str) ->
      .csv(path))
 
 
+# Stands for an unquoted empty field when extracts are read back. A text value
+# equal to it would read back as NULL; it is built from NUL characters, which
+# deal text does not hold.
+_NULL_MARK = "\u0000null\u0000"
+
+
+def read_dated_csv(spark, root: str, run_date: str, source: str, schema: StructType) -> DataFrame:
+    """Read one day's extract of a source back with its typed ``schema``.
+
+    Array, map and struct columns were written as JSON text and are parsed
+    back; the other columns are read with their own types.
+    """
+    path = f"{root.rstrip('/')}/run_date={run_date}/source={source}"
+    nested = (ArrayType, MapType, StructType)
+    text_schema = StructType([StructField(f.name, StringType() if isinstance(f.dataType, nested) else f.dataType)
+                              for f in schema.fields])
+    # The writer leaves NULL as an unquoted empty field and writes an empty
+    # string as "". The parser hands an unquoted empty field over as the null
+    # marker and a quoted one as "", so both come back as they were written.
+    df = (spark.read.schema(text_schema).option("header", True).option("multiLine", True)
+          .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+          .option("ignoreTrailingWhiteSpace", False).option("nullValue", _NULL_MARK)
+          .option("emptyValue", "").option("mode", "FAILFAST").csv(path))
+    return df.select(*[F.from_json(F.col(f.name), f.dataType).alias(f.name) if isinstance(f.dataType, nested)
+                       else F.col(f.name) for f in schema.fields])
+
+
 def snapshot_stamp(run_date: str) -> str:
     return dt.date.fromisoformat(run_date).strftime("%Y%m%d")
 

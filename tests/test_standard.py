@@ -1,5 +1,6 @@
 """The standard deal layout, both source pipelines and the CSV extract round trip."""
 
+from collections import Counter
 import os
 import tempfile
 
@@ -56,3 +57,17 @@ def test_csv_extract_round_trip(spark, sf001):
     assert back.count() == 50 and back.columns == [f.name for f in ST.STANDARD_SCHEMA.fields]
     with pytest.raises(Exception):
         write_dated_csv(deals, root, "2021-04-01", "feed")
+
+
+def test_extract_files_round_trip_exactly(spark, sf001):
+    def key(r):
+        return tuple(tuple(v) if isinstance(v, list) else v for v in r)
+
+    cols = [f.name for f in ST.STANDARD_SCHEMA.fields]
+    back = ST.extract_files(spark, sf001)
+    assert back.schema[cols[0]].dataType == ST.STANDARD_SCHEMA[cols[0]].dataType
+    assert [back.schema[c].dataType for c in cols] == [f.dataType for f in ST.STANDARD_SCHEMA.fields]
+    want = Counter(key(r) for r in ST.standard_schema(spark, sf001).collect())
+    got = Counter(key(r) for r in back.select(*cols).collect())
+    assert sum(want.values()) > 0 and got == want
+
