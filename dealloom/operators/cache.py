@@ -63,6 +63,37 @@ def update_cache(cache: DataFrame, feed: DataFrame, cached_at: str) -> DataFrame
     return cache.select("merchant_id", "merchant_name", "cached_at", "stores").unionByName(new)
 
 
+def store_lists(stores: DataFrame, stores_type) -> DataFrame:
+    """(merchant_name, stores): each merchant's candidate stores as one array in store_id order.
+
+    ``stores`` has one row per candidate with the fields of ``stores_type``'s
+    element struct. A merchant's candidates come from its own search (a few
+    result pages), so each array is small.
+    """
+    element = stores_type.elementType
+    fields = [F.col(f.name).cast(f.dataType).alias(f.name) for f in element.fields]
+    return stores.groupBy("merchant_name").agg(
+        F.array_sort(F.collect_list(F.struct(*fields))).alias("stores"))
+
+
+def update_cache_with_stores(cache: DataFrame, feed: DataFrame, stores: DataFrame,
+                             cached_at: str) -> DataFrame:
+    """The next cache snapshot: old entries unchanged plus new names with their stores.
+
+    New names take ids as in ``update_cache``; a name whose search found
+    nothing is kept with an empty store list, so it is not searched again.
+    """
+    stores_type = cache.schema["stores"].dataType
+    new = new_merchant_ids(feed, cache).select(
+        "merchant_id", F.col("merchant").alias("merchant_name"),
+        F.to_timestamp(F.lit(cached_at)).alias("cached_at"))
+    lists = store_lists(stores.join(new.select("merchant_name"), "merchant_name", "left_semi"), stores_type)
+    entries = new.join(lists, "merchant_name", "left").select(
+        "merchant_id", "merchant_name", "cached_at",
+        F.coalesce(F.col("stores"), F.array().cast(stores_type)).alias("stores"))
+    return cache.select("merchant_id", "merchant_name", "cached_at", "stores").unionByName(entries)
+
+
 def write_cache_snapshot(cache: DataFrame, path: str) -> None:
     """Write a cache snapshot to a new path; an existing snapshot is never replaced."""
     cache.write.mode("errorifexists").parquet(path)

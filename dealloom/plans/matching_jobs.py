@@ -19,6 +19,7 @@ from dealloom.operators.outlets import expand_zones, explode_outlets
 from dealloom.operators.promotions import row_fingerprint
 from dealloom.plans import feed_reports as FR
 from dealloom.plans.feed_fields import _rule_keys, _scored_text, records
+from dealloom.session import run_folder
 from dealloom.sources import pages as PG
 from dealloom.sources import search as S
 from dealloom.sources.tables import read_dimension, read_table, within_bound
@@ -146,6 +147,37 @@ SELECT pg.merchant_name, pages, failed_pages, CAST(coalesce(rc.results, 0) AS IN
 FROM pg LEFT JOIN rc ON rc.merchant_name = pg.merchant_name
 """
 
+def merchant_store_resolution(spark: SparkSession, root: str, cached_at: str = FR.RUN_TS,
+                              max_distance_m: float = 500.0) -> DataFrame:
+    """The next merchant cache snapshot, with stores for the feed merchants it lacked.
+
+    Each new name's landed search results become its candidate stores: wholly
+    equal results counted once, numbered in page order, scored against the
+    name, flagged against the place types of the merchant's category, and given
+    the postal code of the nearest gazetteer point. Old entries keep their ids
+    and stores. The snapshot is written to a fresh folder under the checkpoint
+    root and read back.
+    """
+    cache = read_table(spark, root, "merchant_cache")
+    feed = records(spark, root)
+    new_names = CA.uncached_merchants(feed, cache).select(F.col("merchant").alias("merchant_name"))
+    cands = S.candidates(_responses(spark, root)).join(new_names, "merchant_name", "left_semi")
+    scored = M.name_scores(M.number_stores(M.dedup_candidates(cands)))
+    acc = accepted_types(spark, root).withColumnRenamed("merchant", "_m")
+    flagged = scored.join(acc, F.col("merchant_name") == F.col("_m"), "left").withColumn(
+        "flag", M.candidate_flag(F.col("corr_name"), F.col("types"), F.col("accepted"), F.col("lat"), F.col("lng")))
+    gaz = read_table(spark, root, "gazetteer")
+    located = G.nearest_postal_code(
+        flagged.withColumnRenamed("lat", "latitude").withColumnRenamed("lng", "longitude"), gaz,
+        max_distance_m, broadcast_gazetteer=within_bound(spark, root, "gazetteer"))
+    stores = located.select("merchant_name", "store_id", F.col("name").alias("google_name"),
+                            F.col("vicinity").alias("google_address"), "latitude", "longitude",
+                            "corr_name", "flag", F.col("geocoded_code").alias("postal_code"))
+    path = run_folder(spark, "merchant-cache")
+    CA.write_cache_snapshot(CA.update_cache_with_stores(cache, feed, stores, cached_at), path)
+    return spark.read.parquet(path)
+
+
 # -- deals against cached stores ------------------------------------------------
 
 def _feed_outlets(spark: SparkSession, root: str) -> DataFrame:

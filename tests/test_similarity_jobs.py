@@ -111,3 +111,38 @@ def test_best_address_and_flag_merge(spark, data_dir, folder):
                        for r in MJ.flag_merge(spark, root).collect())
     assert got_best == want_best
     assert got_flag == want_flag
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_store_resolution_builds_new_entries_from_searches(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    con = duck_connection(root)
+    snap = MJ.merchant_store_resolution(spark, root).collect()
+    old = {r[0]: r for r in con.execute(
+        "SELECT merchant_name, merchant_id, len(stores) FROM merchant_cache").fetchall()}
+    new_ids = dict(con.execute(FR.MERCHANT_IDS_SQL).fetchall())
+    assert len(snap) == len(old) + len(new_ids)
+    got_stores = Counter()
+    for r in snap:
+        if r.merchant_name in old:
+            assert (r.merchant_id, len(r.stores)) == old[r.merchant_name][1:]
+        else:
+            assert r.merchant_id == new_ids[r.merchant_name]
+            for s in r.stores:
+                assert s.postal_code is None or len(s.postal_code) == 6
+                got_stores[(r.merchant_name, s.store_id, s.google_name, s.google_address, r6(s.corr_name),
+                            s.flag)] += 1
+    names = {(c[0], c[5]): c for c in numbered_candidates(con)}
+    flags = {(r.merchant_name, r.store_id): r.flag for r in MJ.candidate_flags(spark, root).collect()}
+    vicinity = dict(((r[0], r[1]), r[2]) for r in con.execute(f"""
+        WITH {MJ._CANDIDATES_SQL}
+        SELECT merchant_name, row_number() OVER (PARTITION BY merchant_name ORDER BY page_no, pos,
+               place_ref NULLS FIRST, name NULLS FIRST, vicinity NULLS FIRST, lat NULLS FIRST, lng NULLS FIRST,
+               types NULLS FIRST), vicinity FROM dedup""").fetchall())
+    want = Counter()
+    for (merchant, store_id), (_, name, *_rest) in names.items():
+        if merchant in new_ids:
+            want[(merchant, store_id, name, vicinity[(merchant, store_id)], r6(ratio(merchant, name)),
+                  flags[(merchant, store_id)])] += 1
+    assert sum(want.values()) > 0
+    assert got_stores == want
