@@ -7,6 +7,8 @@ that outgrows its bound is joined without a hint, so Spark picks a shuffle join.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
@@ -71,6 +73,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 _size_checked: dict[tuple[str, int], bool] = {}
+# Fixed dimensions read in a session, by path: they do not change while a
+# session runs, so every job of the session shares one DataFrame per dimension
+# (and whatever is derived from it once, such as the keyword lexicon).
+_dimension_frames: "weakref.WeakKeyDictionary[SparkSession, dict[str, DataFrame]]" = weakref.WeakKeyDictionary()
 
 
 def read_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -78,12 +84,17 @@ def read_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     The bound check runs once per path and bound in a session's lifetime.
     """
+    path = table_path(root, name)
+    frames = _dimension_frames.setdefault(spark, {})
+    if path in frames:
+        return frames[path]
     df = read_table(spark, root, name)
     bound = BROADCAST_ROW_BOUNDS.get(name, 10_000)
-    key = (table_path(root, name), bound)
+    key = (path, bound)
     if key not in _size_checked:
         _size_checked[key] = df.limit(bound + 1).count() <= bound
-    return F.broadcast(df) if _size_checked[key] else df
+    frames[path] = F.broadcast(df) if _size_checked[key] else df
+    return frames[path]
 
 
 def within_bound(spark: SparkSession, root: str, name: str) -> bool:
