@@ -54,13 +54,17 @@ def pair_similarity(spark: SparkSession, root: str) -> DataFrame:
     return M.name_scores(_numbered(spark, root)).select("merchant_name", "store_id", "corr_name")
 
 
-def accepted_types(spark: SparkSession, root: str) -> DataFrame:
+def accepted_types(spark: SparkSession, root: str, names: DataFrame | None = None) -> DataFrame:
     """(merchant, accepted) place types from the std category of the merchant's first feed row.
 
     Only one row per merchant is classified: the first by (landed_at, promo_id),
-    with the rest of the row breaking ties.
+    with the rest of the row breaking ties. ``names`` (one column of merchant
+    names) limits the work to the merchants a caller needs.
     """
     r = records(spark, root).where(F.col("merchant").isNotNull())
+    if names is not None:
+        wanted = names.select(F.col(names.columns[0]).alias("merchant")).distinct()
+        r = r.join(wanted, "merchant", "left_semi")
     cols = ["promo_id", "bank", "main", "subcategory", "long_promo", "terms"]
     first = r.groupBy("merchant").agg(F.min(F.struct("landed_at", *cols)).alias("f")) \
         .select("merchant", *[F.col(f"f.{c}").alias(c) for c in cols])
@@ -73,8 +77,9 @@ def accepted_types(spark: SparkSession, root: str) -> DataFrame:
 
 def candidate_flags(spark: SparkSession, root: str) -> DataFrame:
     """Each numbered candidate flagged good (0), weak (1) or rejected (2)."""
-    scored = M.name_scores(_numbered(spark, root))
-    acc = accepted_types(spark, root).withColumnRenamed("merchant", "_m")
+    numbered = _numbered(spark, root)
+    scored = M.name_scores(numbered)
+    acc = accepted_types(spark, root, numbered.select("merchant_name")).withColumnRenamed("merchant", "_m")
     joined = scored.join(acc, F.col("merchant_name") == F.col("_m"), "left")
     return joined.select("merchant_name", "store_id", M.candidate_flag(
         F.col("corr_name"), F.col("types"), F.col("accepted"), F.col("lat"), F.col("lng")).alias("flag"))
@@ -163,7 +168,7 @@ def merchant_store_resolution(spark: SparkSession, root: str, cached_at: str = F
     new_names = CA.uncached_merchants(feed, cache).select(F.col("merchant").alias("merchant_name"))
     cands = S.candidates(_responses(spark, root)).join(new_names, "merchant_name", "left_semi")
     scored = M.name_scores(M.number_stores(M.dedup_candidates(cands)))
-    acc = accepted_types(spark, root).withColumnRenamed("merchant", "_m")
+    acc = accepted_types(spark, root, new_names).withColumnRenamed("merchant", "_m")
     flagged = scored.join(acc, F.col("merchant_name") == F.col("_m"), "left").withColumn(
         "flag", M.candidate_flag(F.col("corr_name"), F.col("types"), F.col("accepted"), F.col("lat"), F.col("lng")))
     gaz = read_table(spark, root, "gazetteer")
