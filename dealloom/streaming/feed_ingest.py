@@ -2,22 +2,28 @@
 
 Payload files arriving in a folder are split into records as they come. The
 split is stateless per payload, so no watermark is needed and payloads that
-land late in ``fetched_at`` are processed like any other. Valid and rejected
-records go to two Parquet file sinks; each sink has its own checkpoint and
-commit log, which makes the output exactly-once across stops and restarts:
-a restarted query resumes after the last committed batch, and readers of a
-sink folder only see committed files.
+land late in ``fetched_at`` are processed like any other. Payloads are parsed
+once: the records sink keeps every record's identity and width, plus the raw
+text of records whose width differs from their header. A second stream reads
+that sink's committed files and writes the wrong-width records to the reject
+sink. Each sink has its own checkpoint and commit log, which makes the output
+exactly-once across stops and restarts: a restarted query resumes after the
+last committed batch, and readers of a sink folder only see committed files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealloom.sources import feed_payloads as FP
 
 PAYLOAD_SCHEMA = "payload_id long, bank string, url string, fetched_at timestamp, body string"
 RECORD_COLUMNS = ["payload_id", "record_no", "record_id", "n_fields", "valid"]
+REJECT_COLUMNS = ["payload_id", "record_no", "header_fields", "n_fields", "raw"]
+RECORD_SINK_SCHEMA = ("payload_id long, record_no int, record_id long, n_fields int, valid boolean, "
+                      "header_fields int, raw string")
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
@@ -28,6 +34,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isDirectory()
 
 
+def ensure_directory(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and its parents) if it does not exist yet; nothing is removed."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
 def payload_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Payload files landing under ``source``: a folder, a glob, or a single landed file."""
     reader = spark.readStream.schema(PAYLOAD_SCHEMA)
@@ -41,26 +54,35 @@ def payload_stream(spark: SparkSession, source: str, files_per_batch: int | None
 
 def start_ingest(spark: SparkSession, source: str, output: str, checkpoint: str,
                  files_per_batch: int | None = None, available_now: bool = True) -> list[StreamingQuery]:
-    """Start the record and reject sinks; returns both running queries.
+    """Start the record sink, then the reject stream that reads it; returns both queries.
 
     Records land in ``<output>/records`` and rejects in ``<output>/rejects``;
     progress is kept under ``<checkpoint>/records`` and ``<checkpoint>/rejects``.
+    With ``available_now`` the record query finishes before the reject stream
+    starts, so the rejects see every record committed in this run.
     """
     parsed = FP.split_records(payload_stream(spark, source, files_per_batch))
-    sinks = {
-        "records": parsed.select(*RECORD_COLUMNS),
-        "rejects": parsed.where("NOT valid").select("payload_id", "record_no", "header_fields",
-                                                    "n_fields", "raw"),
-    }
-    queries = []
-    for name, df in sinks.items():
+    records = parsed.select(*RECORD_COLUMNS, "header_fields",
+                            F.when(~F.col("valid"), F.col("raw")).alias("raw"))
+
+    def start(df: DataFrame, name: str) -> StreamingQuery:
         writer = (df.writeStream.format("parquet")
                   .option("path", f"{output}/{name}")
                   .option("checkpointLocation", f"{checkpoint}/{name}")
                   .outputMode("append"))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-        queries.append(writer.start())
-    return queries
+        return writer.start()
+
+    first = start(records, "records")
+    if available_now:
+        first.awaitTermination()
+        if first.exception() is not None:
+            raise RuntimeError(str(first.exception()))
+    else:
+        ensure_directory(spark, f"{output}/records")
+    rejects = spark.readStream.schema(RECORD_SINK_SCHEMA).parquet(f"{output}/records") \
+        .where("NOT valid").select(*REJECT_COLUMNS)
+    return [first, start(rejects, "rejects")]
 
 
 def run_until_caught_up(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -73,7 +95,7 @@ def run_until_caught_up(spark: SparkSession, source: str, output: str, checkpoin
 
 
 def read_records(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/records")
+    return spark.read.parquet(f"{output}/records").select(*RECORD_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, output: str) -> DataFrame:
