@@ -46,7 +46,10 @@ def rule_table(rules: DataFrame, scheme: str | None = None) -> DataFrame:
     rule whose key was already clean, then by the raw key text.
     """
     if scheme is not None:
-        return rule_table(rules.where(F.col("scheme") == scheme)).drop("scheme")
+        per_scheme = _derived.setdefault(rules, {})
+        if ("rules", scheme) not in per_scheme:
+            per_scheme[("rules", scheme)] = rule_table(rules.where(F.col("scheme") == scheme)).drop("scheme")
+        return per_scheme[("rules", scheme)]
     r = rules.select(
         "scheme", F.col("bank").alias("rule_bank"),
         normalize_key(F.col("rule_key")).alias("rule_key"),
@@ -120,6 +123,8 @@ def lexicon(categories: DataFrame) -> Column:
 # The lexicon subquery built for a categories DataFrame, reused while that
 # DataFrame is alive (both schemes, both sources of one plan).
 _lexicons: "weakref.WeakKeyDictionary[DataFrame, Column]" = weakref.WeakKeyDictionary()
+# Rule and place-type tables derived from a dimension DataFrame, by kind and scheme.
+_derived: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
 
 
 def deal_text(merchant: Column, promotion: Column, terms: Column) -> Column:
@@ -175,9 +180,13 @@ def classify(df: DataFrame, rules: DataFrame, categories: DataFrame, scheme: str
 
 def place_type_table(categories: DataFrame, scheme: str = "std") -> DataFrame:
     """(category key, place types) of a scheme; the key is the lower-cased label."""
-    return (categories.where(F.col("scheme") == scheme)
+    derived = _derived.setdefault(categories, {})
+    if ("place_types", scheme) not in derived:
+        derived[("place_types", scheme)] = (
+            categories.where(F.col("scheme") == scheme)
             .select(F.lower("category").alias("_pt_key"), F.col("place_types").alias("google_type"))
             .dropDuplicates(["_pt_key"]))
+    return derived[("place_types", scheme)]
 
 
 def join_place_types(df: DataFrame, categories: DataFrame, category_col: str) -> DataFrame:
