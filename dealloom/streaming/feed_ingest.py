@@ -53,13 +53,15 @@ def payload_stream(spark: SparkSession, source: str, files_per_batch: int | None
 
 
 def start_ingest(spark: SparkSession, source: str, output: str, checkpoint: str,
-                 files_per_batch: int | None = None, available_now: bool = True) -> list[StreamingQuery]:
+                 files_per_batch: int | None = None, available_now: bool = True,
+                 interval: str = "30 seconds") -> list[StreamingQuery]:
     """Start the record sink, then the reject stream that reads it; returns both queries.
 
     Records land in ``<output>/records`` and rejects in ``<output>/rejects``;
     progress is kept under ``<checkpoint>/records`` and ``<checkpoint>/rejects``.
     With ``available_now`` the record query finishes before the reject stream
-    starts, so the rejects see every record committed in this run.
+    starts, so the rejects see every record committed in this run; otherwise
+    both run continuously, triggered every ``interval``.
     """
     parsed = FP.split_records(payload_stream(spark, source, files_per_batch))
     records = parsed.select(*RECORD_COLUMNS, "header_fields",
@@ -70,7 +72,7 @@ def start_ingest(spark: SparkSession, source: str, output: str, checkpoint: str,
                   .option("path", f"{output}/{name}")
                   .option("checkpointLocation", f"{checkpoint}/{name}")
                   .outputMode("append"))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
         return writer.start()
 
     first = start(records, "records")

@@ -50,6 +50,26 @@ def test_stream_resumes_without_loss_or_repeats(spark):
     assert [tuple(r) for r in SI.read_rejects(spark, out).select("payload_id", "record_no").collect()] == [(1, 3)]
 
 
+
+def test_stream_in_continuous_mode_matches_batch(spark):
+    work = tempfile.mkdtemp(prefix="dealloom-stream-")
+    src, out, ckpt = (os.path.join(work, d) for d in ("src", "out", "ckpt"))
+    df = payloads(spark)
+    df.coalesce(1).write.parquet(os.path.join(src, "a"))
+    queries = SI.start_ingest(spark, src + "/*", out, ckpt, available_now=False, interval="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    streamed = sorted(tuple(r) for r in SI.read_records(spark, out).collect())
+    batch = sorted(tuple(r) for r in FP.split_records(df).select(*SI.RECORD_COLUMNS).collect())
+    assert streamed == batch
+    rejects = SI.read_rejects(spark, out).collect()
+    assert [(r.payload_id, r.record_no, r.header_fields, r.n_fields) for r in rejects] == [(1, 3, 4, 5)]
+
+
 LISTING = """<html><head><script>var t = "</p><h3>";</script></head><body>
 <!-- <a class="tingle ajax" data-url="x"><h3>Ghost</h3></a> -->
 <a class="tingle ajax" data-url="https://example.com/offer/1#terms">
