@@ -15,7 +15,9 @@ from dealloom.llm import language, quality, toxicity
 from dealloom.llm.embedding_links import linked_embeddings
 from dealloom.llm.near_duplicates import near_duplicate_groups
 from dealloom.llm.packing import packed_pieces
+from dealloom.llm.segmentation import segmented_documents
 from dealloom.llm.shared import fold
+from dealloom.llm.surrogates import with_surrogates
 from dealloom.llm.training import labelled_sample
 from dealloom.llm.vector_search import nearest_vectors
 from dealloom.llm.web_archive import archived_pages
@@ -55,9 +57,10 @@ def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document; the third of the labels that is held out takes no part in training."""
-    scored = toxicity.score_toxicity(_table(spark, root, "documents"), toxicity_model(spark, root))
-    return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
-                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    score = toxicity.toxicity_score(spark, toxicity_model(spark, root), F.col("text"))
+    return _table(spark, root, "documents").select("doc_id", score.alias("score")).select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
+        (F.col("score") >= toxicity.CUT).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -86,10 +89,21 @@ def language_model(spark: SparkSession, root: str, tokenizer_dir: str | None = N
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document; a quarter of them is held out of training."""
-    found = language.identify_languages(_table(spark, root, "documents"), language_model(spark, root))
-    return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+    found = language.language_of(spark, language_model(spark, root), F.col("text"))
+    return _table(spark, root, "documents").select("doc_id", found.alias("found")).select(
+        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "found.*")
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     return nearest_vectors(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, neighbours=20)
+
+
+def sampled_segmentations(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Two distinct sampled segmentations of every document into pieces of a public vocabulary."""
+    return segmented_documents(_table(spark, root, "documents"), _tokenizer("piece_bpe_32k.model", tokenizer_dir))
+
+
+def documents_with_surrogates(spark: SparkSession, root: str, key: str = "set a secret key here") -> DataFrame:
+    """All documents with personal data replaced by keyed surrogates."""
+    return with_surrogates(_table(spark, root, "documents"), key).select("doc_id", "text", "n_replaced")

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from dealloom.llm.lattice import PieceTable, cut_long, equal_lengths
@@ -128,32 +128,28 @@ def train(texts: list[str | None], languages: list[str], model_path: str) -> Lan
     return LanguageModel(public_pieces(model_path), {k: v for k, v in words.items() if v})
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Name the language of every whole text of ``docs``.
+def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
+    """A whole text's language, as a struct of ``lang_pred`` and ``score``.
 
-    Returns ``doc_id``, ``lang_pred`` and ``score``, the language's share of the
-    text's probability over all learnt languages. Texts that are null or hold no
-    letter get ``und`` and score 0, as do all texts if no language was learnt.
-    Repeated rows and null ids come out as they went in; other columns are
-    ignored.
+    The score is the language's share of the text's probability over all learnt
+    languages. Texts that are null or hold no letter get ``und`` and score 0, as
+    do all texts if no language was learnt.
     """
-    spark = docs.sparkSession
     bound_batches(spark)
     shipped = spark.sparkContext.broadcast(model)
     names = np.array([*model.languages, UNDETERMINED], object)
 
-    def rows(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scorer = shipped.value
-        for frame in frames:
-            texts = [letters_of(t) for t in frame["text"]]
+    @F.pandas_udf("lang_pred string, score double")
+    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = [letters_of(t) for t in batch]
             known = np.array([bool(t) for t in texts], bool) & (len(names) > 1)
             best, share = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
             if known.any():
-                scores = scorer.text_scores(texts)
+                scores = shipped.value.text_scores(texts)
                 scores = np.exp(scores - scores.max(axis=1, keepdims=True))
                 best = np.where(known, scores.argmax(axis=1), best)
                 share = np.where(known, 1 / scores.sum(axis=1), 0)
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": names[best], "score": share})
+            yield pd.DataFrame({"lang_pred": names[best], "score": share})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .mapInPandas(rows, "doc_id long, lang_pred string, score double")
+    return identify(text.cast("string"))

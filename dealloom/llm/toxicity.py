@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from dealloom.llm.near_duplicates import without_copies
@@ -25,6 +25,8 @@ from dealloom.llm.recurrent import Adam, forward, gradients, new_network, sigmoi
 from dealloom.llm.shared import bound_batches
 
 WINDOW, STRIDE = 12, 6
+# Documents that score this high count as toxic.
+CUT = 0.7
 WIDTH, HIDDEN = 4, 6
 N_GRAMS = (3, 4, 5)
 # How many standard errors apart a word's or n-gram's document shares must lie.
@@ -162,22 +164,17 @@ def train(texts: list[str | None], toxic: np.ndarray, passes: int = PASSES) -> T
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Score every whole text of ``docs``; returns ``doc_id, score`` with score from 0 to 1.
+def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
+    """A text's toxicity from 0 to 1, over all overlapping windows of the whole text.
 
-    All overlapping windows count. Null, empty and wordless texts get the score
-    of neutral words. Rows are scored one by one: repeated rows and null ids
-    come out as they went in, other columns are ignored.
+    Null, empty and wordless texts get the score of neutral words.
     """
-    spark = docs.sparkSession
     bound_batches(spark)
     shipped = spark.sparkContext.broadcast(model)
 
-    def rows(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scorer = shipped.value
-        for frame in frames:
-            scores = sigmoid(scorer.scores([words_of(t) for t in frame["text"]]))
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "score": scores})
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series(sigmoid(shipped.value.scores([words_of(t) for t in batch])))
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .mapInPandas(rows, "doc_id long, score double")
+    return score(text.cast("string"))
