@@ -15,7 +15,9 @@ Draws depend on the document's id and the place in its text, not on partitions.
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -31,13 +33,15 @@ SAMPLES = 2
 RANK_OFFSET = 50.0
 BYTE_WEIGHT = 1e-9
 # Texts are searched together up to about this many bytes.
-BATCH_BYTES = 1_500_000
+BATCH_BYTES = 3_000_000
+# Log probabilities this far below 0 cannot hold a text's next samples, as noise never exceeds NOISE.
+REACH, NOISE = 90.0, 40.0
 _OFFSETS = np.array([0x9E3779B97F4A7C15, 0xD1B54A32D192ED03, 0x8CB92BA72F3D8DD7], np.uint64)
 
 
 def uniform(seed: np.ndarray, place: np.ndarray, step: int) -> np.ndarray:
     """Numbers in (0, 1) that depend on nothing but the arguments."""
-    bits = mix(seed + place.astype(np.uint64) * _OFFSETS[0] + np.uint64(step) * _OFFSETS[1])
+    bits = mix(seed + place.astype(np.uint64) * _OFFSETS[0] + _OFFSETS[1:2] * np.uint64(step))
     return ((bits >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
 
 
@@ -60,11 +64,17 @@ class Vocabulary:
         self.ids = np.array([*ids.values(), *rest.values()], np.int32)
         self.weights = np.r_[weights / np.sum(weights), np.full(len(rest), BYTE_WEIGHT), 0]
         self.table = PieceTable([*ids, *rest])
-        self.by_id = {int(i): piece for i, piece in zip(self.ids, self.table.pieces)}
+        lengths = np.array([len(p) for p in self.table.pieces])
+        self.letters = np.frombuffer(b"".join(self.table.pieces), np.uint8)
+        self.begin, self.length = np.zeros((2, int(self.ids.max()) + 1), np.int64)
+        self.begin[self.ids], self.length[self.ids] = np.cumsum(lengths) - lengths, lengths
 
-    def decode(self, ids: Iterable[int]) -> bytes:
+    def decode(self, ids: np.ndarray) -> bytes:
         """The text behind a sequence of piece ids, without the blank put before it."""
-        return b"".join(map(self.by_id.__getitem__, ids))[1:]
+        length = self.length[ids]
+        ends = np.cumsum(length)
+        at = np.repeat(self.begin[ids] - ends + length, length) + np.arange(length.sum())
+        return self.letters[at].tobytes()[1:]
 
 
 class WordLattices:
@@ -96,13 +106,15 @@ class WordLattices:
             follows.append(base + end[edge])
             pieces.append(piece[word, edge])
             shares.append(share[word, edge])
-        node = np.concatenate(nodes)
-        order = np.argsort(node, kind="stable")
-        node = node[order]
-        self.follows, self.pieces, self.shares = (np.concatenate(x)[order] for x in (follows, pieces, shares))
-        self.first = np.searchsorted(node, np.arange(int((sizes + 1).sum()) + 1))
-        self.rank = np.cumsum(np.r_[0, np.diff(self.first) > 0])[:-1]
-        self.sums = np.cumsum(self.shares)
+        node, share = np.concatenate(nodes), np.concatenate(shares)
+        # A node's likeliest edges come first, so most draws end at once.
+        order = np.argsort(node + (1 - share) * 0.999)
+        node, self.shares = node[order], share[order]
+        self.follows, self.pieces = np.concatenate(follows)[order], np.concatenate(pieces)[order]
+        self.first = np.r_[0, np.cumsum(np.bincount(node, minlength=int((sizes + 1).sum())))]
+        sums = np.cumsum(self.shares)
+        self.upto = sums - np.r_[0, sums][self.first[node]]
+        self.upto[self.first[node + 1] - 1] = 2
 
     def walk(self, nodes: np.ndarray, seeds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sample a path from each node to the end of its word: edges in order, and how many each."""
@@ -110,8 +122,11 @@ class WordLattices:
         going = np.flatnonzero(self.first[nodes + 1] > self.first[nodes])
         at = nodes[going]
         while len(going):
-            draw = self.rank[at] + uniform(seeds[going], places[going], len(steps))
-            edge = np.clip(np.searchsorted(self.sums, draw), self.first[at], self.first[at + 1] - 1)
+            draw, edge = uniform(seeds[going], places[going], len(steps)), self.first[at]
+            past = np.flatnonzero(self.upto[edge] < draw)
+            while len(past):
+                edge[past] += 1
+                past = past[self.upto[edge[past]] < draw[past]]
             steps.append((going, edge))
             counts[going] += 1
             at = self.follows[edge]
@@ -126,8 +141,8 @@ class WordLattices:
 class TextSearch:
     """The samples of one text found so far, and the regions that are left."""
 
-    def __init__(self, words: np.ndarray, seed: int) -> None:
-        self.words, self.seed = words, np.uint64(seed)
+    def __init__(self, words: np.ndarray, seed: int, samples: int) -> None:
+        self.words, self.seed, self.samples = words, np.uint64(seed), samples
         self.paths: list[dict] = []
         self.bound = float(-np.log(-np.log(uniform(np.array([self.seed]), np.zeros(1), 0)))[0])
         self.branch: tuple | None = None
@@ -137,18 +152,24 @@ class TextSearch:
         noise = -np.log(-np.log(uniform(mix(np.array([self.seed + np.uint64(salt)])), np.arange(len(mass)), 1)))
         return -np.logaddexp(-self.bound, -(mass + noise))
 
+    def _left(self, graph: WordLattices, edges: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Values of what a new path left wherever it chose an edge; nothing where it had no choice."""
+        left = 1 - graph.shares[edges]
+        with np.errstate(divide="ignore"):
+            mass = before[:len(edges)] + np.log(np.where(left > 1e-12, left, 0))
+        mass[:self.branch[1] + 1 if self.branch else 0] = -np.inf
+        return self._values(mass, 1 + 2 * len(self.paths))
+
     def add(self, graph: WordLattices, edges: np.ndarray, owner: np.ndarray) -> None:
         """Take in a sampled path; ``owner`` names each edge's word in the text."""
         logs = np.log(graph.shares[edges])
         before = np.cumsum(logs) - logs
-        # What is left where the path chose an edge; nothing if it had no choice.
-        left = 1 - graph.shares[edges]
-        with np.errstate(divide="ignore"):
-            mass = before + np.log(np.where(left > 1e-12, left, 0))
-        since = self.branch[1] if self.branch else -1
-        mass[:since + 1] = -np.inf
+        near = int(np.searchsorted(-before, REACH))
+        values = self._left(graph, edges[:near], before)
+        if near < len(edges) and (values >= NOISE - REACH).sum() <= self.samples:
+            values = self._left(graph, edges, before)
         self.paths.append({"edges": edges, "owner": owner, "before": before, "log": float(logs.sum()),
-                           "values": self._values(mass, 1 + 2 * len(self.paths)), "taken": {}})
+                           "values": values, "taken": {}})
         if self.branch:
             path, at = self.branch
             path["taken"].setdefault(at, [int(path["edges"][at])]).append(int(edges[at]))
@@ -185,17 +206,19 @@ def sample_segmentations(texts: list[bytes], seeds: np.ndarray, vocabulary: Voca
 
     Fewer come back only if a text has no more. An empty text has one, without pieces.
     """
-    index: dict[bytes, int] = {}
+    index: dict[bytes, int] = defaultdict(count().__next__)
     searches = []
     for text, seed in zip(texts, seeds):
-        parts = [b" " + word for word in text.split(b" ")] if text else []
-        if parts and max(map(len, parts)) > LONGEST:
-            parts = [piece for part in parts for piece in cut_long(part)]
-        searches.append(TextSearch(np.fromiter((index.setdefault(p, len(index)) for p in parts), np.int64, len(parts)), int(seed)))
+        # Every word but the rest of a cut one begins with a blank, which is left out of its name here.
+        parts = text.split(b" ") if text else []
+        if parts and max(map(len, parts)) >= LONGEST:
+            parts = [piece[1:] if i == 0 else b"\n " + piece for part in parts
+                     for i, piece in enumerate(cut_long(b" " + part))]
+        searches.append(TextSearch(np.fromiter(map(index.__getitem__, parts), np.int64, len(parts)), int(seed), samples))
     empty = (np.zeros(0, np.int32), 0.0, 1.0)
     if not index:
         return [[empty] for _ in texts]
-    graph = WordLattices(list(index), vocabulary)
+    graph = WordLattices([word[2:] if word.startswith(b"\n ") else b" " + word for word in index], vocabulary)
     for turn in range(samples):
         active, heads = [], []
         for search in searches:
@@ -210,7 +233,7 @@ def sample_segmentations(texts: list[bytes], seeds: np.ndarray, vocabulary: Voca
         nodes = np.concatenate([np.r_[node, graph.begin[s.words[at + 1:]]] if node >= 0 else graph.begin[s.words]
                                 for s, at, (_, _, node) in zip(active, first, heads)])
         sizes = np.array([len(p) for p in places])
-        keys = mix(np.array([s.seed for s in active], np.uint64) + np.uint64(turn + 1) * _OFFSETS[2])
+        keys = mix(np.array([s.seed for s in active], np.uint64) + _OFFSETS[2:] * np.uint64(turn + 1))
         edges, counts = graph.walk(nodes, np.repeat(keys, sizes), np.concatenate(places))
         owner = np.repeat(np.concatenate(places), counts)
         ends = np.cumsum(np.add.reduceat(counts, np.r_[0, np.cumsum(sizes)[:-1]]))
@@ -248,7 +271,7 @@ def segmented_documents(docs: DataFrame, model_path: str, samples: int = SAMPLES
             group = np.cumsum([len(t) for t in texts]) // BATCH_BYTES
             for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(group)) + 1):
                 found = sample_segmentations([texts[i] for i in part], seeds[part], vocabulary, samples)
-                out = [(frame["doc_id"].iloc[i], rank, ids, len(ids), log, inclusion, zlib.crc32(vocabulary.decode(ids.tolist())))
+                out = [(frame["doc_id"].iloc[i], rank, ids, len(ids), log, inclusion, zlib.crc32(vocabulary.decode(ids)))
                        for i, each in zip(part, found) for rank, (ids, log, inclusion) in enumerate(each, 1)]
                 yield pd.DataFrame(out, columns=["doc_id", "sample", "ids", "n_pieces", "log_prob", "inclusion", "text_crc32"])
 
