@@ -21,6 +21,12 @@ CLOSES_P = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset"
             "section", "table", "ul"}
 
 
+# A block inside one of these leaves a paragraph around it open, and a list
+# item inside a nested list leaves the outer item open.
+KEEPS_P = frozenset({"a", "button", "table"})
+LISTS = frozenset({"ul", "ol", "menu"})
+
+
 class Element:
     __slots__ = ("tag", "attrs", "children")
 
@@ -34,10 +40,14 @@ class Element:
 
     def iter(self):
         """Elements below this one, in document order."""
-        for child in self.children:
-            if isinstance(child, Element):
+        walk = [iter(self.children)]
+        while walk:
+            child = next(walk[-1], None)
+            if child is None:
+                walk.pop()
+            elif isinstance(child, Element):
                 yield child
-                yield from child.iter()
+                walk.append(iter(child.children))
 
     def find_all(self, tag: str) -> list["Element"]:
         return [e for e in self.iter() if e.tag == tag]
@@ -72,21 +82,21 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("#document", {})
         self.stack = [self.root]
 
-    def _close_to(self, tag: str) -> None:
+    def _close_to(self, tag: str, within: frozenset[str] = frozenset()) -> None:
+        """Close the innermost open ``tag``, unless it lies outside an element of ``within``."""
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
-
-    def _open(self, tag: str) -> bool:
-        return any(e.tag == tag for e in self.stack[1:])
+            if self.stack[i].tag in within:
+                return
 
     def handle_starttag(self, tag, attrs):
-        if tag in CLOSES_P and self._open("p"):
-            self._close_to("p")
-        if tag == "li" and self._open("li"):
-            self._close_to("li")
-        if tag == "a" and self._open("a"):
+        if tag in CLOSES_P:
+            self._close_to("p", KEEPS_P)
+        if tag == "li":
+            self._close_to("li", LISTS)
+        if tag == "a":
             self._close_to("a")
         el = Element(tag, {k: (v if v is not None else "") for k, v in attrs})
         self.stack[-1].children.append(el)

@@ -23,8 +23,6 @@ NETWORK_PHRASES = [
     ("unionpay", ["unionpay", "union pay"]),
 ]
 
-# Markers that precede a promo code, longest first, on upper-cased text.
-PROMO_CODE_MARKERS = ["PROMO CODE:", "PROMO CODE :", "PROMO CODE"]
 # Characters removed from a promo code (a full stop stays).
 PROMO_CODE_STRIP = ":;\"',()[]{}"
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dealloom.functions import text as T
 from dealloom.operators.ids import with_group_index
+from dealloom.session import checkpoint_root
 
 EARTH_RADIUS_M = 6_371_000.0
 
@@ -87,39 +88,57 @@ def _cell(c: Column, size_deg: float) -> Column:
     return F.floor(c / F.lit(size_deg)).cast("long")
 
 
-def nearest_postal_code(points: DataFrame, gazetteer: DataFrame, max_distance_m: float = 500.0,
+# Cell widths of the nearest-point search in metres; the last covers the globe.
+SEARCH_WIDTHS_M = (500.0, 4_000.0, 32_000.0, 256_000.0, 2_048_000.0, 20_100_000.0)
+
+
+def _within_width(coords: DataFrame, gazetteer: DataFrame, width_m: float) -> DataFrame:
+    """The nearest gazetteer point of each coordinate that has one within ``width_m``."""
+    size = width_m / 111_000.0 / math.cos(math.radians(60.0))
+    g = gazetteer.withColumn("_cx", _cell(F.col("_g_lat"), size)).withColumn("_cy", _cell(F.col("_g_lng"), size))
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    probes = (coords.select("_p_lat", "_p_lng", F.explode(offsets).alias("_o"))
+              .withColumn("_cx", _cell(F.col("_p_lat"), size) + F.col("_o.dx"))
+              .withColumn("_cy", _cell(F.col("_p_lng"), size) + F.col("_o.dy"))
+              .drop("_o"))
+    return (probes.join(g, ["_cx", "_cy"])
+            .withColumn("_d", haversine_m(F.col("_p_lat"), F.col("_p_lng"), F.col("_g_lat"), F.col("_g_lng")))
+            .where(F.col("_d") <= width_m)
+            .groupBy("_p_lat", "_p_lng").agg(F.min(F.struct("_d", "_g_code")).alias("_b")))
+
+
+def nearest_postal_code(points: DataFrame, gazetteer: DataFrame, max_distance_m: float | None = None,
                         lat_col: str = "latitude", lng_col: str = "longitude",
                         broadcast_gazetteer: bool = False) -> DataFrame:
     """Add ``geocoded_code`` and ``geocoded_distance_m``: the nearest gazetteer point's
-    code within ``max_distance_m``; a five-character code gains its lost leading zero,
-    other lengths fail. Ties go to the smaller code.
-
-    Both sides are keyed by grid cells at least as wide as the distance cap; each
-    point probes its own and the eight neighbouring cells, so candidates per
-    point stay bounded by the local density of the gazetteer. The answer
-    depends only on the coordinates, so each distinct (latitude, longitude) is
-    resolved once and joined back by value: many rows at one point cost one
-    probe, and the join-back key is the same on every run and task retry.
+    code, however far it is unless ``max_distance_m`` is given; a five-character code
+    gains its lost leading zero, other lengths fail. Ties go to the smaller code.
+
+    Both sides are keyed by grid cells, and each point probes its own and the
+    eight neighbouring cells. A hit counts only within one cell width, where no
+    nearer point can be missed; points without one go on to wider cells. Most
+    points end at the first width, so candidates stay bounded by the local
+    density of the gazetteer. Each distinct coordinate is resolved once and
+    joined back by value. The widths hold up to 60 degrees north and south.
     """
-    size = max_distance_m / 111_000.0 / max(math.cos(math.radians(60.0)), 0.1)
+    checkpoint_root(points.sparkSession)
     g = gazetteer.select(
         F.col("postal_code").alias("_g_code"), F.col("latitude").alias("_g_lat"),
-        F.col("longitude").alias("_g_lng")).where("_g_lat IS NOT NULL AND _g_lng IS NOT NULL") \
-        .withColumn("_cx", _cell(F.col("_g_lat"), size)).withColumn("_cy", _cell(F.col("_g_lng"), size))
+        F.col("longitude").alias("_g_lng")).where("_g_lat IS NOT NULL AND _g_lng IS NOT NULL")
     if broadcast_gazetteer:
         g = F.broadcast(g)
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    coords = points.where(F.col(lat_col).isNotNull() & F.col(lng_col).isNotNull()) \
-        .select(F.col(lat_col).alias("_p_lat"), F.col(lng_col).alias("_p_lng")).distinct()
-    probes = (coords.select("_p_lat", "_p_lng", F.explode(offsets).alias("_o"))
-              .withColumn("_cx", _cell(F.col("_p_lat"), size) + F.col("_o.dx"))
-              .withColumn("_cy", _cell(F.col("_p_lng"), size) + F.col("_o.dy"))
-              .drop("_o"))
-    cand = probes.join(g, ["_cx", "_cy"]) \
-        .withColumn("_d", haversine_m(F.col("_p_lat"), F.col("_p_lng"), F.col("_g_lat"), F.col("_g_lng"))) \
-        .where(F.col("_d") <= max_distance_m)
-    best = cand.groupBy("_p_lat", "_p_lng").agg(F.min(F.struct("_d", "_g_code")).alias("_b"))
+    left = points.where(F.col(lat_col).isNotNull() & F.col(lng_col).isNotNull()) \
+        .select(F.col(lat_col).alias("_p_lat"), F.col(lng_col).alias("_p_lng")).distinct().checkpoint()
+    best = None
+    for width in SEARCH_WIDTHS_M:
+        found = _within_width(left, g, width).checkpoint()
+        best = found if best is None else best.union(found)
+        left = left.join(found, ["_p_lat", "_p_lng"], "left_anti").checkpoint()
+        if (max_distance_m is not None and width >= max_distance_m) or left.isEmpty():
+            break
+    if max_distance_m is not None:
+        best = best.where(F.col("_b._d") <= max_distance_m)
     code = F.col("_b._g_code")
     fixed = F.when(F.length(code) == 6, code).when(F.length(code) == 5, F.concat(F.lit("0"), code))
     at_point = (F.col(lat_col) == F.col("_p_lat")) & (F.col(lng_col) == F.col("_p_lng"))
@@ -129,15 +148,29 @@ def nearest_postal_code(points: DataFrame, gazetteer: DataFrame, max_distance_m:
             .drop("_b", "_p_lat", "_p_lng"))
 
 
+def _names_held(short: DataFrame, long: DataFrame, short_key: str, long_key: str) -> DataFrame:
+    """Pairs of keys where the name behind ``long_key`` holds every token of the other.
+
+    The shorter name is joined on its rarest token among the longer ones, which
+    every match must contain; its other tokens are then checked exactly.
+    """
+    tokens = long.select(long_key, F.col("toks").alias("_held"), F.explode("toks").alias("token"))
+    frequency = tokens.groupBy("token").agg(F.count("*").alias("_df"))
+    anchor = (short.select(short_key, F.explode("toks").alias("token")).join(frequency, "token", "left")
+              .groupBy(short_key).agg(F.min(F.struct(F.coalesce("_df", F.lit(0)).alias("n"), "token")).alias("_a"))
+              .where("_a.n > 0").select(short_key, F.col("_a.token").alias("token")))
+    return (anchor.join(short, short_key).join(tokens, "token")
+            .where(F.size(F.array_except("toks", "_held")) == 0).select(short_key, long_key))
+
+
 def nearby_places(merchants: DataFrame, places: DataFrame, centre: tuple[float, float] = SEARCH_CENTRE,
                   radius_m: float = SEARCH_RADIUS_M, name_col: str = "merchant") -> DataFrame:
-    """Places within ``radius_m`` of ``centre`` whose name holds every name token of
-    the merchant (tokens as in keyword scoring, on the decoded search keyword).
+    """Places within ``radius_m`` of ``centre`` that may be the merchant's, by name.
 
-    Each merchant is joined only on its rarest token among the places in range,
-    which every match must contain; the remaining tokens are then checked
-    exactly. Candidates per merchant are thus the places holding its rarest
-    token, never all places sharing a common word.
+    A place matches when one of the two names holds every token of the other
+    (tokens as in keyword scoring, on the decoded search keyword): 'Blue Cafe
+    Orchard' finds 'Blue Cafe', and 'Blue Cafe' finds 'Blue Cafe Orchard'. One
+    common word shared by longer names is no match.
     """
     lat0, lng0 = centre
     dlat = radius_m / 111_000.0
@@ -147,23 +180,14 @@ def nearby_places(merchants: DataFrame, places: DataFrame, centre: tuple[float,
         (F.col("longitude") >= lng0 - dlng) & (F.col("longitude") <= lng0 + dlng))
     near = in_box.withColumn("distance_m", haversine_m(F.lit(lat0), F.lit(lng0), F.col("latitude"),
                                                        F.col("longitude"))) \
-        .where(F.col("distance_m") <= radius_m) \
-        .withColumn("_ptoks", F.array_distinct(T.tokens(F.col("name"))))
-    ptok = near.select("place_id", F.explode("_ptoks").alias("token"))
-    freq = ptok.groupBy("token").agg(F.count("*").alias("_df"))
+        .where(F.col("distance_m") <= radius_m)
+    p = near.select("place_id", F.array_distinct(T.tokens(F.col("name"))).alias("toks"))
     m = merchants.select(F.col(name_col).alias("merchant")).distinct() \
-        .withColumn("_mtoks", F.array_distinct(T.tokens(
+        .withColumn("toks", F.array_distinct(T.tokens(
             F.replace(T.search_keyword(F.col("merchant")), F.lit("%20"), F.lit(" ")))))
-    mt = m.select("merchant", F.explode("_mtoks").alias("token")).join(freq, "token", "left")
-    anchor = mt.groupBy("merchant").agg(
-        F.min(F.struct(F.coalesce(F.col("_df"), F.lit(0)).alias("n"), F.col("token"))).alias("_a"),
-        F.min(F.coalesce(F.col("_df"), F.lit(0))).alias("_min_df"))
-    anchored = anchor.where(F.col("_min_df") > 0) \
-        .select("merchant", F.col("_a.token").alias("token")).join(m, "merchant")
-    hits = anchored.join(ptok, "token").join(near, "place_id") \
-        .where(F.forall(F.col("_mtoks"), lambda t: F.array_contains(F.col("_ptoks"), t)))
-    return hits.select("merchant", "place_id", "name", "vicinity", "types", "latitude", "longitude",
-                       "distance_m")
+    pairs = _names_held(m, p, "merchant", "place_id").unionByName(_names_held(p, m, "place_id", "merchant")).distinct()
+    return pairs.join(near, "place_id").select(
+        "merchant", "place_id", "name", "vicinity", "types", "latitude", "longitude", "distance_m")
 
 
 def rank_candidates(df: DataFrame, key: str = "merchant", order: str = "place_id") -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealloom.functions.similarity import score_pairs
-from dealloom.operators.ids import with_group_index
 
 CANDIDATE_FIELDS = ["name", "vicinity", "types", "place_ref", "lat", "lng"]
 NAME_THRESHOLD = 0.5
@@ -37,13 +36,12 @@ def number_stores(cands: DataFrame) -> DataFrame:
     A page that landed twice with different bodies gives two candidates the
     same (page_no, pos); the candidate's own fields then decide, so ids are the
     same on every run and every task retry. Candidates are distinct in these
-    fields, which makes the order total, and a merchant with very many
-    candidates is numbered over several tasks.
+    fields, which makes the order total. A merchant has no more candidates than
+    its few landed search pages hold, so its window is small.
     """
     order = [F.col("page_no").asc_nulls_first(), F.col("pos").asc_nulls_first(),
              *[F.col(c).asc_nulls_first() for c in STORE_ID_TIE_ORDER]]
-    return with_group_index(cands, ["merchant_name"], order, "store_id").withColumn(
-        "store_id", F.col("store_id").cast("int"))
+    return cands.withColumn("store_id", F.row_number().over(Window.partitionBy("merchant_name").orderBy(*order)))
 
 
 def name_scores(stores: DataFrame) -> DataFrame:

@@ -83,7 +83,9 @@ def complete(deals: DataFrame, stores: DataFrame, gazetteer: DataFrame, regions:
 
 def completed_deals(spark: SparkSession, root: str) -> DataFrame:
     """Feed and listing deals completed with stores, regions, cards and deal ids."""
-    deals = _both_sources(spark, root)
+    deals = _both_sources(spark, root).select(
+        "deal_key", "source", "is_online", "merchant_name", "address", "latitude", "longitude", "postal_code",
+        "flag", "card_name", "std_category", "promotion", "start", "end")
     stores = CA.store_rows(read_table(spark, root, "merchant_cache"))
     done = complete(deals, stores, read_table(spark, root, "gazetteer"),
                     read_dimension(spark, root, "regions"), read_dimension(spark, root, "cards"),

@@ -248,7 +248,10 @@ FROM p WHERE date_diff('day', start, CAST(landed_at AS DATE)) > 30
 
 def dimension_checks(spark: SparkSession, root: str) -> DataFrame:
     """Problem counts of the fixed dimensions: sector and zone uniqueness, duplicate
-    card rows and card handlers that no card carries."""
+    card rows and card handlers that no card carries.
+
+    Raises ValueError when a sector or zone is repeated, as every lookup would
+    then repeat deals."""
     regions = read_table(spark, root, "regions")
     cards = read_table(spark, root, "cards")
     venues = read_table(spark, root, "venues")
@@ -263,8 +266,10 @@ def dimension_checks(spark: SparkSession, root: str) -> DataFrame:
     missing = handlers.join(cards.select("deal_handler").distinct(), "deal_handler", "left_anti") \
         .agg(F.count("*").alias("problems")).select(F.lit("handlers_without_card").alias("check"), "problems")
     out = sectors.unionByName(dup_cards).unionByName(zones).unionByName(missing)
-    return out.withColumn("problems", F.col("problems").cast("long")) \
+    checks = out.withColumn("problems", F.col("problems").cast("long")) \
         .withColumn("passed", F.col("problems") == 0)
+    require_unique_dimensions(checks)
+    return checks
 
 
 UNIQUENESS_CHECKS = ("regions_sector_unique", "venues_zone_unique")
@@ -332,7 +337,8 @@ def deal_ids(spark: SparkSession, root: str, run_ts: str = RUN_TS) -> DataFrame:
     # stated order still get the same ids on every rerun.
     order = [F.col(c).asc_nulls_first()
              for c in ("promo_id", "landed_at", "card_type", "issuer", "card_name", "bank", "_fp")]
-    numbered = with_dense_index(rows, order, "n")
+    narrow = rows.select("promo_id", "landed_at", "card_type", "issuer", "card_name", "bank", "_fp")
+    numbered = with_dense_index(narrow, order, "n")
     epoch = F.unix_timestamp(F.to_timestamp(F.lit(run_ts)))
     return numbered.select("promo_id", "card_name", F.concat_ws(
         "_", F.lit("sg"), F.col("bank"), epoch.cast("string"), F.col("n").cast("string")).alias("deal_id"))

@@ -153,7 +153,7 @@ FROM pg LEFT JOIN rc ON rc.merchant_name = pg.merchant_name
 """
 
 def merchant_store_resolution(spark: SparkSession, root: str, cached_at: str = FR.RUN_TS,
-                              max_distance_m: float = 500.0) -> DataFrame:
+                              max_distance_m: float | None = None) -> DataFrame:
     """The next merchant cache snapshot, with stores for the feed merchants it lacked.
 
     Each new name's landed search results become its candidate stores: wholly
@@ -255,7 +255,7 @@ def location_routing(spark: SparkSession, root: str) -> DataFrame:
 
 # -- spatial replacements of web lookups ---------------------------------------
 
-def reverse_geocode(spark: SparkSession, root: str, max_distance_m: float = 500.0) -> DataFrame:
+def reverse_geocode(spark: SparkSession, root: str, max_distance_m: float | None = None) -> DataFrame:
     """Cached stores with a postal code resolved from the nearest gazetteer point
     when their own code is not six characters."""
     stores = _cached_stores(spark, root).select(

@@ -22,7 +22,6 @@ from dealloom.operators import classify as K
 from dealloom.operators import geo as G
 from dealloom.operators.outlets import expand_zones, explode_outlets
 from dealloom.operators.promotions import row_fingerprint
-from dealloom.plans.feed_reports import dimension_checks, require_unique_dimensions
 from dealloom.plans.page_jobs import raw_listings
 from dealloom.session import run_folder
 from dealloom.sources import feed_payloads as FP
@@ -170,44 +169,35 @@ def listing_deals(raw: DataFrame, venues: DataFrame, categories: DataFrame, regi
 
 # -- registered jobs ----------------------------------------------------------
 
-_checked_roots: set[str] = set()
-
-
-def _checked_dimensions(spark: SparkSession, root: str):
-    """The rule, category and region dimensions, after their uniqueness checks pass.
-
-    The fixed dimensions are checked once per root in a session's lifetime.
-    """
-    if root not in _checked_roots:
-        require_unique_dimensions(dimension_checks(spark, root))
-        _checked_roots.add(root)
+def _dimensions(spark: SparkSession, root: str):
+    """The rule, category and region dimensions."""
     return (read_dimension(spark, root, "category_rules"), read_dimension(spark, root, "categories"),
             read_dimension(spark, root, "regions"))
 
 
 def feed_record_standard_deals(spark: SparkSession, root: str) -> DataFrame:
     """Already split feed records standardised into the 38-column deal table."""
-    rules, cats, regions = _checked_dimensions(spark, root)
+    rules, cats, regions = _dimensions(spark, root)
     return to_standard(feed_deals(read_table(spark, root, "feed_records"), rules, cats, regions))
 
 
 def feed_standard_deals(spark: SparkSession, root: str) -> DataFrame:
     """Landed feed payloads split and standardised into the 38-column deal table."""
-    rules, cats, regions = _checked_dimensions(spark, root)
+    rules, cats, regions = _dimensions(spark, root)
     rows = FP.feed_rows(read_table(spark, root, "feed_payloads"))
     return to_standard(feed_deals(rows, rules, cats, regions))
 
 
 def listing_standard_deals(spark: SparkSession, root: str) -> DataFrame:
     """Fetched airport pages standardised into the 38-column deal table."""
-    _, cats, regions = _checked_dimensions(spark, root)
+    _, cats, regions = _dimensions(spark, root)
     venues = read_dimension(spark, root, "venues")
     raw = raw_listings(read_table(spark, root, "web_pages"))
     return to_standard(listing_deals(raw, venues, cats, regions))
 
 
 def _both_sources(spark: SparkSession, root: str) -> DataFrame:
-    rules, cats, regions = _checked_dimensions(spark, root)
+    rules, cats, regions = _dimensions(spark, root)
     venues = read_dimension(spark, root, "venues")
     feed = to_standard(feed_deals(read_table(spark, root, "feed_records"), rules, cats, regions),
                        keep=["deal_key"]).withColumn("source", F.lit("feed"))
@@ -240,7 +230,7 @@ def extract_files(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> D
     the checkpoint root, with a header line; the rows read back equal the
     standard deal table, typed, with their source.
     """
-    rules, cats, regions = _checked_dimensions(spark, root)
+    rules, cats, regions = _dimensions(spark, root)
     venues = read_dimension(spark, root, "venues")
     sources = {
         "feed": to_standard(feed_deals(read_table(spark, root, "feed_records"), rules, cats, regions)),

@@ -8,6 +8,7 @@ timestamps are read in UTC so that dates cut from them are stable.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -53,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="dealloom-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

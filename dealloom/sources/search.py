@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RESPONSE_SCHEMA = (
-    "results array<struct<name:string, vicinity:string, types:array<string>, "
+STRUCT_FIELDS = (
+    "results:array<struct<name:string, vicinity:string, types:array<string>, "
     "geometry:struct<location:struct<lat:double, lng:double>>, place_id:string>>, "
-    "status string, next_page_token string")
+    "status:string, next_page_token:string")
 
 
 def distinct_pages(responses: DataFrame) -> DataFrame:
@@ -21,7 +21,13 @@ def distinct_pages(responses: DataFrame) -> DataFrame:
 
 
 def parsed(responses: DataFrame) -> DataFrame:
-    return distinct_pages(responses).withColumn("_r", F.from_json("body", RESPONSE_SCHEMA))
+    """Adds ``_r``, the parsed body, or NULL unless the whole body is one JSON value.
+
+    The parser stops after the first value and ignores what follows, so the body
+    is read as the only element of an array.
+    """
+    only = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<struct<{STRUCT_FIELDS}>>")
+    return distinct_pages(responses).withColumn("_r", F.when(F.size(only) == 1, only[0]))
 
 
 def candidates(responses: DataFrame) -> DataFrame:

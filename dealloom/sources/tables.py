@@ -35,13 +35,18 @@ GROWING_TABLES = {"feed_payloads", "feed_records", "web_pages", "search_response
                   "merchant_cache"}
 
 
+# Session setting: spread small tables over all task slots (see ``spread``).
+SPREAD_SETTING = "spark.dealloom.spreadSmallTables"
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all task slots when the scan yields fewer partitions.
 
-    Text mining is CPU-bound per row; a small landed file arrives as one
-    partition and would run on one core. Large inputs already split into many
-    partitions and are returned untouched, so no shuffle is added at scale.
+    Only done where the session asks for it: it costs a shuffle of the whole
+    table, which pays off for small files on one machine alone.
     """
+    if df.sparkSession.conf.get(SPREAD_SETTING, "false") != "true":
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
@@ -62,45 +67,47 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spread(df) if name in GROWING_TABLES else df
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
+# Keys that must be unique, as a repeated one would repeat every deal joined to it.
+UNIQUE_KEYS = {"regions": "postal_sector", "venues": "zone"}
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table has grown far past its bound.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+# Fixed dimensions read in a session, by path and state of the files: jobs of a
+# session share one DataFrame per dimension (and whatever is derived from it
+# once, such as the keyword lexicon) until its files change.
+_dimensions: "weakref.WeakKeyDictionary[SparkSession, dict[tuple, tuple[DataFrame, bool]]]" = weakref.WeakKeyDictionary()
 
 
-_size_checked: dict[tuple[str, int], bool] = {}
-# Fixed dimensions read in a session, by path: they do not change while a
-# session runs, so every job of the session shares one DataFrame per dimension
-# (and whatever is derived from it once, such as the keyword lexicon).
-_dimension_frames: "weakref.WeakKeyDictionary[SparkSession, dict[str, DataFrame]]" = weakref.WeakKeyDictionary()
+def _file_state(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of each file of a table."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
+
+
+def _dimension(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, bool]:
+    path = table_path(root, name)
+    known, key = _dimensions.setdefault(spark, {}), (path, _file_state(spark, path))
+    if key not in known:
+        df, bound = read_table(spark, root, name), BROADCAST_ROW_BOUNDS.get(name, 10_000)
+        if name in UNIQUE_KEYS:
+            repeated = df.groupBy(UNIQUE_KEYS[name]).count().where("count > 1").first()
+            if repeated:
+                raise ValueError(f"{name}: {UNIQUE_KEYS[name]} {repeated[0]} is repeated")
+        small = df.limit(bound + 1).count() <= bound
+        known[key] = (F.broadcast(df) if small else df, small)
+    return known[key]
 
 
 def read_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a fixed dimension and broadcast it when its size is within bound.
 
-    The bound check runs once per path and bound in a session's lifetime.
+    Raises ValueError if a key that must be unique is repeated.
     """
-    path = table_path(root, name)
-    frames = _dimension_frames.setdefault(spark, {})
-    if path in frames:
-        return frames[path]
-    df = read_table(spark, root, name)
-    bound = BROADCAST_ROW_BOUNDS.get(name, 10_000)
-    key = (path, bound)
-    if key not in _size_checked:
-        _size_checked[key] = df.limit(bound + 1).count() <= bound
-    frames[path] = F.broadcast(df) if _size_checked[key] else df
-    return frames[path]
+    return _dimension(spark, root, name)[0]
 
 
 def within_bound(spark: SparkSession, root: str, name: str) -> bool:
-    """Whether a dimension is within its broadcast bound (checked once per path)."""
-    read_dimension(spark, root, name)
-    return _size_checked[(table_path(root, name), BROADCAST_ROW_BOUNDS.get(name, 10_000))]
+    """Whether a dimension is within its broadcast bound."""
+    return _dimension(spark, root, name)[1]
 
 
 # Column layouts of the dimensions that are delivered as CSV files with a

@@ -24,8 +24,3 @@ def data_dir():
 @pytest.fixture(scope="session")
 def sf001(data_dir):
     return os.path.join(data_dir, "sf0.01")
-
-
-def values(spark, items, col_type="string"):
-    """A one-column DataFrame 'x' holding ``items``."""
-    return spark.createDataFrame([(v,) for v in items], f"x {col_type}")

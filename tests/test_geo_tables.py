@@ -8,7 +8,7 @@ import pytest
 from dealloom.plans import matching_jobs as MJ
 from oracle_compare import duck_connection
 
-# Every cached store against every gazetteer point: the nearest within 500 m,
+# Every cached store against every gazetteer point: the nearest,
 # ties to the smaller code; a five-character code regains its leading zero.
 REVERSE_GEOCODE_ALL_PAIRS = """
 WITH s AS (SELECT merchant_id, unnest(stores, recursive := true) FROM merchant_cache),
@@ -21,7 +21,7 @@ d AS (
            + cos(radians(p.lat)) * cos(radians(g.latitude))
              * pow(sin((radians(g.longitude) - radians(p.lng)) / 2), 2)))) AS dist
   FROM pts p, gazetteer g),
-best AS (SELECT lat, lng, min({'d': dist, 'c': postal_code}) AS b FROM d WHERE dist <= 500 GROUP BY lat, lng)
+best AS (SELECT lat, lng, min({'d': dist, 'c': postal_code}) AS b FROM d GROUP BY lat, lng)
 SELECT s.merchant_id, s.store_id, s.postal_code,
        CASE WHEN length(b.b.c) = 6 THEN b.b.c WHEN length(b.b.c) = 5 THEN '0' || b.b.c END AS geocoded_code,
        b.b.d AS dist
@@ -45,8 +45,8 @@ def test_reverse_geocode_matches_all_pairs(spark, data_dir, folder):
 
 
 # Every distinct feed merchant against every place within the search radius of
-# the centre: a match when the place name holds every token of the merchant's
-# decoded search keyword; numbered per merchant by place_id.
+# the centre: a match when one name holds every token of the other, the
+# merchant's taken from its decoded search keyword; numbered per merchant by place_id.
 NEARBY_ALL_PAIRS = r"""
 WITH m AS (SELECT DISTINCT merchant FROM feed_records WHERE merchant IS NOT NULL),
 mk AS (
@@ -65,7 +65,7 @@ p AS (
           + cos(radians({lat0})) * cos(radians(latitude))
             * pow(sin((radians(longitude) - radians({lng0})) / 2), 2)))) <= {radius})
 SELECT merchant, place_id, row_number() OVER (PARTITION BY merchant ORDER BY place_id) AS candidate_no
-FROM mk, p WHERE len(mt) > 0 AND list_has_all(pt, mt)
+FROM mk, p WHERE len(mt) > 0 AND len(pt) > 0 AND (list_has_all(pt, mt) OR list_has_all(mt, pt))
 """
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import values
+from column_frames import values
 from dealloom.functions import captions as C
 from dealloom.functions import dates as D
 from dealloom.functions import images as I
