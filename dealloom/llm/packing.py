@@ -14,10 +14,13 @@ and finds its place from that number.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,48 +32,67 @@ from dealloom.llm.shared import bound_batches, stored_table
 
 CAPACITY = 4096
 END_ID = 1
-# Word encodings that a task remembers; most words of a text repeat.
-REMEMBERED_WORDS = 600_000
-# Characters at which Python splits words but the tokenizer does not.
-_SPLITS_APART = re.compile("[\x1c-\x1f]")
+# Word encodings that a worker remembers; most words of a text repeat.
+REMEMBERED_WORDS = 500_000
+# Texts that are encoded whole: with characters at which Python splits words but
+# the tokenizer does not, marks whose joining depends on case, or special tokens.
+_WHOLE = re.compile("[\x1c-\x1f\u0300-\u036f]|<\\|")
 
 PIECE_FIELDS = ("doc_id long, piece int, start long, length int, ids binary, ids_crc32 long, "
                 "part int, spot long")
+_SMALL = {capital: capital + 32 for capital in range(ord("A"), ord("Z") + 1)}
 
 
 class WordEncoder:
     """Encodes texts word by word, remembering words seen before.
 
-    Equal to encoding the whole text for tokenizers that drop white space and
-    never join tokens across it.
+    Equal to encoding the whole text for tokenizers that ignore case, drop white
+    space and never join tokens across it.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        words = [[t] if _SPLITS_APART.search(t) else t.split() for t in texts]
-        new = list({w for text in words for w in text if w not in self.known})
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _learn(self, words: set[str]) -> None:
+        """Make sure that ``words`` are known; words unused for long are forgotten."""
+        if len(self.known) > REMEMBERED_WORDS // 2:
+            self.known, self.older = {}, self.known
+        new = []
+        for word in words.difference(self.known):
+            if (ids := self.older.get(word)) is None:
+                new.append(word)
+            else:
+                self.known[word] = ids
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
             self.known.update(zip(part, self._encode(part)))
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        words = [[t] if _WHOLE.search(t) else t.translate(_SMALL).split() for t in texts]
+        self._learn(set().union(*words))
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder per worker, so later tasks find the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(tokenizer_json)
+
+
 def _pieces(tokenizer, capacity: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def rows(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = _encoder(tokenizer.value)
         part, seen = TaskContext.get().partitionId(), Counter()
         for frame in frames:
             out = []
@@ -159,8 +181,8 @@ def packed_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY
     """Tokenize documents and pack them into few sequences of ``capacity`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
-    ``tokenizer_path`` names a tokenizer file whose tokens never span white
-    space; it is read by the driver. Each document is followed by ``end_id``;
+    ``tokenizer_path`` names a tokenizer file that ignores case and whose tokens
+    never span white space; it is read by the driver. Each document is followed by ``end_id``;
     null, empty and blank texts are that id alone. Documents longer than a
     sequence are cut. Returns one row per piece: ``doc_id``, ``piece``,
     ``start`` (ids of the document before it), ``length``, ``ids`` (unsigned

@@ -76,7 +76,11 @@ class QualityModel:
         # The sample holds the labels in other shares than the corpus does.
         weight = np.where(good == 1, (1 - poor_share) / len(liked), poor_share / len(disliked))
         order = np.argsort(scores)
-        self.cut = float(scores[order][np.searchsorted(np.cumsum(weight[order]), poor_share)])
+        ranked = scores[order]
+        below = ranked[min(np.searchsorted(np.cumsum(weight[order]), poor_share - 1e-9), len(ranked) - 1)]
+        above = ranked[ranked > below]
+        # Halfway to the next score, so that documents at the quantile itself are poor.
+        self.cut = float((below + above[0]) / 2 if len(above) else below)
 
     def standard(self, table: np.ndarray) -> np.ndarray:
         return np.clip((table - self.mean) / self.spread, -6, 6)

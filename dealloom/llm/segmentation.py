@@ -35,7 +35,7 @@ BYTE_WEIGHT = 1e-9
 # Texts are searched together up to about this many bytes.
 BATCH_BYTES = 3_000_000
 # Log probabilities this far below 0 cannot hold a text's next samples, as noise never exceeds NOISE.
-REACH, NOISE = 90.0, 40.0
+REACH, NOISE = 60.0, 40.0
 _OFFSETS = np.array([0x9E3779B97F4A7C15, 0xD1B54A32D192ED03, 0x8CB92BA72F3D8DD7], np.uint64)
 
 
@@ -181,8 +181,11 @@ class TextSearch:
     def _others(graph: WordLattices, path: dict, at: int) -> tuple[np.ndarray, np.ndarray]:
         edge = int(path["edges"][at])
         node = np.searchsorted(graph.first, edge, side="right") - 1
-        edges = np.arange(graph.first[node], graph.first[node + 1])
-        return edges, np.where(np.isin(edges, path["taken"].get(at, [edge])), 0, graph.shares[edges])
+        start, end = graph.first[node], graph.first[node + 1]
+        shares = graph.shares[start:end].copy()
+        for taken in path["taken"].get(at, [edge]):
+            shares[taken - start] = 0
+        return np.arange(start, end), shares
 
     def best(self) -> float:
         """The highest value left; -inf once all segmentations are found."""

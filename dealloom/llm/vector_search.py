@@ -2,7 +2,7 @@
 
 Vectors are hashed into buckets by a few Gaussian projections, each cut into
 cells of equal width. How a neighbour's projections spread around those of a
-query follows from how near neighbours usually are, which a bounded sample
+query follows from how near the query's neighbours are, which a bounded sample
 tells. That gives every bucket an estimated chance of holding a given neighbour;
 a query visits buckets from the likeliest down until the chances add up to the
 wanted share. Several independent tables are searched, their candidates are
@@ -27,16 +27,16 @@ from dealloom.llm.vectors import matrix, usable_vectors, usual_dimension
 TABLES, PROJECTIONS, CELLS = 2, 4, 4
 # Share of the neighbours that the visited buckets of all tables should hold.
 WANTED = 0.97
-SAMPLE, SAMPLE_QUERIES = 5_000, 200
+SAMPLE = 5_000
 BLOCK_ROWS = 4_000
 
 _normal_cdf = np.vectorize(lambda x: 0.5 * (1 + math.erf(x / math.sqrt(2))))
 
 
 class ProbeIndex:
-    """Projections, cell borders and the usual nearness of neighbours."""
+    """Projections, cell borders and a sample that tells how near a query's neighbours are."""
 
-    def __init__(self, sample: np.ndarray, total: int, neighbours: int, seed: int = 0) -> None:
+    def __init__(self, sample: np.ndarray, ids: np.ndarray, total: int, neighbours: int, seed: int = 0) -> None:
         rng = np.random.default_rng(seed)
         self.directions = rng.normal(size=(TABLES, PROJECTIONS, sample.shape[1]))
         spread = np.einsum("tkd,nd->tkn", self.directions, sample)
@@ -44,16 +44,9 @@ class ProbeIndex:
         width = spread.std(axis=2, keepdims=True) + 1e-12
         offset = np.median(spread, axis=2)[..., None] + rng.uniform(-0.25, 0.25, width.shape) * width
         self.borders = offset + width * (np.arange(1, CELLS) - CELLS / 2)
-        # The sample's neighbours of the rank that matches theirs among all vectors.
-        queries = sample[:SAMPLE_QUERIES]
-        products = queries @ sample.T
-        products[np.arange(len(queries)), np.arange(len(queries))] = -np.inf
-        rank = min(max(1, round(neighbours * len(sample) / max(total, 1))), max(1, len(sample) - 1))
-        at = np.argsort(-products, axis=1, kind="stable")[:, rank - 1]
-        norms = np.linalg.norm(queries, axis=1)
-        self.neighbour_norm = float(np.median(np.linalg.norm(sample[at], axis=1)))
-        alike = products[np.arange(len(queries)), at] / (norms * np.linalg.norm(sample[at], axis=1))
-        self.cosine = float(np.clip(np.median(alike), 0, 0.999)) if len(sample) > 1 else 0.0
+        # The rank among the sample that matches the last wanted neighbour's among all vectors.
+        self.sample, self.ids = sample, ids
+        self.rank = min(max(1, round(neighbours * len(sample) / max(total, 1))), len(sample))
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in every table."""
@@ -61,11 +54,18 @@ class ProbeIndex:
         inside = (projected[..., None] >= self.borders[None]).sum(axis=3)
         return inside @ CELLS ** np.arange(PROJECTIONS)[::-1]
 
-    def probes(self, vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def probes(self, vectors: np.ndarray, ids: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per table: which query visits which bucket."""
-        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        middle = np.einsum("tkd,nd->ntk", self.directions, unit) * self.cosine * self.neighbour_norm
-        spread = self.neighbour_norm * math.sqrt(1 - self.cosine ** 2)
+        products = vectors @ self.sample.T
+        products[ids[:, None] == self.ids[None, :]] = -np.inf
+        near = np.argpartition(-products, self.rank - 1, axis=1)[:, :self.rank]
+        shares = np.maximum(np.take_along_axis(products, near, axis=1), 0) / (vectors ** 2).sum(axis=1, keepdims=True)
+        # A neighbour is a part along the query and a rest in any direction; the
+        # least part and the largest rest among those known stand for all.
+        middle = np.einsum("tkd,nd->ntk", self.directions, vectors * shares.min(axis=1, keepdims=True))
+        rest = (self.sample ** 2).sum(axis=1)[near] - shares ** 2 * (vectors ** 2).sum(axis=1, keepdims=True)
+        reach = np.linalg.norm(self.directions, axis=2) / math.sqrt(vectors.shape[1])
+        spread = (np.sqrt(np.maximum(rest.max(axis=1), 1e-9))[:, None, None] * reach)[..., None]
         below = _normal_cdf((self.borders[None] - middle[..., None]) / spread)
         chance = np.diff(below, axis=3, prepend=0, append=1)
         share = 1 - (1 - WANTED) ** (1 / TABLES)
@@ -80,9 +80,10 @@ class ProbeIndex:
             yield table, query, order[query, rank]
 
 
-def _laid(index: ProbeIndex):
+def _laid(shipped):
     """Each vector in its bucket of every table, and each query in the buckets it visits."""
     def rows(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index: ProbeIndex = shipped.value
         for frame in frames:
             for start in range(0, len(frame), 500):
                 part = frame.iloc[start:start + 500]
@@ -92,7 +93,7 @@ def _laid(index: ProbeIndex):
                     yield part.drop(columns="is_query").assign(hash_table=table, bucket=buckets[:, table], home=True, guest=False)
                 asking = np.flatnonzero(part["is_query"].to_numpy(bool))
                 if len(asking):
-                    for table, query, bucket in index.probes(vectors[asking]):
+                    for table, query, bucket in index.probes(vectors[asking], part["vec_id"].to_numpy()[asking]):
                         yield part.iloc[asking[query]].drop(columns="is_query").assign(
                             hash_table=table, bucket=bucket, home=False, guest=True)
 
@@ -147,8 +148,10 @@ def nearest_vectors(embeddings: DataFrame, is_query, neighbours: int = 20) -> Da
     if not total:
         return able.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
     share = F.lit(min(1.0, SAMPLE / total) * 1_000_000)
-    sample = able.where(F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(1_000_000)) < share).select("vector").toPandas()
-    index = ProbeIndex(matrix(sample["vector"]) if len(sample) else np.ones((1, dimension)), total, neighbours)
+    sample = able.where(F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(1_000_000)) < share).select("vec_id", "vector").toPandas()
+    known = matrix(sample["vector"]) if len(sample) else np.ones((1, dimension))
+    index = able.sparkSession.sparkContext.broadcast(
+        ProbeIndex(known, sample["vec_id"].to_numpy() if len(sample) else np.array([-1]), total, neighbours))
 
     kind = dict(able.dtypes)["vector"]
     laid = able.mapInPandas(_laid(index), f"vec_id long, vector {kind}, hash_table int, bucket int, home boolean, guest boolean")
