@@ -40,7 +40,9 @@ _WHOLE = re.compile("[\x1c-\x1f\u0300-\u036f]|<\\|")
 
 PIECE_FIELDS = ("doc_id long, piece int, start long, length int, ids binary, ids_crc32 long, "
                 "part int, spot long")
-_SMALL = {capital: capital + 32 for capital in range(ord("A"), ord("Z") + 1)}
+# A single stop or comma after a word is a token of its own, and is split off so
+# that the word is found again without it.
+_STOP = re.compile("(?<=[a-z])([.,])(?=[ \\n]|$)")
 
 
 class WordEncoder:
@@ -76,7 +78,8 @@ class WordEncoder:
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        words = [[t] if _WHOLE.search(t) else t.translate(_SMALL).split() for t in texts]
+        # Bytes change case in A-Z alone.
+        words = [[t] if _WHOLE.search(t) else _STOP.sub(r" \1", t.encode().lower().decode()).split() for t in texts]
         self._learn(set().union(*words))
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 
