@@ -13,7 +13,7 @@ from __future__ import annotations
 from difflib import SequenceMatcher
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -41,17 +41,39 @@ def similarity(a: Column, b: Column) -> Column:
     return _udf(a, b)
 
 
-def score_pairs(df, a: str, b: str, out: str):
-    """Add ``out`` = ratio(a, b), computing each distinct (a, b) pair once.
+def _ratio_lists(many: pd.Series, one: pd.Series) -> pd.Series:
+    return pd.Series([[ratio(a, b) for a in each] for each, b in zip(many, one)], dtype=object)
+
+
+_list_udf = None
+
+
+def similarities(many: Column, one: Column) -> Column:
+    """ratio(a, one) for each text ``a`` of an array, in the array's order."""
+    global _list_udf
+    if _list_udf is None:
+        _list_udf = pandas_udf(_ratio_lists, "array<double>").asNondeterministic()
+    return _list_udf(many, one)
+
+
+def spread_for_scoring(df: DataFrame) -> DataFrame:
+    """Spread rows evenly before they are scored.
 
     Scoring is CPU-bound Python work on few bytes, so adaptive execution would
-    merge the small de-duplicated pairs into very few tasks; an explicit
-    round-robin repartition over all task slots keeps every core scoring.
+    merge the rows into very few tasks. The number of tasks follows the shuffle
+    setting, so that tasks stay small on large inputs, and is at least the
+    number of task slots.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    pairs = df.select(F.col(a).alias("_sa"), F.col(b).alias("_sb")) \
-        .where(F.col("_sa").isNotNull() & F.col("_sb").isNotNull()).dropDuplicates() \
-        .repartition(slots)
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism,
+                              int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def score_pairs(df: DataFrame, a: str, b: str, out: str) -> DataFrame:
+    """Add ``out`` = ratio(a, b), computing each distinct (a, b) pair once."""
+    pairs = spread_for_scoring(
+        df.select(F.col(a).alias("_sa"), F.col(b).alias("_sb"))
+        .where(F.col("_sa").isNotNull() & F.col("_sb").isNotNull()).dropDuplicates())
     scored = pairs.withColumn(out, similarity(F.col("_sa"), F.col("_sb")))
     return df.join(scored, (F.col(a) == F.col("_sa")) & (F.col(b) == F.col("_sb")), "left") \
         .drop("_sa", "_sb")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealloom.functions.similarity import score_pairs
+from dealloom.functions.similarity import score_pairs, similarities, spread_for_scoring
 
 CANDIDATE_FIELDS = ["name", "vicinity", "types", "place_ref", "lat", "lng"]
 NAME_THRESHOLD = 0.5
@@ -73,22 +73,41 @@ def fan_out_stores(outlets: DataFrame, stores: DataFrame, merchant_col: str = "m
     return joined.withColumn("store_flag", F.coalesce(F.col("store_flag"), F.lit(2))).drop("_store_merchant")
 
 
-def best_address(rows: DataFrame, outlet_key: list[str], address_col: str = "address") -> DataFrame:
-    """Score store addresses against the outlet's and mark every store tied for the best.
+def best_address(outlets: DataFrame, stores: DataFrame, merchant_col: str = "merchant",
+                 address_col: str = "address") -> DataFrame:
+    """Repeat each outlet for its merchant's usable stores and mark the best-matching addresses.
 
-    Adds corr_address = ratio(google_address, address), true_address and weak
-    (best below the threshold). An outlet without an address scores 0 and marks
-    nothing; no row is dropped.
+    Rows are those of ``fan_out_stores``. Adds corr_address =
+    ratio(google_address, address), true_address for every store tied for the
+    best, and weak (best below the threshold). An outlet without an address
+    scores 0 and marks nothing; no row is dropped.
+
+    A merchant's stores come from a few search pages, so they stay together in
+    one array: each distinct address of a merchant is scored against all of them
+    at once, and outlets are repeated last, after the one join that moves them.
     """
-    scored = score_pairs(rows, "google_address", address_col, "_score")
-    empty = F.col(address_col).isNull() | (F.col(address_col) == F.lit(""))
-    scored = scored.withColumn(
-        "corr_address", F.when(empty, F.lit(0.0)).otherwise(F.col("_score"))).drop("_score")
-    best = F.max("corr_address").over(Window.partitionBy(*outlet_key))
-    marked = F.coalesce(~empty & F.col("corr_address").isNotNull() & (F.col("corr_address") == best),
-                        F.lit(False))
-    return (scored.withColumn("true_address", marked)
-            .withColumn("weak", F.col("true_address") & (best < ADDRESS_THRESHOLD)))
+    fields = [F.col(c).alias("store_flag" if c == "flag" else c) for c in stores.columns if c != "merchant_name"]
+    usable = stores.where(F.col("flag") <= 1).groupBy(F.col("merchant_name").alias("_merchant")) \
+        .agg(F.collect_list(F.struct(*fields)).alias("_stores"))
+    address = F.coalesce(F.col(address_col), F.lit(""))
+    places = outlets.select(F.col(merchant_col).alias("_merchant"), address.alias("_address")).distinct()
+    scored = spread_for_scoring(places.join(usable, "_merchant")).withColumn(
+        "_scores", similarities(F.col("_stores.google_address"), F.nullif(F.col("_address"), F.lit(""))))
+
+    def marked(store: Column, score: Column) -> Column:
+        best = F.array_max("_scores")
+        chosen = F.coalesce(score == best, F.lit(False))
+        return (store.withField("corr_address", score).withField("true_address", chosen)
+                .withField("weak", chosen & (best < ADDRESS_THRESHOLD)))
+
+    matched = scored.select("_merchant", "_address", F.zip_with("_stores", "_scores", marked).alias("_stores"))
+    joined = outlets.join(matched, (F.col(merchant_col) == F.col("_merchant")) & (address == F.col("_address")), "left")
+    return joined.select(*[F.col(c) for c in outlets.columns], F.inline_outer("_stores")).withColumns({
+        "store_flag": F.coalesce("store_flag", F.lit(2)),
+        "corr_address": F.when(address == F.lit(""), F.lit(0.0)).otherwise(F.col("corr_address")),
+        "true_address": F.coalesce("true_address", F.lit(False)),
+        "weak": F.coalesce("weak", F.lit(False)),
+    })
 
 
 def merge_flags(store_flag: Column, weak: Column) -> Column:

@@ -35,10 +35,11 @@ def current_promotions(records: DataFrame) -> DataFrame:
     """One row per (bank, promo_id): the current version and version statistics.
 
     All work happens after a single hash shuffle on the key: the identical-row
-    removal and the per-key reduction both reuse that partitioning.
+    removal and the per-key reduction both reuse that partitioning. Records are
+    told apart by their fingerprint, so only the reported columns are moved.
     """
     r = records.select(*[c for c in RECORD_COLUMNS if c in records.columns])
-    r = r.withColumn("_fp", row_fingerprint(r, [c for c in r.columns]))
+    r = r.select(*KEY, "merchant", "terms", "landed_at", row_fingerprint(r).alias("_fp"))
     distinct_rows = r.repartition(*KEY).dropDuplicates()
     best = F.max_by(F.struct("merchant", "terms", "landed_at"), _version_order())
     return (distinct_rows.groupBy(*KEY)

@@ -58,10 +58,8 @@ def complete(deals: DataFrame, stores: DataFrame, gazetteer: DataFrame, regions:
     store_cols = stores.select(
         "merchant_name", "merchant_id", "store_id", "google_name", "google_address", "latitude",
         "longitude", "corr_name", "flag", "postal_code")
-    fanned = M.fan_out_stores(lookup.withColumnRenamed("flag", "deal_flag")
-                              .withColumnRenamed("merchant_name", "merchant"), store_cols)
-    marked = M.best_address(fanned, ["deal_key"])
-    lookup = marked.withColumnRenamed("merchant", "merchant_name").withColumn(
+    marked = M.best_address(lookup.withColumnRenamed("flag", "deal_flag"), store_cols, "merchant_name")
+    lookup = marked.withColumn(
         "flag", F.greatest(M.merge_flags(F.col("store_flag"), F.col("weak")),
                            F.coalesce(F.col("deal_flag"), F.lit(0)))).drop("deal_flag", "store_flag", "weak")
     lookup = G.postal_region_strict(lookup, regions)

@@ -136,7 +136,8 @@ GROUP BY k.category, l.area
 
 def deals_per_category_area(spark: SparkSession, root: str) -> DataFrame:
     """Outlet-level deals and distinct promotions per std category and suggested area."""
-    r = records(spark, root).dropDuplicates()
+    r = records(spark, root)
+    r = r.withColumn("_row", row_fingerprint(r))
     rules = read_dimension(spark, root, "category_rules")
     cats = read_dimension(spark, root, "categories")
     regions = read_dimension(spark, root, "regions")
@@ -144,7 +145,9 @@ def deals_per_category_area(spark: SparkSession, root: str) -> DataFrame:
     outlets = explode_outlets(classified.withColumn(
         "is_online", T.is_online(F.col("main"), F.col("subcategory"))))
     located = G.postal_region(outlets.withColumn("postal_code", T.postal_extract(F.col("address"))), regions)
-    return located.groupBy("std_category", "area").agg(
+    # Records that landed twice count once; by now only short columns are left to compare.
+    distinct = located.select("bank", "promo_id", "_row", "outlet_pos", "std_category", "area").distinct()
+    return distinct.groupBy("std_category", "area").agg(
         F.count("*").alias("deals"),
         F.countDistinct("bank", "promo_id").alias("promotions"))
 

@@ -186,9 +186,7 @@ def merchant_store_resolution(spark: SparkSession, root: str, cached_at: str = F
 # -- deals against cached stores ------------------------------------------------
 
 def _feed_outlets(spark: SparkSession, root: str) -> DataFrame:
-    r = records(spark, root)
-    keyed = r.withColumn("_row", row_fingerprint(r))
-    return explode_outlets(keyed)
+    return explode_outlets(records(spark, root).select("promo_id", "merchant", "address"))
 
 
 def _cached_stores(spark: SparkSession, root: str) -> DataFrame:
@@ -211,8 +209,9 @@ FROM outlets o LEFT JOIN u ON u.merchant_name = o.merchant
 
 
 def _best_address(spark: SparkSession, root: str) -> DataFrame:
-    rows = M.fan_out_stores(_feed_outlets(spark, root), _cached_stores(spark, root))
-    return M.best_address(rows, ["_row", "outlet_pos", "merchant"])
+    return M.best_address(
+        _feed_outlets(spark, root).select("promo_id", "outlet_pos", "merchant", "address"),
+        _cached_stores(spark, root).select("merchant_name", "store_id", "flag", "google_address"))
 
 
 def best_address(spark: SparkSession, root: str) -> DataFrame:
@@ -229,12 +228,14 @@ def flag_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def location_routing(spark: SparkSession, root: str) -> DataFrame:
     """Route feed outlets and airport offer zones to the online, located or lookup branch."""
-    r = records(spark, root).dropDuplicates()
-    feed = explode_outlets(r.withColumn("_row", row_fingerprint(r))).select(
+    r = records(spark, root)
+    # The fingerprint stands for the whole record, so repeated landings are found on few columns.
+    distinct = r.select("bank", "promo_id", row_fingerprint(r).alias("_row"), "merchant", "address",
+                        T.is_online(F.col("main"), F.col("subcategory")).alias("is_online")).distinct()
+    feed = explode_outlets(distinct).select(
         F.concat_ws(":", F.lit("feed"), "bank", F.col("promo_id").cast("string"),
                     F.hex(F.col("_row")), F.col("outlet_pos").cast("string")).alias("deal_key"),
-        F.col("merchant").alias("merchant_name"), "address",
-        T.is_online(F.col("main"), F.col("subcategory")).alias("is_online"),
+        F.col("merchant").alias("merchant_name"), "address", "is_online",
         F.lit(None).cast("double").alias("latitude"))
     venues = read_dimension(spark, root, "venues")
     zones = G.join_venues(expand_zones(PG.offers(read_table(spark, root, "web_pages"))), venues)

@@ -85,7 +85,9 @@ def test_fanout_best_address_and_flags(spark):
     stores = spark.createDataFrame([("Blue", 1, 0, "1 Elm Rd"), ("Blue", 2, 1, "2 Elm Rd"), ("Blue", 3, 2, "3 Elm Rd")],
                                    "merchant_name string, store_id int, flag int, google_address string")
     fan = M.fan_out_stores(outlets, stores)
-    marked = M.best_address(fan, ["promo_id", "outlet_pos", "merchant"])
+    marked = M.best_address(outlets, stores)
+    keys = ["promo_id", "outlet_pos", "store_id", "store_flag"]
+    assert sorted(map(str, fan.select(keys).collect())) == sorted(map(str, marked.select(keys).collect()))
     got = sorted((r.promo_id, r.store_id, r.corr_address, r.true_address, r.weak)
                  for r in marked.collect())
     assert got == [
