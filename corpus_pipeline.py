@@ -31,9 +31,13 @@ def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-copies, by 5-word shingles overlapping by 80 % or more."""
+    """Keep one document of each group of near-copies, by 5-word shingles overlapping by 80 % or more.
+
+    Of rows with the same id one stays. Documents without an id are in no group and all stay.
+    """
     kept = near_duplicate_groups(docs, width=5, percent=80).where("kept and doc_id is not null").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
