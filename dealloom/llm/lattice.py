@@ -51,13 +51,22 @@ class PieceTable:
         """Every span's start, end and, per string, its piece id; ordered by end."""
         length = codes.shape[1]
         start, end = np.array([(i, j) for j in range(1, length + 1) for i in range(max(0, j - self.longest), j)]).T
-        sums = self._sums(codes)
-        keys = mix((sums[:, end] - sums[:, start]) * self.down[start])
-        found = np.full(keys.shape, -1, np.int32)
-        for level, table in enumerate(self.levels):
-            at = table[(keys >> np.uint64(44 - 11 * (level % 4))) & np.uint64((1 << 20) - 1)]
-            found = np.where(self.keys[at] == keys, at, found)
-        return start, end, found
+        # One row per span, so that what is done span by span reads memory in order.
+        sums = np.ascontiguousarray(self._sums(codes).T)
+        keys = mix((sums[end] - sums[start]) * self.down[start][:, None])
+        found = self.levels[0].take((keys >> np.uint64(44)).astype(np.int64))
+        # Few spans meet a taken slot; of those, the ones with another key go on to the next table.
+        flat, rest = found.reshape(-1), np.flatnonzero(found >= 0)
+        keys = keys.reshape(-1)[rest]
+        for level in range(1, len(self.levels) + 1):
+            other = self.keys[flat[rest]] != keys
+            rest, keys = rest[other], keys[other]
+            if level == len(self.levels):
+                break
+            slots = (keys >> np.uint64(44 - 11 * (level % 4))) & np.uint64((1 << 20) - 1)
+            flat[rest] = self.levels[level][slots]
+        flat[rest] = -1
+        return start, end, found.T
 
 
 def equal_lengths(strings: list[bytes]):

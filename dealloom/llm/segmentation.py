@@ -15,12 +15,12 @@ Draws depend on the document's id and the place in its text, not on partitions.
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,30 +87,32 @@ class WordLattices:
         for own, codes in equal_lengths(words):
             start, end, piece = vocabulary.table.spans(codes)
             order = np.lexsort((end, start))
-            start, end, piece = start[order], end[order], piece[:, order]
+            start, end, piece = start[order], end[order], piece.T[order]
             length = codes.shape[1]
-            ahead, share = np.zeros((len(own), length + 1)), vocabulary.weights[piece]
-            ahead[:, length] = 1
+            ahead, share = np.zeros((length + 1, len(own))), vocabulary.weights[piece]
+            ahead[length] = 1
             cuts = np.searchsorted(start, np.arange(length + 1))
             for i in range(length - 1, -1, -1):
                 part = slice(cuts[i], cuts[i + 1])
-                share[:, part] *= ahead[:, end[part]]
-                total = share[:, part].sum(axis=1)
-                share[:, part] /= total[:, None]
-                ahead[:, i] = total
+                share[part] *= ahead[end[part]]
+                total = share[part].sum(axis=0)
+                share[part] /= total
+                ahead[i] = total
                 if i % 16 == 0:
-                    ahead[:, i:i + vocabulary.table.longest + 1] /= total[:, None]
-            word, edge = np.nonzero(share)
+                    ahead[i:i + vocabulary.table.longest + 1] /= total
+            edge, word = np.nonzero(share)
             base = self.begin[own][word]
             nodes.append(base + start[edge])
             follows.append(base + end[edge])
-            pieces.append(piece[word, edge])
-            shares.append(share[word, edge])
+            pieces.append(piece[edge, word])
+            shares.append(share[edge, word])
         node, share = np.concatenate(nodes), np.concatenate(shares)
-        # A node's likeliest edges come first, so most draws end at once.
-        order = np.argsort(node + (1 - share) * 0.999)
+        follow = np.concatenate(follows)
+        # A node's likeliest edges come first, so most draws end at once; of equals, the shorter.
+        unlikely = ((1 - share) * (1 << 21)).astype(np.int64)
+        order = np.argsort(node << 32 | unlikely << 10 | (follow - node))
         node, self.shares = node[order], share[order]
-        self.follows, self.pieces = np.concatenate(follows)[order], np.concatenate(pieces)[order]
+        self.follows, self.pieces = follow[order], np.concatenate(pieces)[order]
         self.first = np.r_[0, np.cumsum(np.bincount(node, minlength=int((sizes + 1).sum())))]
         sums = np.cumsum(self.shares)
         self.upto = sums - np.r_[0, sums][self.first[node]]
@@ -203,25 +205,32 @@ class TextSearch:
         return np.r_[path["edges"][:at], chosen], path["owner"][:at + 1], int(graph.follows[chosen])
 
 
+def distinct_words(texts: list[bytes]) -> tuple[list[bytes], list[np.ndarray]]:
+    """The distinct words of some texts, and each text as positions among them.
+
+    Every word but the rest of one that was cut for its length begins with a blank, which is left out of its name.
+    """
+    parts = pc.split_pattern(pa.array(texts, pa.large_binary()), " ")
+    if pc.max(pc.binary_length(parts.flatten())).as_py() >= LONGEST:
+        parts = pa.array([[piece[1:] if i == 0 else b"\n " + piece for part in text.split(b" ")
+                           for i, piece in enumerate(cut_long(b" " + part))] for text in texts], pa.list_(pa.large_binary()))
+    words = parts.flatten().dictionary_encode()
+    own = np.split(words.indices.to_numpy().astype(np.int64), parts.offsets.to_numpy()[1:-1])
+    return words.dictionary.to_pylist(), [w if text else w[:0] for w, text in zip(own, texts)]
+
+
 def sample_segmentations(texts: list[bytes], seeds: np.ndarray, vocabulary: Vocabulary,
                          samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text up to ``samples`` distinct segmentations: ids, log probability, inclusion probability.
 
     Fewer come back only if a text has no more. An empty text has one, without pieces.
     """
-    index: dict[bytes, int] = defaultdict(count().__next__)
-    searches = []
-    for text, seed in zip(texts, seeds):
-        # Every word but the rest of a cut one begins with a blank, which is left out of its name here.
-        parts = text.split(b" ") if text else []
-        if parts and max(map(len, parts)) >= LONGEST:
-            parts = [piece[1:] if i == 0 else b"\n " + piece for part in parts
-                     for i, piece in enumerate(cut_long(b" " + part))]
-        searches.append(TextSearch(np.fromiter(map(index.__getitem__, parts), np.int64, len(parts)), int(seed), samples))
+    if not texts:
+        return []
+    words, own = distinct_words(texts)
+    searches = [TextSearch(w, int(seed), samples) for w, seed in zip(own, seeds)]
     empty = (np.zeros(0, np.int32), 0.0, 1.0)
-    if not index:
-        return [[empty] for _ in texts]
-    graph = WordLattices([word[2:] if word.startswith(b"\n ") else b" " + word for word in index], vocabulary)
+    graph = WordLattices([word[2:] if word.startswith(b"\n ") else b" " + word for word in words], vocabulary)
     for turn in range(samples):
         active, heads = [], []
         for search in searches:
