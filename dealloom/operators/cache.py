@@ -92,8 +92,3 @@ def update_cache_with_stores(cache: DataFrame, feed: DataFrame, stores: DataFram
         "merchant_id", "merchant_name", "cached_at",
         F.coalesce(F.col("stores"), F.array().cast(stores_type)).alias("stores"))
     return cache.select("merchant_id", "merchant_name", "cached_at", "stores").unionByName(entries)
-
-
-def write_cache_snapshot(cache: DataFrame, path: str) -> None:
-    """Write a cache snapshot to a new path; an existing snapshot is never replaced."""
-    cache.write.mode("errorifexists").parquet(path)

@@ -74,8 +74,3 @@ def merge_promotions(current: DataFrame, batch: DataFrame) -> DataFrame:
         pick("landed_at").alias("landed_at"),
         F.least(F.col("c.first_landed_at"), F.col("n.first_landed_at")).alias("first_landed_at"),
         F.size(F.array_sort(seen)).cast("int").alias("versions"), F.array_sort(seen).alias("seen"))
-
-
-def write_promotions(table: DataFrame, path: str) -> None:
-    """Write a promotions table snapshot; callers write each merge to a new path."""
-    table.write.mode("errorifexists").parquet(path)

@@ -18,16 +18,16 @@ from dealloom.operators import classify as K
 from dealloom.operators import geo as G
 from dealloom.operators.ids import with_dense_index
 from dealloom.operators.outlets import explode_outlets
-from dealloom.operators.promotions import (current_promotions, merge_promotions, row_fingerprint,
-                                          write_promotions)
+from dealloom.operators.promotions import current_promotions, merge_promotions, row_fingerprint
 from dealloom.plans import feed_fields as FF
 from dealloom.plans.feed_fields import _COUNTS_SQL, _NETWORK_SQL, _rule_keys, _scored_text, records
 from dealloom.session import run_folder
 from dealloom.sources.tables import read_dimension, read_table
+from dealloom.sources.versions import read_latest, write_next
 
 # Default run timestamp (UTC) stamped into deal ids and new cache entries.
 RUN_TS = "2021-04-01 00:00:00"
-# Landing time that splits the feed into the stored promotions table and the batch merged into it.
+# Where no promotions table is kept yet, records landed before this time build it and the rest are merged into it.
 FIRST_BATCH_UNTIL = "2020-07-01 00:00:00"
 # Feed banks and card networks whose handlers every card table should cover.
 BANKS = ["ocbc", "dbs", "uob", "citi", "scb", "hsbc"]
@@ -155,22 +155,23 @@ def deals_per_category_area(spark: SparkSession, root: str) -> DataFrame:
 # -- current promotions and reports ----------------------------------------
 
 def promotion_upsert(spark: SparkSession, root: str,
-                     first_batch_until: str = FIRST_BATCH_UNTIL) -> DataFrame:
+                     first_batch_until: str = FIRST_BATCH_UNTIL, state: str | None = None) -> DataFrame:
     """The current version of every promotion by (bank, promo_id), kept as a keyed table.
 
-    Records landed before ``first_batch_until`` build the stored table; the
-    records landed since are merged into it as one batch, the way each new day
-    of landings is folded in. Every version of the table is written to its own
-    folder under the checkpoint root and read back, so a merge never rewrites
-    the table it reads. The result equals reducing all records at once.
+    ``state`` is a folder that outlives the run. The records are merged into the
+    latest version of the table there, and the result becomes the next version.
+    Records merged before change nothing, so a run may see them again. Without
+    a version yet, or without ``state``, records landed before
+    ``first_batch_until`` build the table and the rest are merged into it. The
+    result equals reducing all records at once.
     """
     r = records(spark, root)
     early = F.col("landed_at") < F.to_timestamp(F.lit(first_batch_until))
-    folder = run_folder(spark, "promotions")
-    write_promotions(current_promotions(r.where(early)), f"{folder}/v1")
-    merged = merge_promotions(spark.read.parquet(f"{folder}/v1"), r.where(~F.coalesce(early, F.lit(False))))
-    write_promotions(merged, f"{folder}/v2")
-    return spark.read.parquet(f"{folder}/v2").drop("seen")
+    folder = state or run_folder(spark, "promotions")
+    kept = read_latest(spark, folder)
+    if kept is None:
+        kept, r = write_next(current_promotions(r.where(early)), folder), r.where(~F.coalesce(early, F.lit(False)))
+    return write_next(merge_promotions(kept, r), folder).drop("seen")
 
 
 PROMOTION_UPSERT_SQL = """
@@ -393,13 +394,17 @@ FROM u
 """])
 
 
-def merchant_cache_update(spark: SparkSession, root: str, cached_at: str = RUN_TS) -> DataFrame:
-    """Insert-only cache update written as a new snapshot, read back for reporting."""
-    cache = _cache(spark, root)
-    updated = CA.update_cache(cache, records(spark, root), cached_at)
-    path = run_folder(spark, "merchant-cache")
-    CA.write_cache_snapshot(updated, path)
-    snap = spark.read.parquet(path)
+def merchant_cache_update(spark: SparkSession, root: str, cached_at: str = RUN_TS,
+                          state: str | None = None) -> DataFrame:
+    """Insert-only cache update written as a new snapshot, read back for reporting.
+
+    ``state`` is a folder that outlives the run: the update starts from the
+    latest snapshot there and adds the next. The first run, and one without
+    ``state``, starts from the landed cache.
+    """
+    folder = state or run_folder(spark, "merchant-cache")
+    cache = read_latest(spark, folder) or _cache(spark, root)
+    snap = write_next(CA.update_cache(cache, records(spark, root), cached_at), folder)
     old = cache.select("merchant_name").withColumn("_old", F.lit(True))
     return snap.join(old, "merchant_name", "left").select(
         "merchant_name", "merchant_id", F.col("_old").isNull().alias("is_new"),

@@ -23,6 +23,7 @@ from dealloom.session import run_folder
 from dealloom.sources import pages as PG
 from dealloom.sources import search as S
 from dealloom.sources.tables import read_dimension, read_table, within_bound
+from dealloom.sources.versions import read_latest, write_next
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
@@ -153,17 +154,19 @@ FROM pg LEFT JOIN rc ON rc.merchant_name = pg.merchant_name
 """
 
 def merchant_store_resolution(spark: SparkSession, root: str, cached_at: str = FR.RUN_TS,
-                              max_distance_m: float | None = None) -> DataFrame:
+                              max_distance_m: float | None = None, state: str | None = None) -> DataFrame:
     """The next merchant cache snapshot, with stores for the feed merchants it lacked.
 
     Each new name's landed search results become its candidate stores: wholly
     equal results counted once, numbered in page order, scored against the
     name, flagged against the place types of the merchant's category, and given
     the postal code of the nearest gazetteer point. Old entries keep their ids
-    and stores. The snapshot is written to a fresh folder under the checkpoint
-    root and read back.
+    and stores. With ``state``, a folder that outlives the run, the latest
+    snapshot there is the cache to extend (the landed cache in the first run)
+    and the result becomes its next version.
     """
-    cache = read_table(spark, root, "merchant_cache")
+    folder = state or run_folder(spark, "merchant-cache")
+    cache = read_latest(spark, folder) or read_table(spark, root, "merchant_cache")
     feed = records(spark, root)
     new_names = CA.uncached_merchants(feed, cache).select(F.col("merchant").alias("merchant_name"))
     cands = S.candidates(_responses(spark, root)).join(new_names, "merchant_name", "left_semi")
@@ -178,9 +181,7 @@ def merchant_store_resolution(spark: SparkSession, root: str, cached_at: str = F
     stores = located.select("merchant_name", "store_id", F.col("name").alias("google_name"),
                             F.col("vicinity").alias("google_address"), "latitude", "longitude",
                             "corr_name", "flag", F.col("geocoded_code").alias("postal_code"))
-    path = run_folder(spark, "merchant-cache")
-    CA.write_cache_snapshot(CA.update_cache_with_stores(cache, feed, stores, cached_at), path)
-    return spark.read.parquet(path)
+    return write_next(CA.update_cache_with_stores(cache, feed, stores, cached_at), folder)
 
 
 # -- deals against cached stores ------------------------------------------------

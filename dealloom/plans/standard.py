@@ -223,11 +223,12 @@ def standard_schema(spark: SparkSession, root: str) -> DataFrame:
     return to_standard(_both_sources(spark, root))
 
 
-def extract_files(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
+def extract_files(spark: SparkSession, root: str, run_date: str = RUN_DATE, extracts: str | None = None) -> DataFrame:
     """The day's standard deals of both sources written as dated CSV extracts, read back.
 
-    Each source lands under ``run_date=<d>/source=<s>/`` in a fresh folder under
-    the checkpoint root, with a header line; the rows read back equal the
+    Each source lands under ``run_date=<d>/source=<s>/`` in the folder
+    ``extracts`` (by default a fresh one under the checkpoint root), with a header
+    line. A rerun of a day replaces its extract for readers. The rows read back equal the
     standard deal table, typed, with their source.
     """
     rules, cats, regions = _dimensions(spark, root)
@@ -237,7 +238,7 @@ def extract_files(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> D
         "listing": to_standard(listing_deals(raw_listings(read_table(spark, root, "web_pages")), venues,
                                              cats, regions)),
     }
-    folder = run_folder(spark, "extracts")
+    folder = extracts or run_folder(spark, "extracts")
     back = None
     for source, deals in sources.items():
         write_dated_csv(deals, folder, run_date, source)

@@ -1,9 +1,8 @@
 """Writers for dated extracts, raw snapshots and stored tables.
 
 Extracts land under one folder per run date and source. Writers never delete
-or replace existing output: writing to a folder that already exists is an
-error, so a rerun of a day goes to a fresh root (or the old folder is retired
-by whoever owns it). Arrays are written as JSON text because CSV has no array
+or replace existing output: a rerun of a day adds a version of its extract,
+and readers take the latest complete one. Arrays are written as JSON text because CSV has no array
 type, and white space is kept as is.
 """
 
@@ -15,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from dealloom.sources.versions import latest_path, next_path
+
 
 def _csv_ready(df: DataFrame) -> DataFrame:
     cols = []
@@ -26,13 +27,18 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_dated_csv(deals: DataFrame, root: str, run_date: str, source: str) -> None:
-    """Write deals as CSV with a header under ``root/run_date=<d>/source=<s>/``."""
-    path = f"{root.rstrip('/')}/run_date={run_date}/source={source}"
+def _extract_folder(root: str, run_date: str, source: str) -> str:
+    return f"{root.rstrip('/')}/run_date={run_date}/source={source}"
+
+
+def write_dated_csv(deals: DataFrame, root: str, run_date: str, source: str) -> str:
+    """Write deals as CSV with a header to the next ``root/run_date=<d>/source=<s>/v<n>`` and return that path."""
+    path = next_path(deals.sparkSession, _extract_folder(root, run_date, source))
     (_csv_ready(deals).write.mode("errorifexists")
      .option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
+    return path
 
 
 # Stands for an unquoted empty field when extracts are read back. A text value
@@ -45,9 +51,12 @@ def read_dated_csv(spark, root: str, run_date: str, source: str, schema: StructT
     """Read one day's extract of a source back with its typed ``schema``.
 
     Array, map and struct columns were written as JSON text and are parsed
-    back; the other columns are read with their own types.
+    back; the other columns are read with their own types. A day without an
+    extract raises FileNotFoundError.
     """
-    path = f"{root.rstrip('/')}/run_date={run_date}/source={source}"
+    path = latest_path(spark, _extract_folder(root, run_date, source))
+    if path is None:
+        raise FileNotFoundError(f"no extract of {source} for {run_date} under {root}")
     nested = (ArrayType, MapType, StructType)
     text_schema = StructType([StructField(f.name, StringType() if isinstance(f.dataType, nested) else f.dataType)
                               for f in schema.fields])

@@ -50,13 +50,11 @@ def test_listing_deals_follow_the_page_fixture(spark):
 def test_csv_extract_round_trip(spark, sf001):
     deals = ST.feed_record_standard_deals(spark, sf001).limit(50)
     root = os.path.join(tempfile.mkdtemp(prefix="dealloom-csv-"), "extracts")
-    write_dated_csv(deals, root, "2021-04-01", "feed")
+    path = write_dated_csv(deals, root, "2021-04-01", "feed")
     back = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(os.path.join(root, "run_date=2021-04-01", "source=feed")))
+            .csv(path))
     assert back.count() == 50 and back.columns == [f.name for f in ST.STANDARD_SCHEMA.fields]
-    with pytest.raises(Exception):
-        write_dated_csv(deals, root, "2021-04-01", "feed")
 
 
 def test_extract_files_round_trip_exactly(spark, sf001):
