@@ -20,6 +20,7 @@ from dealloom.operators import classify as K
 from dealloom.session import run_folder
 from dealloom.sources.sinks import write_table
 from dealloom.sources.tables import read_dimension, read_table
+from dealloom.sources.versions import read_latest, write_next
 
 # Default image host and run date used to name image files.
 IMAGE_BASE = "https://img.example"
@@ -286,13 +287,21 @@ def image_path_named(spark: SparkSession, root: str, base: str = IMAGE_BASE,
 
 
 def new_image_manifest(spark: SparkSession, root: str, base: str = IMAGE_BASE,
-                       known: DataFrame | None = None) -> DataFrame:
-    """Image files the day's folder lacks, each once with the smallest URL to fetch."""
+                       known: DataFrame | None = None, state: str | None = None) -> DataFrame:
+    """Image files the day's folder lacks, each once with the smallest URL to fetch.
+
+    Files in ``known`` are left out. ``state`` is a folder that outlives the run and
+    keeps the list of all files given out so far; those are left out too.
+    """
     named = _image_urls(spark, root, base).where(F.col("image_url").isNotNull()) \
         .select(I.image_file_name(F.col("image_url")).alias("file_name"), "image_url")
     files = named.groupBy("file_name").agg(F.min("image_url").alias("url"))
-    if known is not None:
-        files = files.join(known.select("file_name"), "file_name", "left_anti")
+    earlier = read_latest(spark, state) if state else None
+    for table in (known, earlier):
+        if table is not None:
+            files = files.join(table.select("file_name"), "file_name", "left_anti")
+    if state:
+        write_next(files if earlier is None else earlier.unionByName(files), state)
     return files
 
 

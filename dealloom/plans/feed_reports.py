@@ -22,7 +22,7 @@ from dealloom.operators.promotions import current_promotions, merge_promotions,
 from dealloom.plans import feed_fields as FF
 from dealloom.plans.feed_fields import _COUNTS_SQL, _NETWORK_SQL, _rule_keys, _scored_text, records
 from dealloom.session import run_folder
-from dealloom.sources.tables import read_dimension, read_table
+from dealloom.sources.tables import dimension_rows, read_dimension, read_table
 from dealloom.sources.versions import read_latest, write_next
 
 # Default run timestamp (UTC) stamped into deal ids and new cache entries.
@@ -256,8 +256,8 @@ def dimension_checks(spark: SparkSession, root: str) -> DataFrame:
 
     Raises ValueError when a sector or zone is repeated, as every lookup would
     then repeat deals."""
-    regions = read_table(spark, root, "regions")
-    cards = read_table(spark, root, "cards")
+    regions = dimension_rows(spark, root, "regions")
+    cards = dimension_rows(spark, root, "cards")
     venues = read_table(spark, root, "venues")
     sectors = regions.groupBy("postal_sector").count().where("count > 1") \
         .agg(F.count("*").alias("problems")).select(F.lit("regions_sector_unique").alias("check"), "problems")

@@ -83,11 +83,26 @@ def _file_state(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
 
 
-def _dimension(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, bool]:
+def _dimension_path(spark: SparkSession, root: str, name: str) -> str:
     path = table_path(root, name)
+    if name in DIMENSION_CSV_SCHEMAS:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if not place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+            return f"{root.rstrip('/')}/{name}.csv"
+    return path
+
+
+def dimension_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A fixed dimension's rows, unchecked: its Parquet table or else the CSV file it is delivered as."""
+    path = _dimension_path(spark, root, name)
+    return read_dimension_csv(spark, path, name) if path.endswith(".csv") else read_table(spark, root, name)
+
+
+def _dimension(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, bool]:
+    path = _dimension_path(spark, root, name)
     known, key = _dimensions.setdefault(spark, {}), (path, _file_state(spark, path))
     if key not in known:
-        df, bound = read_table(spark, root, name), BROADCAST_ROW_BOUNDS.get(name, 10_000)
+        df, bound = dimension_rows(spark, root, name), BROADCAST_ROW_BOUNDS.get(name, 10_000)
         if name in UNIQUE_KEYS:
             repeated = df.groupBy(UNIQUE_KEYS[name]).count().where("count > 1").first()
             if repeated:
