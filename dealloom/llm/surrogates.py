@@ -54,6 +54,10 @@ FAMILY = {
               "berg bury croft dale den ford hart low man mont ner rick sen son stein ton vale well wick wood"),
     "cyrillic": ("Бел Вол Гор Дуб Зим Кал Лес Мор Нов Сад", "аев енко ин иков ов овский ский унов ченко як"),
 }
+# Names that the lists cannot serve are built from syllables, with an ending of their kind.
+SYLLABLES = {"latin": "ba de fi go ka le mi no pa re si to va we li du", "cyrillic": "ба де ви го ка ле ми но па ре си то ва зе ли ду"}
+ENDINGS = {"given_male": "n", "given_female": "na", "given_male_cyrillic": "н", "given_female_cyrillic": "на",
+           "family_latin": "ner", "family_cyrillic": "ков"}
 
 
 def _stream(seed: Column, letters: str) -> Column:
@@ -62,7 +66,7 @@ def _stream(seed: Column, letters: str) -> Column:
 
 
 def _masked(unit: Column, seed: Column, hexadecimal: bool = False) -> Column:
-    """The unit with every ASCII digit and letter replaced by another of its class."""
+    """The unit with every digit and letter replaced by another of its class, those beyond ASCII by small letters."""
     digits = _stream(seed, "0123456789246813")
     small = _stream(F.concat(seed, F.lit("/a")), "abcdefabcdefabcd" if hexadecimal else "abcdefghkmnprstw")
 
@@ -70,7 +74,8 @@ def _masked(unit: Column, seed: Column, hexadecimal: bool = False) -> Column:
         at = (i % 64 + 1).cast("int")
         return (F.when(c.between("0", "9"), F.substr(digits, at, F.lit(1)))
                 .when(c.between("a", "z"), F.substr(small, at, F.lit(1)))
-                .when(c.between("A", "Z"), F.upper(F.substr(small, at, F.lit(1)))).otherwise(c))
+                .when(c.between("A", "Z"), F.upper(F.substr(small, at, F.lit(1))))
+                .when(c > "\x7f", F.substr(small, at, F.lit(1))).otherwise(c))
 
     return F.array_join(F.transform(F.split(unit, ""), one), "")
 
@@ -103,25 +108,34 @@ def _pick(words: str, seed: Column) -> Column:
 
 
 def _name(kind: Column, seed: Column, attempt: Column) -> Column:
-    """A given or family name; from the third attempt on names are doubled, so they never run out."""
-    def drawn(salt: str) -> Column:
-        own = F.concat(seed, F.lit(salt))
-        chosen = F.lit(None).cast("string")
-        for group, words in GIVEN.items():
-            chosen = F.when(kind == f"given_{group}", _pick(words, own)).otherwise(chosen)
-        for script, (first, last) in FAMILY.items():
-            whole = F.concat(_pick(first, own), _pick(last, F.concat(own, F.lit("+"))))
-            chosen = F.when(kind == f"family_{script}", whole).otherwise(chosen)
-        return chosen
+    """A given or family name; from the third attempt on of ever more syllables, so names never run out."""
+    own = F.concat(seed, F.lit("1"))
+    chosen = F.lit(None).cast("string")
+    for group, words in GIVEN.items():
+        chosen = F.when(kind == f"given_{group}", _pick(words, own)).otherwise(chosen)
+    for script, (first, last) in FAMILY.items():
+        whole = F.concat(_pick(first, own), _pick(last, F.concat(own, F.lit("+"))))
+        chosen = F.when(kind == f"family_{script}", whole).otherwise(chosen)
 
-    return F.when(attempt < 2, drawn("1")).otherwise(F.concat(drawn("1"), F.lit("-"), drawn("2")))
+    latin, cyrillic = (F.array(*map(F.lit, SYLLABLES[script].split())) for script in ("latin", "cyrillic"))
+    syllables = F.when(kind.endswith("cyrillic"), cyrillic).otherwise(latin)
+    ending = reduce(lambda rest, item: F.when(kind == item[0], item[1]).otherwise(rest), ENDINGS.items(), F.lit(""))
+    drawn = F.split(F.substr(F.sha2(own, 256), F.lit(1), 2 * attempt - 1), "")
+    built = F.initcap(F.concat(F.array_join(F.transform(
+        drawn, lambda c: F.element_at(syllables, F.conv(c, 16, 10).cast("int") + 1)), ""), ending))
+    return F.when(attempt < 2, chosen).otherwise(built)
+
+
+def _more(attempt: Column, seed: Column, letters: str) -> Column:
+    """Keyed characters to add from the third attempt on, ever more, for units too short to have many surrogates."""
+    return F.when(attempt < 2, "").otherwise(F.substr(_stream(F.concat(seed, F.lit("/m")), letters), F.lit(1), attempt))
 
 
 def surrogate(kind: Column, unit: Column, attempt: Column, key: str) -> Column:
     """The keyed replacement of one unit."""
     seed = F.concat_ws("\x1f", F.lit(key), kind, unit, attempt.cast("string"))
     at = F.instr(unit, "@")
-    return (F.when(kind == "secret", _masked(unit, seed, hexadecimal=True))
+    return (F.when(kind == "secret", F.concat(_masked(unit, seed, hexadecimal=True), _more(attempt, seed, "0123456789abcdef")))
             .when(kind == "access_key", F.concat(F.lit("AKIA"), F.substring(_masked(unit, seed), 5, 16)))
             .when(kind == "email", F.concat(_masked(F.substr(unit, F.lit(1), at - 1), seed), F.lit("@"),
                                             F.lower(F.substring(_stream(F.concat(seed, F.lit("@")), "bcdfghjklmnpqrst"), 1, 8)),
@@ -129,8 +143,9 @@ def surrogate(kind: Column, unit: Column, attempt: Column, key: str) -> Column:
             .when(kind == "card", _card(unit, seed))
             .when(kind == "address", _address(seed))
             .when(kind.startswith("given") | kind.startswith("family"), _name(kind, seed, attempt))
-            .when(kind == "phone", F.regexp_replace(F.concat(F.regexp_extract(unit, r"^(\+\d{1,3}(?=[ .(-]))?", 0), _masked(
-                F.regexp_replace(unit, r"^\+\d{1,3}(?=[ .(-])", ""), seed)), r"^(\+?[ (]*)0", "$12"))
+            .when(kind == "phone", F.concat(F.regexp_replace(F.concat(F.regexp_extract(unit, r"^(\+\d{1,3}(?=[ .(-]))?", 0), _masked(
+                F.regexp_replace(unit, r"^\+\d{1,3}(?=[ .(-])", ""), seed)), r"^(\+?[ (]*)0", "$12"),
+                _more(attempt, seed, "0123456789246813")))
             .otherwise(_masked(unit, seed)))
 
 
@@ -155,13 +170,16 @@ def _found(match: Column) -> Column:
     }
     kind = reduce(lambda rest, item: F.when(item[1], item[0]).otherwise(rest), reversed(shapes.items()), F.lit("name"))
     secret = match.rlike(head)
-    parts = (F.when(secret, units((F.lit("secret"), F.regexp_replace(match, head, ""))))
+    value = F.regexp_replace(match, head, "")
+    # Secrets already masked, such as a row of stars, hold nothing to replace.
+    parts = (F.when(secret & ~value.rlike(r"[\p{L}\p{N}]"), none)
+             .when(secret, units((F.lit("secret"), value)))
              .when((kind == "card") & (_luhn(match) % 10 != 0), none)
              .when(kind != "name", units((kind, match)))
              .when(F.size(words) == 1, units((family, words[0])))
              .otherwise(units((given, words[0]), (family, words[1]))))
     return F.struct(
-        F.when(secret, F.regexp_extract(match, head, 0)).when(F.size(parts) == 0, match)
+        F.when(F.size(parts) == 0, match).when(secret, F.regexp_extract(match, head, 0))
         .when(kind == "name", F.regexp_extract(match, title, 0)).otherwise("").alias("head"), parts.alias("units"))
 
 
