@@ -26,7 +26,7 @@ FEMALE_TITLES = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # One alternative per kind; the first that matches at a place is taken.
 PATTERNS = {
-    "secret": r"(?i:(?:password|passwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}[\"']?)[^\s\"'<>]{8,200}",
+    "secret": r"(?i:(?:password|passwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}[\"']?)[^\s\"'<>]{8,}+",
     "access_key": r"AKIA[0-9A-Z]{16}\b",
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
