@@ -1,6 +1,6 @@
 """Personal data replaced by surrogates of the same kind, in DataFrame functions only.
 
-Matches of one pattern are cut into a head that stays (a title, ``password=``)
+Matches of one pattern are cut into text that stays (a title, ``password=``)
 and units that are replaced. A unit's surrogate follows from a key, the unit and
 an attempt number: digits, letters and punctuation keep their places, card
 numbers keep a valid check digit, addresses stay addresses, and names are drawn
@@ -23,6 +23,11 @@ from dealloom.llm.shared import stored_table
 
 MALE_TITLES = r"Mr|Herr|Monsieur|Señor|Sr|Господин"
 FEMALE_TITLES = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
+# Blanks and hyphens may join numbers to a run, but not a phone or social security number to what stands before it.
+NUMBER_END = r"(?!\w|-(?!\d))"
+NUMBERS = (rf"\d++{NUMBER_END}(?:(?:-| (?!\d{{3}}-\d{{2,3}}-\d{{4}}(?![\w-])))\d++{NUMBER_END})*+")
+# Layouts of card numbers within a run; group 1 is the number.
+CARD = r"(?<!\d)(?=(\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{1,7}|\d{4}([ -])\d{6}\3\d{4,5})(?!\d))"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # One alternative per kind; the first that matches at a place is taken.
 PATTERNS = {
@@ -31,8 +36,8 @@ PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
              r"|(?<![\w+(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\w.-])\d{3}([.-])\d{3}\1\d{4}(?![\w-])",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "social": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
+    "card": rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){NUMBERS}",
     "address": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)",
     "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "name": rf"(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}\p{{L}}+(?:-\p{{Lu}}\p{{L}}+)?(?: \p{{Lu}}\p{{L}}+(?:-\p{{Lu}}\p{{L}}+)?)?",
@@ -149,12 +154,30 @@ def surrogate(kind: Column, unit: Column, attempt: Column, key: str) -> Column:
             .otherwise(_masked(unit, seed)))
 
 
-def _found(match: Column) -> Column:
-    """A match as its head and its units with their kinds; no units if it is no personal data after all."""
-    def units(*pairs: tuple[Column, Column]) -> Column:
-        return F.array(*[F.struct(kind.alias("kind"), unit.alias("unit")) for kind, unit in pairs])
+def _part(before: Column | str, kind: Column | str | None, unit: Column | None) -> Column:
+    """A unit with its kind and the text before it that stays; without a unit, only text that stays."""
+    text = [c if isinstance(c, Column) else F.lit(c).cast("string") for c in (before, kind, unit)]
+    return F.struct(text[0].alias("before"), text[1].alias("kind"), text[2].alias("unit"))
+
+
+def _cards(run: Column) -> Column:
+    """A run of numbers in parts: those with a valid check digit are cards, other numbers stay.
+
+    Tried are the whole run, numbers laid out like cards anywhere in it, and its
+    beginning up to each gap, as dates and security codes may stand beside a card.
+    """
+    starts = [F.regexp_extract(run, rf"^\d(?:[ -]?\d){{{n - 1}}}(?!\d)", 0) for n in range(19, 12, -1)]
+    tried = F.concat(F.array(F.regexp_extract(run, r"^\d(?:[ -]?\d){12,18}$", 0)), F.regexp_extract_all(run, F.lit(CARD), F.lit(1)),
+                     F.filter(F.array(*starts), lambda c: ~c.rlike(r"(?<!\d)\d{1,2}(?!\d)")))
+    valid = F.filter(tried, lambda c: (c != "") & (_luhn(c) % 10 == 0))
+    # Without any card the pattern matches nowhere.
+    pattern = F.concat(F.lit(r"(?<!\d)(?:"), F.array_join(F.concat(valid, F.array(F.lit("(?!)"))), "|"), F.lit(r")(?!\d)"))
+    return F.zip_with(F.split(run, pattern, -1), F.regexp_extract_all(run, pattern, F.lit(0)),
+                      lambda gap, card: _part(gap, F.when(card.isNotNull(), "card"), card))
+
 
-    none = F.array().cast("array<struct<kind:string,unit:string>>")
+def _found(match: Column) -> Column:
+    """A match as units with their kinds and the text around them; only text if it is no personal data after all."""
     head = r"^(?i:(?:password|passwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}[\"']?)"
     title = r"^\p{L}+\.? "
     script = F.when(match.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
@@ -169,18 +192,15 @@ def _found(match: Column) -> Column:
         "account": match.rlike(r"^[A-Z]{2}\d\d"),
     }
     kind = reduce(lambda rest, item: F.when(item[1], item[0]).otherwise(rest), reversed(shapes.items()), F.lit("name"))
-    secret = match.rlike(head)
-    value = F.regexp_replace(match, head, "")
+    secret, value = match.rlike(head), F.regexp_replace(match, head, "")
+    titled = F.regexp_extract(match, title, 0)
     # Secrets already masked, such as a row of stars, hold nothing to replace.
-    parts = (F.when(secret & ~value.rlike(r"[\p{L}\p{N}]"), none)
-             .when(secret, units((F.lit("secret"), value)))
-             .when((kind == "card") & (_luhn(match) % 10 != 0), none)
-             .when(kind != "name", units((kind, match)))
-             .when(F.size(words) == 1, units((family, words[0])))
-             .otherwise(units((given, words[0]), (family, words[1]))))
-    return F.struct(
-        F.when(F.size(parts) == 0, match).when(secret, F.regexp_extract(match, head, 0))
-        .when(kind == "name", F.regexp_extract(match, title, 0)).otherwise("").alias("head"), parts.alias("units"))
+    return (F.when(secret & ~value.rlike(r"[\p{L}\p{N}]"), F.array(_part(match, None, None)))
+            .when(secret, F.array(_part(F.regexp_extract(match, head, 0), "secret", value)))
+            .when(kind == "card", _cards(match))
+            .when(kind != "name", F.array(_part("", kind, match)))
+            .when(F.size(words) == 1, F.array(_part(titled, family, words[0])))
+            .otherwise(F.array(_part(titled, given, words[0]), _part(" ", family, words[1]))))
 
 
 def _matches(text: Column) -> Column:
@@ -222,29 +242,30 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     is overwritten. An empty table gives an empty result.
     """
     found = _matches(F.col("text"))
-    each = docs.select(F.explode(found).alias("m")).select(F.explode("m.units").alias("u")).select("u.kind", "u.unit")
+    each = docs.select(F.explode(F.flatten(found)).alias("u")).where("u.kind is not null").select("u.kind", "u.unit")
     retries = _retries(stored_table(each.distinct(), "entities"), key)
 
     attempts = F.lit(None).cast("map<string,int>")
     if retries is not None:
         # Texts are named by their hash: equal texts hold the same units.
-        held = docs.select(F.xxhash64("text").alias("_text"), F.explode(found).alias("m")).select(
-            "_text", F.explode("m.units").alias("u")).select("_text", "u.kind", "u.unit").distinct()
+        held = docs.select(F.xxhash64("text").alias("_text"), F.explode(F.flatten(found)).alias("u")).where(
+            "u.kind is not null").select("_text", "u.kind", "u.unit").distinct()
         by_text = stored_table(held.join(retries, ["kind", "unit"]).groupBy("_text").agg(F.map_from_entries(F.collect_list(
             F.struct(F.concat_ws("\x1f", "kind", "unit"), "attempt"))).alias("_attempts")), "retries")
         docs = docs.withColumn("_text", F.xxhash64("text")).join(by_text, "_text", "left").drop("_text")
         attempts = F.col("_attempts")
 
+    def new(u: Column) -> Column:
+        name = F.concat_ws("\x1f", u["kind"], u["unit"])
+        return surrogate(u["kind"], u["unit"], F.coalesce(attempts[name], F.lit(0)), key)
+
     def replaced(match: Column) -> Column:
-        def one(u: Column) -> Column:
-            name = F.concat_ws("\x1f", u["kind"], u["unit"])
-            return surrogate(u["kind"], u["unit"], F.coalesce(attempts[name], F.lit(0)), key)
-        return F.concat(match["head"], F.array_join(F.transform(match["units"], one), " "))
+        return F.array_join(F.transform(match, lambda u: F.concat(u["before"], F.when(u["kind"].isNull(), "").otherwise(new(u)))), "")
 
     between = F.split(F.col("text"), PATTERN, -1)
     joined = F.array_join(F.zip_with(between, F.transform(F.col("_found"), replaced),
                                      lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     return (docs.withColumn("_found", found)
             .withColumn("text", F.when(F.size("_found") > 0, joined).otherwise(F.col("text")))
-            .withColumn("n_replaced", F.coalesce(F.aggregate("_found", F.lit(0), lambda n, m: n + F.size(m["units"])), F.lit(0)))
+            .withColumn("n_replaced", F.coalesce(F.size(F.filter(F.flatten("_found"), lambda u: u["kind"].isNotNull())), F.lit(0)))
             .drop("_found", "_attempts"))
