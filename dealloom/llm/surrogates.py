@@ -5,7 +5,8 @@ and units that are replaced. A unit's surrogate follows from a key, the unit and
 an attempt number: digits, letters and punctuation keep their places, card
 numbers keep a valid check digit, addresses stay addresses, and names are drawn
 from lists of the same gender and script. The same unit always gets the same
-surrogate, so mentions that belong together still do.
+surrogate, so mentions that belong together still do; names found after a title
+are also replaced where they stand alone in the same text.
 
 Two units could meet in one surrogate, or a surrogate could be somebody's real
 data. Such units, few if any, are found by grouping and try again; only texts
@@ -235,7 +236,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal data in ``text`` by surrogates; all columns stay, and ``n_replaced`` is added.
 
     Found are e-mail and IP addresses, phone, card, account and social security
-    numbers, credentials, and names after a title. Card numbers count only with a
+    numbers, credentials, and names after a title with their other mentions. Card numbers count only with a
     valid check digit. ``key`` should be secret: whoever knows it can test
     guesses. Texts without such data, null and empty texts come out unchanged.
     Repeated rows are replaced alike, and an ``n_replaced`` column of the input
@@ -262,10 +263,28 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     def replaced(match: Column) -> Column:
         return F.array_join(F.transform(match, lambda u: F.concat(u["before"], F.when(u["kind"].isNull(), "").otherwise(new(u)))), "")
 
-    between = F.split(F.col("text"), PATTERN, -1)
-    joined = F.array_join(F.zip_with(between, F.transform(F.col("_found"), replaced),
+    def renamed(gap: Column) -> Column:
+        """Text between matches, with the names found anywhere in the document replaced."""
+        def one(name: Column) -> Column:
+            return F.array_min(F.filter(F.col("_names"), lambda n: n["unit"] == name))["new"]
+        parts = F.zip_with(F.split(gap, F.col("_mention"), -1), F.transform(F.regexp_extract_all(gap, F.col("_mention"), F.lit(0)), one),
+                           lambda text, name: F.concat(text, F.coalesce(name, F.lit(""))))
+        return F.when(F.col("_mention").isNull(), gap).otherwise(F.array_join(parts, ""))
+
+    units = F.filter(F.flatten("_found"), lambda u: u["kind"].isNotNull())
+    names = F.array_distinct(F.transform(F.filter(units, lambda u: u["kind"].rlike("^(given|family)_")),
+                                         lambda u: F.struct(u["unit"].alias("unit"), u["kind"].alias("kind"))))
+    # In falling order a double name comes before its first part.
+    mention = F.concat(F.lit(r"(?<![\p{L}\p{N}_])(?:"), F.array_join(F.sort_array(F.col("_names")["unit"], asc=False), "|"),
+                       F.lit(r")(?![\p{L}\p{N}_])"))
+    joined = F.array_join(F.zip_with(F.transform("_between", renamed), F.transform(F.col("_found"), replaced),
                                      lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+    mentions = F.when(F.col("_mention").isNull(), 0).otherwise(
+        F.aggregate("_between", F.lit(0), lambda n, gap: n + F.regexp_count(gap, F.col("_mention"))))
     return (docs.withColumn("_found", found)
+            .withColumn("_names", F.transform(names, lambda u: F.struct(u["unit"].alias("unit"), u["kind"].alias("kind"), new(u).alias("new"))))
+            .withColumn("_mention", F.when(F.size("_names") > 0, mention))
+            .withColumn("_between", F.when(F.size("_found") > 0, F.split(F.col("text"), PATTERN, -1)))
             .withColumn("text", F.when(F.size("_found") > 0, joined).otherwise(F.col("text")))
-            .withColumn("n_replaced", F.coalesce(F.size(F.filter(F.flatten("_found"), lambda u: u["kind"].isNotNull())), F.lit(0)))
-            .drop("_found", "_attempts"))
+            .withColumn("n_replaced", F.coalesce(F.size(units) + mentions, F.lit(0)))
+            .drop("_found", "_attempts", "_names", "_mention", "_between"))
