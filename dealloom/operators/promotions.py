@@ -10,7 +10,7 @@ changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ["bank", "promo_id"]
@@ -74,3 +74,45 @@ def merge_promotions(current: DataFrame, batch: DataFrame) -> DataFrame:
         pick("landed_at").alias("landed_at"),
         F.least(F.col("c.first_landed_at"), F.col("n.first_landed_at")).alias("first_landed_at"),
         F.size(F.array_sort(seen)).cast("int").alias("versions"), F.array_sort(seen).alias("seen"))
+
+
+def _rest(records: DataFrame) -> list[str]:
+    """The columns that break ties between rows landed at once: terms first, then table order."""
+    return ["terms", *[c for c in RECORD_COLUMNS if c in records.columns and c not in ("terms", "landed_at", *KEY)]]
+
+
+def latest_records(records: DataFrame) -> DataFrame:
+    """The record that is current for each (bank, promo_id), with all its columns.
+
+    It is the one that landed last; among those that landed together, the one
+    with the greatest terms counts, then the greatest other columns. Nulls are
+    the lowest.
+    """
+    best = F.max(F.struct("landed_at", *_rest(records))).alias("r")
+    return records.groupBy(*KEY).agg(best).select(*KEY, "r.*")
+
+
+def promotion_versions(records: DataFrame) -> DataFrame:
+    """Every version of each promotion: ``version, valid_from, valid_to, is_current, changed`` and the record's columns.
+
+    A version lasts while records land that equal it in all columns but
+    ``landed_at``. Late records take their place in time, so the history is the
+    same in whichever order they arrive. One shuffle on the promotion's key
+    serves the choice among records that landed together and the comparison of
+    neighbours.
+    """
+    rest = _rest(records)
+    columns = [c for c in RECORD_COLUMNS if c in rest]
+    landed = (records.select(*KEY, "landed_at", *rest).repartition(*KEY)
+              .groupBy(*KEY, "landed_at").agg(F.max(F.struct(*rest)).alias("now")))
+    in_time = Window.partitionBy(*KEY).orderBy("landed_at")
+    before = landed.withColumn("before", F.lag("now").over(in_time))
+    first = F.row_number().over(in_time) == 1
+    started = before.withColumn("first", first).where(F.col("first") | ~F.col("now").eqNullSafe(F.col("before")))
+    differs = [F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in columns]
+    until = F.lead("landed_at").over(in_time)
+    return started.select(
+        *KEY, F.row_number().over(in_time).cast("int").alias("version"), F.col("landed_at").alias("valid_from"),
+        until.alias("valid_to"), until.isNull().alias("is_current"),
+        F.when(F.col("first"), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs))).alias("changed"),
+        *[F.col(f"now.{c}").alias(c) for c in columns])
