@@ -15,18 +15,9 @@ from pyspark.sql import functions as F
 
 from dealloom.functions import text as T
 from dealloom.operators.ids import with_group_index
+from dealloom.operators.nearest import haversine_m, nearest_sites
 from dealloom.session import checkpoint_root
 
-EARTH_RADIUS_M = 6_371_000.0
-
-
-def haversine_m(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
-    """Great-circle distance in metres."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dp, dl = p2 - p1, F.radians(lng2) - F.radians(lng1)
-    h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
-
 
 def postal_region(df: DataFrame, regions: DataFrame, code_col: str = "postal_code",
                   online_col: str = "is_online") -> DataFrame:
@@ -88,8 +79,8 @@ def _cell(c: Column, size_deg: float) -> Column:
     return F.floor(c / F.lit(size_deg)).cast("long")
 
 
-# Cell widths of the nearest-point search in metres; the last covers the globe.
-SEARCH_WIDTHS_M = (500.0, 4_000.0, 32_000.0, 256_000.0, 2_048_000.0, 20_100_000.0)
+# Points with a postal point this near are found by one join on cells.
+NEAR_M = 500.0
 
 
 def _within_width(coords: DataFrame, gazetteer: DataFrame, width_m: float) -> DataFrame:
@@ -115,12 +106,10 @@ def nearest_postal_code(points: DataFrame, gazetteer: DataFrame, max_distance_m:
     code, however far it is unless ``max_distance_m`` is given; a five-character code
     gains its lost leading zero, other lengths fail. Ties go to the smaller code.
 
-    Both sides are keyed by grid cells, and each point probes its own and the
-    eight neighbouring cells. A hit counts only within one cell width, where no
-    nearer point can be missed; points without one go on to wider cells. Most
-    points end at the first width, so candidates stay bounded by the local
-    density of the gazetteer. Each distinct coordinate is resolved once and
-    joined back by value. The widths hold up to 60 degrees north and south.
+    Each distinct coordinate is resolved once and joined back by value. Most have a
+    postal point nearby, which is found in its own or a neighbouring grid cell. All
+    others, and points near the poles or the date line where cells don't fit, are
+    resolved by ``nearest_sites``, which compares them with a few candidates.
     """
     checkpoint_root(points.sparkSession)
     g = gazetteer.select(
@@ -130,13 +119,13 @@ def nearest_postal_code(points: DataFrame, gazetteer: DataFrame, max_distance_m:
         g = F.broadcast(g)
     left = points.where(F.col(lat_col).isNotNull() & F.col(lng_col).isNotNull()) \
         .select(F.col(lat_col).alias("_p_lat"), F.col(lng_col).alias("_p_lng")).distinct().checkpoint()
-    best = None
-    for width in SEARCH_WIDTHS_M:
-        found = _within_width(left, g, width).checkpoint()
-        best = found if best is None else best.union(found)
-        left = left.join(found, ["_p_lat", "_p_lng"], "left_anti").checkpoint()
-        if (max_distance_m is not None and width >= max_distance_m) or left.isEmpty():
-            break
+    best = _within_width(left.where("abs(_p_lat) <= 60 and abs(_p_lng) < 179"), g, NEAR_M).checkpoint()
+    left = left.join(best, ["_p_lat", "_p_lng"], "left_anti").checkpoint()
+    if (max_distance_m is None or max_distance_m > NEAR_M) and not left.isEmpty():
+        sites = g.groupBy(F.lit(0).alias("group"), F.col("_g_lat").alias("lat"), F.col("_g_lng").alias("lng")) \
+            .agg(F.min("_g_code").alias("site"))
+        found = nearest_sites(left.select(F.col("_p_lat").alias("lat"), F.col("_p_lng").alias("lng")), sites)
+        best = best.union(found.select("lat", "lng", F.struct(F.col("distance_m").alias("_d"), F.col("site").alias("_g_code"))))
     if max_distance_m is not None:
         best = best.where(F.col("_b._d") <= max_distance_m)
     code = F.col("_b._g_code")

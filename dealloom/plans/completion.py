@@ -45,7 +45,10 @@ def complete(deals: DataFrame, stores: DataFrame, gazetteer: DataFrame, regions:
         .withColumns({c: F.lit(None).cast("int") for c in REGION_COLUMNS[:2]})
 
     located = base.where(F.col("route") == "located")
-    located = G.nearest_postal_code(located, gazetteer, broadcast_gazetteer=broadcast_gazetteer)
+    # Only deals without a postal code are looked up.
+    lacking = F.when(F.coalesce(F.length("postal_code"), F.lit(0)) != 6, F.col("latitude"))
+    located = G.nearest_postal_code(located.withColumn("_lat", lacking), gazetteer, lat_col="_lat",
+                                    broadcast_gazetteer=broadcast_gazetteer).drop("_lat")
     located = located.withColumns({
         "google_name": F.col("merchant_name"), "google_address": F.col("address"),
         "true_address": F.lit(True), "flag": F.coalesce(F.col("flag"), F.lit(0)),

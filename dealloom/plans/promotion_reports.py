@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from dealloom.functions import captions as C
 from dealloom.functions import dates as D
 from dealloom.functions import text as T
+from dealloom.operators import cache as CA
 from dealloom.operators import classify as K
+from dealloom.operators.nearest import nearest_sites
 from dealloom.operators.promotions import RECORD_COLUMNS, latest_records, promotion_versions
 from dealloom.plans import feed_fields as FF
 from dealloom.plans.feed_fields import _COUNTS_SQL, _NETWORK_SQL, _rule_keys, _scored_text, records
 from dealloom.session import checkpoint_root
-from dealloom.sources.tables import dimension_rows, read_dimension
+from dealloom.sources.tables import dimension_rows, read_dimension, read_table
 
 _TIES = ", ".join(f"{c} DESC NULLS LAST" for c in ["landed_at", "terms", *RECORD_COLUMNS])
 # The current record of each promotion.
@@ -226,3 +228,44 @@ SELECT p.rule_bank, p.rule_key, count(*) AS promotions, any_value(rule_matched)
 FROM p LEFT JOIN f ON f.rule_bank = p.rule_bank AND f.rule_key = p.rule_key AND f.k = 1
 GROUP BY p.rule_bank, p.rule_key
 """
+
+
+def nearest_deals(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """The nearest store with a running promotion for every postal point and category, however far it is.
+
+    ``day`` is the day on which promotions run, by default that of the last landing.
+    """
+    today = F.lit(day).cast("date") if day else records(spark, root).agg(F.max(F.to_date("landed_at")).alias("d")).select("d").scalar()
+    runs = F.coalesce(F.col("start") <= today, F.lit(True)) & F.coalesce(F.col("end") >= today, F.lit(True))
+    checkpoint_root(spark)
+    offers = current_promotions(spark, root).where(runs).groupBy("merchant", "std_category") \
+        .agg(F.count("*").alias("promotions")).checkpoint()
+    stores = CA.usable_stores(read_table(spark, root, "merchant_cache")).where("latitude is not null and longitude is not null")
+    offered = stores.join(offers, F.col("merchant_name") == F.col("merchant"))
+    # Of the stores at one place the smallest id counts, so crowded places weigh no more than others.
+    sites = offered.groupBy(F.col("std_category").alias("group"), F.col("latitude").alias("lat"), F.col("longitude").alias("lng")) \
+        .agg(F.min(F.struct("merchant_id", "store_id", "promotions")).alias("site"))
+    points = read_table(spark, root, "gazetteer").select("postal_code", "latitude", "longitude").distinct()
+    nearest = nearest_sites(points.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lng")), sites)
+    return points.join(nearest, (F.col("latitude") == F.col("lat")) & (F.col("longitude") == F.col("lng"))).select(
+        "postal_code", "latitude", "longitude", F.col("group").alias("std_category"), "site.merchant_id",
+        "site.store_id", "distance_m", "site.promotions")
+
+
+NEAREST_DEALS_SQL = f"""
+WITH {_CURRENT_SQL},
+today AS (SELECT max(CAST(landed_at AS DATE)) AS day FROM feed_records),
+offers AS (SELECT merchant, std_category, count(*) AS promotions FROM current, today
+           WHERE coalesce(start <= day, true) AND coalesce("end" >= day, true) GROUP BY ALL),
+stores AS (SELECT merchant_id, merchant_name, unnest(stores, recursive := true) FROM merchant_cache),
+sites AS (SELECT std_category, merchant_id, store_id, latitude AS lat, longitude AS lng, promotions
+          FROM stores JOIN offers ON merchant = merchant_name WHERE flag <= 1 AND latitude IS NOT NULL AND longitude IS NOT NULL),
+pairs AS (
+  SELECT g.*, s.std_category, merchant_id, store_id, promotions,
+         2 * 6371000.0 * asin(least(1.0, sqrt(pow(sin((radians(lat) - radians(latitude)) / 2), 2)
+           + cos(radians(latitude)) * cos(radians(lat)) * pow(sin((radians(lng) - radians(longitude)) / 2), 2)))) AS distance_m
+  FROM (SELECT DISTINCT postal_code, latitude, longitude FROM gazetteer) g, sites s)
+SELECT postal_code, latitude, longitude, std_category, b.m AS merchant_id, b.s AS store_id, b.d AS distance_m, b.p AS promotions
+FROM (SELECT postal_code, latitude, longitude, std_category,
+             min({{'d': distance_m, 'm': merchant_id, 's': store_id, 'p': promotions}}) AS b FROM pairs GROUP BY ALL)
+"""
