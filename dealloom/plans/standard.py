@@ -95,16 +95,18 @@ def _located(df: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def feed_deals(rows: DataFrame, rules: DataFrame, categories: DataFrame, regions: DataFrame,
-               image_base: str = FEED_IMAGE_BASE, run_date: str = RUN_DATE) -> DataFrame:
+               image_base: str = FEED_IMAGE_BASE, run_date: str = RUN_DATE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Standardise split feed rows: one deal per promotion and outlet, with ``deal_key``.
 
+    ``keep`` names further columns of the rows to carry along.
+
     Everything that depends only on the record (dates, network, captions,
     categories) is computed once per record, before the address is split into
     outlets.
     """
     keyed = rows.withColumn("_row", row_fingerprint(rows))
     df = keyed.select(
-        "_row", "bank", "promo_id",
+        "_row", "bank", "promo_id", *keep,
         F.col("merchant").alias("merchant_name"),
         T.is_online(F.col("main"), F.col("subcategory")).alias("is_online"),
         T.primary_category(F.col("main")).alias("category"), "subcategory",

@@ -34,10 +34,19 @@ def _extract_folder(root: str, run_date: str, source: str) -> str:
 def write_dated_csv(deals: DataFrame, root: str, run_date: str, source: str) -> str:
     """Write deals as CSV with a header to the next ``root/run_date=<d>/source=<s>/v<n>`` and return that path."""
     path = next_path(deals.sparkSession, _extract_folder(root, run_date, source))
-    (_csv_ready(deals).write.mode("errorifexists")
-     .option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    _csv_writer(deals).csv(path)
+    return path
+
+
+def _csv_writer(deals: DataFrame):
+    return (_csv_ready(deals).write.mode("errorifexists")
+            .option("header", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
+def write_daily_csv(deals: DataFrame, path: str) -> str:
+    """Write the deals of several days as one extract per ``run_date`` and ``bank`` under ``path``, and return it."""
+    _csv_writer(deals).partitionBy("run_date", "bank").csv(path)
     return path
 
 
@@ -57,6 +66,11 @@ def read_dated_csv(spark, root: str, run_date: str, source: str, schema: StructT
     path = latest_path(spark, _extract_folder(root, run_date, source))
     if path is None:
         raise FileNotFoundError(f"no extract of {source} for {run_date} under {root}")
+    return read_csv_extract(spark, path, schema)
+
+
+def read_csv_extract(spark, path: str, schema: StructType) -> DataFrame:
+    """Read the files of an extract with their typed ``schema``."""
     nested = (ArrayType, MapType, StructType)
     text_schema = StructType([StructField(f.name, StringType() if isinstance(f.dataType, nested) else f.dataType)
                               for f in schema.fields])

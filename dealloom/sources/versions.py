@@ -41,3 +41,15 @@ def write_next(table: DataFrame, folder: str) -> DataFrame:
     path = next_path(spark, folder)
     table.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def read_together(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame] | None:
+    """The tables of the latest complete version of a state, or None before the first."""
+    path = latest_path(spark, folder)
+    return {name: spark.read.parquet(f"{path}/{name}") for name in names} if path else None
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Make a version count whose tables were written one by one; until then readers pass it over."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, False).close()

@@ -7,7 +7,7 @@ import pytest
 
 from oracle_compare import compare, duck_connection
 
-MODULES = ["feed_fields", "feed_reports", "page_jobs", "matching_jobs", "standard", "promotion_reports"]
+MODULES = ["feed_fields", "feed_reports", "page_jobs", "matching_jobs", "standard", "promotion_reports", "daily"]
 
 
 def oracle_pairs():
