@@ -98,15 +98,20 @@ def dimension_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_dimension_csv(spark, path, name) if path.endswith(".csv") else read_table(spark, root, name)
 
 
+def _require_unique(df: DataFrame, name: str) -> None:
+    """Raise ValueError if a dimension's key that must be unique is repeated."""
+    key = UNIQUE_KEYS.get(name)
+    repeated = key and df.groupBy(key).count().where("count > 1").first()
+    if repeated:
+        raise ValueError(f"{name}: {key} {repeated[0]} is repeated")
+
+
 def _dimension(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, bool]:
     path = _dimension_path(spark, root, name)
     known, key = _dimensions.setdefault(spark, {}), (path, _file_state(spark, path))
     if key not in known:
         df, bound = dimension_rows(spark, root, name), BROADCAST_ROW_BOUNDS.get(name, 10_000)
-        if name in UNIQUE_KEYS:
-            repeated = df.groupBy(UNIQUE_KEYS[name]).count().where("count > 1").first()
-            if repeated:
-                raise ValueError(f"{name}: {UNIQUE_KEYS[name]} {repeated[0]} is repeated")
+        _require_unique(df, name)
         small = df.limit(bound + 1).count() <= bound
         known[key] = (F.broadcast(df) if small else df, small)
     return known[key]
@@ -126,8 +131,7 @@ def within_bound(spark: SparkSession, root: str, name: str) -> bool:
 
 
 # Column layouts of the dimensions that are delivered as CSV files with a
-# header line; columns are taken by position, so header spelling and a
-# leading byte-order mark do not matter.
+# header line; columns are taken by position, so header spelling does not matter.
 DIMENSION_CSV_SCHEMAS = {
     "regions": ("postal_sector int, postal_district int, postal_district_name string, "
                 "general_location string, suggested_area string"),
@@ -137,11 +141,38 @@ DIMENSION_CSV_SCHEMAS = {
 
 
 def read_dimension_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a dimension delivered as CSV: header line, quoted fields that may hold
-    commas, empty cells as NULL, UTF-8 text. A malformed line fails the read
-    rather than turning into a row of NULLs."""
-    return (spark.read.schema(DIMENSION_CSV_SCHEMAS[name])
-            .option("header", True).option("encoding", "UTF-8").option("quote", '"')
-            .option("escape", '"').option("mode", "FAILFAST")
+    """Read a dimension delivered as CSV: UTF-8 with or without a byte order mark, a
+    header line, and quoted fields that may hold commas, quotes and line breaks.
+
+    Empty cells are NULL; other text stays as it is. A malformed line fails the read
+    rather than turning into a row of NULLs.
+    """
+    rows = (spark.read.schema(DIMENSION_CSV_SCHEMAS[name])
+            .option("header", True).option("encoding", "UTF-8").option("quote", '"').option("escape", '"')
+            .option("multiLine", True).option("emptyValue", "").option("mode", "FAILFAST")
             .csv(path))
+    return rows.select(*[F.nullif(f.name, F.lit("")).alias(f.name) if f.dataType.typeName() == "string" else f.name
+                         for f in rows.schema.fields])
 
+
+def load_dimensions(spark: SparkSession, files: dict[str, str], folder: str) -> DataFrame:
+    """Store dimensions delivered as CSV ``files`` (path by name) as typed tables, and tell what was read.
+
+    Each goes to ``folder`` as ``<name>.parquet``, where ``read_dimension`` finds it; what
+    is there already is not replaced. A repeated key that must be unique stops the
+    run before anything is stored.
+
+    Returns one row per dimension and distinct row: its ``cells`` as text and how
+    many ``copies`` the file holds.
+    """
+    read = {name: read_dimension_csv(spark, path, name) for name, path in files.items()}
+    for name, rows in read.items():
+        _require_unique(rows, name)
+    told = None
+    for name, rows in read.items():
+        rows.write.mode("errorifexists").parquet(table_path(folder, name))
+        stored = read_table(spark, folder, name)
+        cells = F.array(*[F.col(c).cast("string") for c in stored.columns])
+        counted = stored.groupBy(F.lit(name).alias("dimension"), cells.alias("cells")).agg(F.count("*").alias("copies"))
+        told = counted if told is None else told.union(counted)
+    return told
