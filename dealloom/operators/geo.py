@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealloom.functions import text as T
-from dealloom.operators.ids import with_group_index
 from dealloom.operators.nearest import haversine_m, nearest_sites
 from dealloom.session import checkpoint_root
 
@@ -137,29 +136,22 @@ def nearest_postal_code(points: DataFrame, gazetteer: DataFrame, max_distance_m:
             .drop("_b", "_p_lat", "_p_lng"))
 
 
-def _names_held(short: DataFrame, long: DataFrame, short_key: str, long_key: str) -> DataFrame:
-    """Pairs of keys where the name behind ``long_key`` holds every token of the other.
-
-    The shorter name is joined on its rarest token among the longer ones, which
-    every match must contain; its other tokens are then checked exactly.
-    """
-    tokens = long.select(long_key, F.col("toks").alias("_held"), F.explode("toks").alias("token"))
-    frequency = tokens.groupBy("token").agg(F.count("*").alias("_df"))
-    anchor = (short.select(short_key, F.explode("toks").alias("token")).join(frequency, "token", "left")
-              .groupBy(short_key).agg(F.min(F.struct(F.coalesce("_df", F.lit(0)).alias("n"), "token")).alias("_a"))
-              .where("_a.n > 0").select(short_key, F.col("_a.token").alias("token")))
-    return (anchor.join(short, short_key).join(tokens, "token")
-            .where(F.size(F.array_except("toks", "_held")) == 0).select(short_key, long_key))
+# A place search returns at most three pages of twenty results.
+SEARCH_RESULTS = 60
 
 
 def nearby_places(merchants: DataFrame, places: DataFrame, centre: tuple[float, float] = SEARCH_CENTRE,
-                  radius_m: float = SEARCH_RADIUS_M, name_col: str = "merchant") -> DataFrame:
-    """Places within ``radius_m`` of ``centre`` that may be the merchant's, by name.
+                  radius_m: float = SEARCH_RADIUS_M, name_col: str = "merchant", most: int = SEARCH_RESULTS) -> DataFrame:
+    """The places within ``radius_m`` of ``centre`` that share a name token with each merchant, as a place search finds them.
 
-    A place matches when one of the two names holds every token of the other
-    (tokens as in keyword scoring, on the decoded search keyword): 'Blue Cafe
-    Orchard' finds 'Blue Cafe', and 'Blue Cafe' finds 'Blue Cafe Orchard'. One
-    common word shared by longer names is no match.
+    A merchant's places are ranked by the rarest token they share with it, counted
+    over the places nearby, then by distance from the centre and ``place_id``; the
+    first ``most`` are returned, numbered from 1 in ``candidate_no``. Tokens are those of
+    keyword scoring, taken from the decoded search keyword.
+
+    Whatever a merchant shares with a place, the place is among the first ``most``
+    of the token that ranks it. So each token keeps only these, and a common one
+    such as 'cafe' costs no more than others.
     """
     lat0, lng0 = centre
     dlat = radius_m / 111_000.0
@@ -170,20 +162,15 @@ def nearby_places(merchants: DataFrame, places: DataFrame, centre: tuple[float,
     near = in_box.withColumn("distance_m", haversine_m(F.lit(lat0), F.lit(lng0), F.col("latitude"),
                                                        F.col("longitude"))) \
         .where(F.col("distance_m") <= radius_m)
-    p = near.select("place_id", F.array_distinct(T.tokens(F.col("name"))).alias("toks"))
-    m = merchants.select(F.col(name_col).alias("merchant")).distinct() \
-        .withColumn("toks", F.array_distinct(T.tokens(
-            F.replace(T.search_keyword(F.col("merchant")), F.lit("%20"), F.lit(" ")))))
-    pairs = _names_held(m, p, "merchant", "place_id").unionByName(_names_held(p, m, "place_id", "merchant")).distinct()
-    return pairs.join(near, "place_id").select(
-        "merchant", "place_id", "name", "vicinity", "types", "latitude", "longitude", "distance_m")
-
-
-def rank_candidates(df: DataFrame, key: str = "merchant", order: str = "place_id") -> DataFrame:
-    """Number each merchant's nearby places from 1 by ``order`` (unique per merchant).
-
-    A merchant named by a common word can match very many places, so the
-    numbering runs over range partitions rather than one task per merchant.
-    """
-    return with_group_index(df, [key], [F.col(order).asc_nulls_first()], "candidate_no") \
-        .withColumn("candidate_no", F.col("candidate_no").cast("int"))
+    tokens = near.select("place_id", "distance_m", F.explode(F.array_distinct(T.tokens(F.col("name")))).alias("token"))
+    frequency = tokens.groupBy("token").agg(F.count("*").alias("held_by"))
+    nearest = Window.partitionBy("token").orderBy("distance_m", "place_id")
+    first = tokens.withColumn("place_no", F.row_number().over(nearest)).where(F.col("place_no") <= most).join(frequency, "token")
+    keyword = F.replace(T.search_keyword(F.col("merchant")), F.lit("%20"), F.lit(" "))
+    asked = merchants.select(F.col(name_col).alias("merchant")).distinct() \
+        .select("merchant", F.explode(F.array_distinct(T.tokens(keyword))).alias("token"))
+    found = asked.join(first, "token").groupBy("merchant", "place_id", "distance_m").agg(F.min("held_by").alias("held_by"))
+    ranked = Window.partitionBy("merchant").orderBy("held_by", "distance_m", "place_id")
+    best = found.withColumn("candidate_no", F.row_number().over(ranked)).where(F.col("candidate_no") <= most)
+    return best.drop("distance_m", "held_by").join(near, "place_id").select(
+        "merchant", "place_id", "name", "vicinity", "types", "latitude", "longitude", "distance_m", "candidate_no")

@@ -273,7 +273,7 @@ def reverse_geocode(spark: SparkSession, root: str, max_distance_m: float | None
 
 
 def nearby_place_join(spark: SparkSession, root: str) -> DataFrame:
-    """Places near the search centre whose names hold every name token of a feed merchant."""
+    """Up to 60 places near the search centre that share a name token with each feed merchant."""
     merchants = records(spark, root).select("merchant").where(F.col("merchant").isNotNull())
     places = read_table(spark, root, "places")
-    return G.rank_candidates(G.nearby_places(merchants, places))
+    return G.nearby_places(merchants, places)

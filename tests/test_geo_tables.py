@@ -45,8 +45,7 @@ def test_reverse_geocode_matches_all_pairs(spark, data_dir, folder):
 
 
 # Every distinct feed merchant against every place within the search radius of
-# the centre: a match when one name holds every token of the other, the
-# merchant's taken from its decoded search keyword; numbered per merchant by place_id.
+# the centre: all that share a token, by the rarest shared one, then distance.
 NEARBY_ALL_PAIRS = r"""
 WITH m AS (SELECT DISTINCT merchant FROM feed_records WHERE merchant IS NOT NULL),
 mk AS (
@@ -57,15 +56,18 @@ mk AS (
            '%20', ' ')), '[\p{L}\p{N}_]{2,}')) AS mt
   FROM m),
 p AS (
-  SELECT place_id, list_distinct(regexp_extract_all(lower(name), '[\p{L}\p{N}_]{2,}')) AS pt
-  FROM places
-  WHERE latitude IS NOT NULL AND longitude IS NOT NULL
-    AND 2 * 6371000.0 * asin(least(1.0, sqrt(
+  SELECT place_id, 2 * 6371000.0 * asin(least(1.0, sqrt(
           pow(sin((radians(latitude) - radians({lat0})) / 2), 2)
           + cos(radians({lat0})) * cos(radians(latitude))
-            * pow(sin((radians(longitude) - radians({lng0})) / 2), 2)))) <= {radius})
-SELECT merchant, place_id, row_number() OVER (PARTITION BY merchant ORDER BY place_id) AS candidate_no
-FROM mk, p WHERE len(mt) > 0 AND len(pt) > 0 AND (list_has_all(pt, mt) OR list_has_all(mt, pt))
+            * pow(sin((radians(longitude) - radians({lng0})) / 2), 2)))) AS dist, list_distinct(regexp_extract_all(lower(name), '[\p{L}\p{N}_]{2,}')) AS pt
+  FROM places
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+near AS (SELECT * FROM p WHERE dist <= {radius}),
+df AS (SELECT tok, count(*) AS df FROM (SELECT unnest(pt) AS tok FROM near) GROUP BY tok),
+shared AS (SELECT merchant, place_id, dist, unnest(list_intersect(mt, pt)) AS tok FROM mk, near),
+ranked AS (SELECT merchant, place_id, dist, min(df) AS df FROM shared JOIN df USING (tok) GROUP BY ALL)
+SELECT merchant, place_id, row_number() OVER (PARTITION BY merchant ORDER BY df, dist, place_id) AS candidate_no
+FROM ranked QUALIFY candidate_no <= 60
 """
 
 

@@ -70,13 +70,15 @@ def test_far_points_get_the_nearest_code(spark):
     assert near == {1: "018956", 2: None, 3: None, 4: None}
 
 
-def test_either_name_may_be_the_longer(spark):
+def test_places_are_ranked_by_the_rarest_shared_token(spark):
     at = G.SEARCH_CENTRE
     places = spark.createDataFrame([(1, "Blue Cafe", "v", [], *at), (2, "Red Cafe", "v", [], *at), (3, "Green Tea House Orchard", "v", [], *at)],
                                    "place_id long, name string, vicinity string, types array<string>, latitude double, longitude double")
     merchants = spark.createDataFrame([("Blue Cafe Orchard",), ("Green Tea",)], "merchant string")
-    assert sorted((r.merchant, r.place_id) for r in G.nearby_places(merchants, places).collect()) == [
-        ("Blue Cafe Orchard", 1), ("Green Tea", 3)]
+    found = [("Blue Cafe Orchard", 1, 1), ("Blue Cafe Orchard", 2, 3), ("Blue Cafe Orchard", 3, 2), ("Green Tea", 1, 3)]
+    for most in (60, 2):
+        got = G.nearby_places(merchants, places, most=most).collect()
+        assert sorted((r.merchant, r.candidate_no, r.place_id) for r in got) == [f for f in found if f[1] <= most]
 
 
 def test_a_cluster_needs_a_shared_checkpoint_folder():

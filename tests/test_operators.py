@@ -126,7 +126,7 @@ def test_nearby_places_matches_brute_force(spark):
         "place_id long, name string, vicinity string, types array<string>, latitude double, longitude double")
     merchants = spark.createDataFrame([("Blue Cafe",), ("Cafe",), ("Green",)], "merchant string")
     got = sorted((r.merchant, r.place_id) for r in G.nearby_places(merchants, places).collect())
-    assert got == [("Blue Cafe", 1), ("Blue Cafe", 2), ("Cafe", 1), ("Cafe", 2), ("Cafe", 3)]
+    assert got == [("Blue Cafe", 1), ("Blue Cafe", 2), ("Blue Cafe", 3), ("Cafe", 1), ("Cafe", 2), ("Cafe", 3)]
 
 
 def test_dense_index(spark):
