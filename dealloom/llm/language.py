@@ -23,29 +23,32 @@ from dealloom.llm.shared import bound_batches
 
 UNDETERMINED = "und"
 ROUNDS = 4
-# Distinct words per language that the models are fitted on, the most frequent first.
-FITTED_WORDS = 20_000
 # Pieces seen less often than this in a language count as seen this often.
 FLOOR = 0.05
 # Keeps sums over long words within the range of doubles; divided out again.
 SCALE = 64.0
 REMEMBERED_WORDS = 400_000
-LONGEST_PIECE = 8
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 def letters_of(text: str | None) -> list[str]:
-    return _WORD.findall(text.lower()) if text else []
+    """The words of a text in small letters; numbers written as letters, such as fractions, are none."""
+    words = _WORD.findall(text.lower()) if text else []
+    return [w for w in words if w.isascii() or any(map(str.isalpha, w))]
 
 
 def public_pieces(model_path: str) -> list[bytes]:
-    """The pieces of a SentencePiece model as bytes, blanks as spaces, and every single byte."""
+    """The pieces of a SentencePiece model as bytes, blanks as spaces, and every single byte.
+
+    Pieces that no word in small letters can hold are left out, as they never match.
+    """
     from sentencepiece import SentencePieceProcessor
     model = SentencePieceProcessor(model_file=model_path)
     names = (model.id_to_piece(i) for i in range(model.get_piece_size())
              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
-    pieces = {name.replace("▁", " ").encode() for name in names}
-    return sorted({p for p in pieces if len(p) <= LONGEST_PIECE} | {bytes([b]) for b in range(256)})
+    pieces = {name.replace("▁", " ") for name in names}
+    fitting = {p.encode() for p in pieces if p == " " or _WORD.fullmatch(p.removeprefix(" ")) and p == p.lower()}
+    return sorted(fitting | {bytes([b]) for b in range(256)})
 
 
 class LanguageModel:
@@ -61,8 +64,8 @@ class LanguageModel:
         for _ in range(ROUNDS):
             counts = np.zeros_like(self.weights)
             for column, language in enumerate(self.languages):
-                common = words[language].most_common(FITTED_WORDS)
-                self._expect([w for w, _ in common], np.array([n for _, n in common], float), column, counts)
+                own = words[language]
+                self._expect(list(own), np.array(list(own.values()), float), column, counts)
             counts[:-1] += FLOOR
             counts[-1] = 0
             self.weights = counts / counts.sum(axis=0)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealloom.llm.blocks import key_runs, met_blocks
+from dealloom.llm.shared import kept_table
 from dealloom.llm.vectors import matrix, usable_vectors, usual_dimension
 
 TABLES, PROJECTIONS, CELLS = 2, 4, 4
@@ -155,11 +156,23 @@ def nearest_vectors(embeddings: DataFrame, is_query, neighbours: int = 20) -> Da
 
     kind = dict(able.dtypes)["vector"]
     laid = able.mapInPandas(_laid(index), f"vec_id long, vector {kind}, hash_table int, bucket int, home boolean, guest boolean")
-    found = (met_blocks(laid, ["hash_table", "bucket"], "vec_id", BLOCK_ROWS)
-             .mapInPandas(_ranked(neighbours), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    # A neighbour may come from every table, so as many copies are kept until they are merged.
-    merged = (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TABLES * neighbours)
-              .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
+
+    def candidates(rows: DataFrame) -> DataFrame:
+        found = (met_blocks(rows, ["hash_table", "bucket"], "vec_id", BLOCK_ROWS)
+                 .mapInPandas(_ranked(neighbours), "query_id long, vec_id long, score double"))
+        # A neighbour may come from every table, so as many copies are kept until they are merged.
+        return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TABLES * neighbours)
+                .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
+
+    merged = kept_table(candidates(laid))
+    # The buckets that a query visits may hold too few vectors. Such queries go on to all that are left.
+    full = merged.groupBy("query_id").count().where(F.col("count") >= min(neighbours, total - 1)).select(F.col("query_id").alias("vec_id"))
+    short = kept_table(able.where("is_query").select("vec_id").join(full, "vec_id", "left_anti"))
+    if total > 1 and not short.isEmpty():
+        rows = able.join(short.withColumn("guest", F.lit(True)), "vec_id", "left").select(
+            "vec_id", "vector", F.lit(0).alias("hash_table"), F.lit(0).alias("bucket"), F.lit(True).alias("home"),
+            F.coalesce("guest", F.lit(False)).alias("guest"))
+        merged = merged.join(short.withColumnRenamed("vec_id", "query_id"), "query_id", "left_anti").union(candidates(rows))
     return (merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
             .select("query_id", "rank", "vec_id", "score"))

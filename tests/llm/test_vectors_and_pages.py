@@ -62,6 +62,14 @@ def test_search_finds_most_neighbours_in_exact_order(spark, vectors):
     assert hits / 400 >= 0.9
 
 
+@pytest.mark.parametrize("count", [1, 2, 10, 19, 25])
+def test_small_tables_give_all_candidates(spark, count):
+    rows = [(i, [float(x) for x in np.random.default_rng(i).normal(size=8)]) for i in range(count)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_vectors(df, F.col("vec_id") >= 0, neighbours=20).groupBy("query_id").count().collect()
+    assert [r["count"] for r in got] == [min(20, count - 1)] * (count if count > 1 else 0)
+
+
 def test_pages_come_back_from_archives(spark):
     page = "<p>É long page</p>" * 80
     rows = [(1, "http://a.example/1", page), (5, None, page), (3, "http://a.example/ 3", page), (2, "u", "short"),
