@@ -7,6 +7,7 @@ table, and applies one operator with its production settings to a whole table.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +105,6 @@ def sampled_segmentations(spark: SparkSession, root: str, tokenizer_dir: str | N
     return segmented_documents(_table(spark, root, "documents"), _tokenizer("piece_bpe_32k.model", tokenizer_dir))
 
 
-def documents_with_surrogates(spark: SparkSession, root: str, key: str = "set a secret key here") -> DataFrame:
-    """All documents with personal data replaced by keyed surrogates."""
-    return with_surrogates(_table(spark, root, "documents"), key).select("doc_id", "text", "n_replaced")
+def documents_with_surrogates(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """All documents with personal data replaced by surrogates under ``key``, or else a key drawn for this run alone."""
+    return with_surrogates(_table(spark, root, "documents"), key or secrets.token_hex(32)).select("doc_id", "text", "n_replaced")

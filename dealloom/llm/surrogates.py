@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 
 from dealloom.llm.shared import stored_table
 
-MALE_TITLES = r"Mr|Herr|Monsieur|Señor|Sr|Господин"
-FEMALE_TITLES = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
+MALE_TITLES = r"Mr|MR|Dr|DR|Prof|Herr|Monsieur|Señor|Sr|Господин"
+FEMALE_TITLES = r"Mrs|MRS|Ms|MS|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 # Blanks and hyphens may join numbers to a run, but not a phone or social security number to what stands before it.
 NUMBER_END = r"(?!\w|-(?!\d))"
 NUMBERS = (rf"\d++{NUMBER_END}(?:(?:-| (?!\d{{3}}-\d{{2,3}}-\d{{4}}(?![\w-])))\d++{NUMBER_END})*+")
 # Layouts of card numbers within a run; group 1 is the number.
 CARD = r"(?<!\d)(?=(\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{1,7}|\d{4}([ -])\d{6}\3\d{4,5})(?!\d))"
+# A name may hold hyphens and apostrophes, but not the ending of a possessive.
+NAME = r"\p{Lu}(?:\p{L}|-(?=\p{L})|['’](?!s(?!\p{L}))(?=\p{L}))+"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # One alternative per kind; the first that matches at a place is taken.
 PATTERNS = {
@@ -41,12 +43,12 @@ PATTERNS = {
     "card": rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){NUMBERS}",
     "address": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)",
     "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "name": rf"(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}\p{{L}}+(?:-\p{{Lu}}\p{{L}}+)?(?: \p{{Lu}}\p{{L}}+(?:-\p{{Lu}}\p{{L}}+)?)?",
+    "name": rf"(?:{MALE_TITLES}|{FEMALE_TITLES})\.? {NAME}(?: {NAME})?",
 }
 # All kinds begin where no letter or digit stands before them.
 PATTERN = r"(?<![\p{L}\p{N}_])(?:" + "|".join(PATTERNS.values()) + ")"
 # Every match holds one of these; most texts hold none and are not searched further.
-SIGNS = rf"[0-9@=:]|(?=[MHFSГ])(?:{MALE_TITLES}|{FEMALE_TITLES})\.? "
+SIGNS = rf"[0-9@=:]|(?=[MHFSDPГ])(?:{MALE_TITLES}|{FEMALE_TITLES})\.? "
 
 GIVEN = {
     "male": "James Robert Thomas Daniel Martin Lukas Paul Felix Antoine Julien Hugo Carlos Diego Pablo Andrés Oliver",
