@@ -7,6 +7,7 @@ All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, under the key in SURROGATE_KEY."""
-    replaced = with_surrogates(docs, os.environ.get("SURROGATE_KEY", "set a secret key here"))
+    """Put surrogates in place of personal data, under the key in SURROGATE_KEY or else one drawn for this run alone."""
+    replaced = with_surrogates(docs, os.environ.get("SURROGATE_KEY") or secrets.token_hex(32))
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
