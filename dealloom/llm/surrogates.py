@@ -9,8 +9,9 @@ surrogate, so mentions that belong together still do; names found after a title
 are also replaced where they stand alone in the same text.
 
 Two units could meet in one surrogate, or a surrogate could be somebody's real
-data. Such units, few if any, are found by grouping and try again; only texts
-that hold one of them are joined with the attempt numbers.
+data. Such units are found by grouping and try again; only texts that hold one
+of them are joined with the attempt numbers. The tables written for this hold
+keyed hashes, never a unit or its surrogate.
 """
 
 from __future__ import annotations
@@ -31,18 +32,26 @@ NUMBERS = (rf"\d++{NUMBER_END}(?:(?:-| (?!\d{{3}}-\d{{2,3}}-\d{{4}}(?![\w-])))\d
 CARD = r"(?<!\d)(?=(\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{1,7}|\d{4}([ -])\d{6}\3\d{4,5})(?!\d))"
 # A name may hold hyphens and apostrophes, but not the ending of a possessive.
 NAME = r"\p{Lu}(?:\p{L}|-(?=\p{L})|['’](?!s(?!\p{L}))(?=\p{L}))+"
+# Addresses in use begin with these four digits; times and ratios don't.
+HEX_ADDRESS = (r"(?i:[23][0-9a-f]{3}|f[cde][0-9a-f]{2})(?i:(?::[0-9a-f]{1,4}){7}|(?::[0-9a-f]{1,4}){0,5}:(?::[0-9a-f]{1,4}){1,6}"
+               r"|(?::[0-9a-f]{1,4}){2,6}::)(?![\w:])")
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # One alternative per kind; the first that matches at a place is taken.
 PATTERNS = {
     "secret": r"(?i:(?:password|passwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}[\"']?)[^\s\"'<>]{8,}+",
     "access_key": r"AKIA[0-9A-Z]{16}\b",
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "hex_address": rf"(?<![\w:.]){HEX_ADDRESS}",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
-             r"|(?<![\w+(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\w.-])\d{3}([.-])\d{3}\1\d{4}(?![\w-])",
+             r"|(?<![\w+(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\w.-])\d{3}([.-])\d{3}\1\d{4}(?![\w-])"
+             # With blanks only, where no other number stands beside it.
+             r"|(?<![\w.-])(?<!\d[ -])(?:[2-9]\d\d [2-9]\d\d|[3689]\d{3}) \d{4}(?![\w-]| \d)",
     "social": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){NUMBERS}",
     "address": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)",
-    "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
+               # In small letters all groups but the bank's hold digits, as words would fit otherwise.
+               r"|(?=[a-z]{2}\d\d(?: ?[a-z0-9]){11})[a-z]{2}\d{2}(?: ?[a-z]{4})?(?: ?(?=[a-z]*\d)[a-z0-9]{4}){2,7}(?: ?[a-z0-9]{1,3})?\b",
     "name": rf"(?:{MALE_TITLES}|{FEMALE_TITLES})\.? {NAME}(?: {NAME})?",
 }
 # All kinds begin where no letter or digit stands before them.
@@ -64,6 +73,8 @@ FAMILY = {
 }
 # Names that the lists cannot serve are built from syllables, with an ending of their kind.
 SYLLABLES = {"latin": "ba de fi go ka le mi no pa re si to va we li du", "cyrillic": "ба де ви го ка ле ми но па ре си то ва зе ли ду"}
+# Attempts whose outcomes are hashed at once.
+TRIES = 6
 ENDINGS = {"given_male": "n", "given_female": "na", "given_male_cyrillic": "н", "given_female_cyrillic": "на",
            "family_latin": "ner", "family_cyrillic": "ков"}
 
@@ -150,6 +161,7 @@ def surrogate(kind: Column, unit: Column, attempt: Column, key: str) -> Column:
                                             F.lit(".example.org")))
             .when(kind == "card", _card(unit, seed))
             .when(kind == "address", _address(seed))
+            .when(kind == "hex_address", F.concat(F.left(unit, F.lit(1)), F.substr(_masked(unit, seed, hexadecimal=True), F.lit(2))))
             .when(kind.startswith("given") | kind.startswith("family"), _name(kind, seed, attempt))
             .when(kind == "phone", F.concat(F.regexp_replace(F.concat(F.regexp_extract(unit, r"^(\+\d{1,3}(?=[ .(-]))?", 0), _masked(
                 F.regexp_replace(unit, r"^\+\d{1,3}(?=[ .(-])", ""), seed)), r"^(\+?[ (]*)0", "$12"),
@@ -191,8 +203,9 @@ def _found(match: Column) -> Column:
     shapes = {
         "access_key": match.rlike(r"^AKIA[0-9A-Z]{16}$"), "email": match.contains("@"),
         "address": match.rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$"), "social": match.rlike(r"^\d{3}-\d{2}-\d{4}$"),
-        "phone": match.rlike(r"^[+(]|^\d{3}([.-])\d{3}\1\d{4}$"), "card": match.rlike(r"^[\d -]+$"),
-        "account": match.rlike(r"^[A-Z]{2}\d\d"),
+        "hex_address": match.rlike(rf"^{HEX_ADDRESS}$"),
+        "phone": match.rlike(r"^[+(]|^\d{3}([ .-])\d{3}\1\d{4}$|^\d{4} \d{4}$"), "card": match.rlike(r"^[\d -]+$"),
+        "account": match.rlike(r"^[A-Za-z]{2}\d\d"),
     }
     kind = reduce(lambda rest, item: F.when(item[1], item[0]).otherwise(rest), reversed(shapes.items()), F.lit("name"))
     secret, value = match.rlike(head), F.regexp_replace(match, head, "")
@@ -210,83 +223,103 @@ def _matches(text: Column) -> Column:
     return F.when(text.rlike(SIGNS), F.transform(F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)), _found))
 
 
+def _hidden(key: str, *values: Column) -> Column:
+    """A keyed hash that stands for some values in stored tables."""
+    return F.left(F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit("hidden"), *values), 256), F.lit(32))
+
+
 def _retries(units: DataFrame, key: str) -> DataFrame | None:
     """Attempt numbers of the units whose first surrogates are not theirs alone; None if there are none.
 
-    ``units`` holds each kind and unit once. Of units that meet in a surrogate,
-    the smallest keeps it.
+    ``units`` holds kinds and units, repeated or not. Returned and stored are
+    only keyed hashes. Of units that meet in a surrogate, that with the smallest
+    hash keeps it.
     """
-    real = units.select(F.col("unit").alias("surrogate")).distinct()
-    settled, open_units, attempt = None, units, 0
+    kind, unit = F.col("kind"), F.col("unit")
+    units = units.distinct().withColumn("id", _hidden(key, kind, unit))
+    real, settled, left, attempt = None, None, None, 0
     while True:
-        tried = open_units.withColumn("attempt", F.lit(attempt)).withColumn(
-            "surrogate", surrogate(F.col("kind"), F.col("unit"), F.lit(attempt), key))
-        free = tried.join(real, "surrogate", "left_anti")
+        if attempt % TRIES == 0:
+            again = units if left is None else units.join(left.select("id"), "id", "left_semi")
+            left = stored_table(again.select("id", _hidden(key, unit).alias("real"), F.transform(
+                F.sequence(F.lit(attempt), F.lit(attempt + TRIES - 1)),
+                lambda n: _hidden(key, surrogate(kind, unit, n, key))).alias("tries")), "hashed-units")
+            real = left.select(F.col("real").alias("hash")).distinct() if real is None else real
+        # One unit for each surrogate goes on to the joins, however many meet in it.
+        won = left.groupBy(F.col("tries")[attempt % TRIES].alias("hash")).agg(F.min("id").alias("id")).join(real, "hash", "left_anti")
         if settled is not None:
-            free = free.join(settled.select("surrogate"), "surrogate", "left_anti")
-        won = free.groupBy("surrogate").agg(F.min(F.struct("kind", "unit")).alias("w")).select(
-            "w.kind", "w.unit", F.lit(attempt).alias("attempt"), "surrogate")
-        won = stored_table(won, "surrogates")
-        lost = stored_table(open_units.join(won, ["kind", "unit"], "left_anti"), "collisions")
+            won = won.join(settled.select("hash"), "hash", "left_anti")
+        won = stored_table(won.select("id", F.lit(attempt).alias("attempt"), "hash"), "hashed-surrogates")
+        left = stored_table(left.join(won, "id", "left_anti"), "hashed-collisions")
         settled = won if settled is None else settled.union(won)
-        if lost.isEmpty():
-            return settled.where("attempt > 0").drop("surrogate") if attempt else None
-        open_units, attempt = lost, attempt + 1
+        if left.isEmpty():
+            return settled.where("attempt > 0").drop("hash") if attempt else None
+        attempt += 1
 
 
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal data in ``text`` by surrogates; all columns stay, and ``n_replaced`` is added.
 
     Found are e-mail and IP addresses, phone, card, account and social security
-    numbers, credentials, and names after a title with their other mentions. Card numbers count only with a
-    valid check digit. ``key`` should be secret: whoever knows it can test
-    guesses. Texts without such data, null and empty texts come out unchanged.
-    Repeated rows are replaced alike, and an ``n_replaced`` column of the input
-    is overwritten. An empty table gives an empty result.
+    numbers, credentials, and names after a title with their other mentions. Card
+    numbers count only with a valid check digit. A name has one surrogate within a
+    text, also where it is one person's given and another's family name; only a
+    given name after titles of both genders has one for each. ``key`` should be
+    secret: whoever knows it can test guesses. Texts without such data, null and
+    empty texts come out unchanged. Repeated rows are replaced alike, and an
+    ``n_replaced`` column of the input is overwritten. An empty table gives an
+    empty result.
     """
-    found = _matches(F.col("text"))
-    each = docs.select(F.explode(F.flatten(found)).alias("u")).where("u.kind is not null").select("u.kind", "u.unit")
-    retries = _retries(stored_table(each.distinct(), "entities"), key)
+    # Working columns begin with more underscores than any column of the input.
+    mark = "_" * (1 + max(len(c) - len(c.lstrip("_")) for c in docs.columns))
+    text_id, tried, found, names, mention, between = (mark + c for c in ("text", "tried", "found", "names", "mention", "between"))
+    matches = _matches(F.col("text"))
+    each = docs.select(F.explode(F.flatten(matches)).alias("u")).where("u.kind is not null").select("u.kind", "u.unit")
+    retries = _retries(each, key)
 
     attempts = F.lit(None).cast("map<string,int>")
     if retries is not None:
         # Texts are named by their hash: equal texts hold the same units.
-        held = docs.select(F.xxhash64("text").alias("_text"), F.explode(F.flatten(found)).alias("u")).where(
-            "u.kind is not null").select("_text", "u.kind", "u.unit").distinct()
-        by_text = stored_table(held.join(retries, ["kind", "unit"]).groupBy("_text").agg(F.map_from_entries(F.collect_list(
-            F.struct(F.concat_ws("\x1f", "kind", "unit"), "attempt"))).alias("_attempts")), "retries")
-        docs = docs.withColumn("_text", F.xxhash64("text")).join(by_text, "_text", "left").drop("_text")
-        attempts = F.col("_attempts")
+        held = docs.select(F.xxhash64("text").alias(text_id), F.explode(F.flatten(matches)).alias("u")).where(
+            "u.kind is not null").select(text_id, _hidden(key, F.col("u.kind"), F.col("u.unit")).alias("id")).distinct()
+        by_text = stored_table(held.join(retries, "id").groupBy(text_id).agg(F.map_from_entries(F.collect_list(
+            F.struct("id", "attempt"))).alias(tried)), "hashed-retries")
+        docs = docs.withColumn(text_id, F.xxhash64("text")).join(by_text, text_id, "left").drop(text_id)
+        attempts = F.col(tried)
+
+    def new(kind: Column, unit: Column) -> Column:
+        return surrogate(kind, unit, F.coalesce(attempts[_hidden(key, kind, unit)], F.lit(0)), key)
 
-    def new(u: Column) -> Column:
-        name = F.concat_ws("\x1f", u["kind"], u["unit"])
-        return surrogate(u["kind"], u["unit"], F.coalesce(attempts[name], F.lit(0)), key)
+    def name_of(unit: Column) -> Column:
+        """The surrogate of a name that stands alone or as a family name; as a given name it comes first."""
+        return F.array_max(F.filter(F.col(names), lambda n: n["unit"] == unit))["new"]
 
     def replaced(match: Column) -> Column:
-        return F.array_join(F.transform(match, lambda u: F.concat(u["before"], F.when(u["kind"].isNull(), "").otherwise(new(u)))), "")
+        return F.array_join(F.transform(match, lambda u: F.concat(u["before"], F.when(u["kind"].isNull(), "").when(
+            u["kind"].startswith("family"), name_of(u["unit"])).otherwise(new(u["kind"], u["unit"])))), "")
 
     def renamed(gap: Column) -> Column:
         """Text between matches, with the names found anywhere in the document replaced."""
-        def one(name: Column) -> Column:
-            return F.array_min(F.filter(F.col("_names"), lambda n: n["unit"] == name))["new"]
-        parts = F.zip_with(F.split(gap, F.col("_mention"), -1), F.transform(F.regexp_extract_all(gap, F.col("_mention"), F.lit(0)), one),
+        parts = F.zip_with(F.split(gap, F.col(mention), -1), F.transform(F.regexp_extract_all(gap, F.col(mention), F.lit(0)), name_of),
                            lambda text, name: F.concat(text, F.coalesce(name, F.lit(""))))
-        return F.when(F.col("_mention").isNull(), gap).otherwise(F.array_join(parts, ""))
+        return F.when(F.col(mention).isNull(), gap).otherwise(F.array_join(parts, ""))
 
-    units = F.filter(F.flatten("_found"), lambda u: u["kind"].isNotNull())
-    names = F.array_distinct(F.transform(F.filter(units, lambda u: u["kind"].rlike("^(given|family)_")),
-                                         lambda u: F.struct(u["unit"].alias("unit"), u["kind"].alias("kind"))))
+    units = F.filter(F.flatten(found), lambda u: u["kind"].isNotNull())
+    own = F.array_distinct(F.transform(F.filter(units, lambda u: u["kind"].rlike("^(given|family)_")),
+                                       lambda u: F.struct(u["unit"].alias("unit"), u["kind"].alias("kind"))))
     # In falling order a double name comes before its first part.
-    mention = F.concat(F.lit(r"(?<![\p{L}\p{N}_])(?:"), F.array_join(F.sort_array(F.col("_names")["unit"], asc=False), "|"),
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}_])(?:"), F.array_join(F.sort_array(F.col(names)["unit"], asc=False), "|"),
                        F.lit(r")(?![\p{L}\p{N}_])"))
-    joined = F.array_join(F.zip_with(F.transform("_between", renamed), F.transform(F.col("_found"), replaced),
+    joined = F.array_join(F.zip_with(F.transform(between, renamed), F.transform(found, replaced),
                                      lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
-    mentions = F.when(F.col("_mention").isNull(), 0).otherwise(
-        F.aggregate("_between", F.lit(0), lambda n, gap: n + F.regexp_count(gap, F.col("_mention"))))
-    return (docs.withColumn("_found", found)
-            .withColumn("_names", F.transform(names, lambda u: F.struct(u["unit"].alias("unit"), u["kind"].alias("kind"), new(u).alias("new"))))
-            .withColumn("_mention", F.when(F.size("_names") > 0, mention))
-            .withColumn("_between", F.when(F.size("_found") > 0, F.split(F.col("text"), PATTERN, -1)))
-            .withColumn("text", F.when(F.size("_found") > 0, joined).otherwise(F.col("text")))
+    mentions = F.when(F.col(mention).isNull(), 0).otherwise(
+        F.aggregate(between, F.lit(0), lambda n, gap: n + F.regexp_count(gap, F.col(mention))))
+    return (docs.withColumn(found, matches)
+            .withColumn(names, F.transform(own, lambda u: F.struct(
+                # "given" sorts after "family".
+                u["unit"].alias("unit"), u["kind"].alias("kind"), new(u["kind"], u["unit"]).alias("new"))))
+            .withColumn(mention, F.when(F.size(names) > 0, pattern))
+            .withColumn(between, F.when(F.size(found) > 0, F.split(F.col("text"), PATTERN, -1)))
+            .withColumn("text", F.when(F.size(found) > 0, joined).otherwise(F.col("text")))
             .withColumn("n_replaced", F.coalesce(F.size(units) + mentions, F.lit(0)))
-            .drop("_found", "_attempts", "_names", "_mention", "_between"))
+            .drop(found, tried, names, mention, between))
