@@ -172,8 +172,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2021-04-01T00:00:
 
     ``pages`` needs ``page_id`` (long), ``url`` and ``html``; other columns are
     ignored. Of pages with equal payloads of at least ``revisit_bytes`` bytes,
-    that with the largest id is written whole and the others refer to it. Null
-    html is an empty payload; a null url or page_id is left out of the record.
+    that with the largest id is written whole and the others refer to it, those
+    without an id too; if none has an id, all are written whole. Null html is an
+    empty payload; a null url or page_id is left out of the record.
     An empty table writes no file.
     """
     spark = pages.sparkSession
@@ -189,9 +190,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2021-04-01T00:00:
 
     large = page.where(F.length("payload") >= revisit_bytes).select("page_id", "digest")
     whole = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = (large.join(whole, "digest").where("page_id < refers_to")
-                .select("page_id", "digest", "refers_to").distinct())
-    records = page.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to")
+    revisits = (large.join(whole, "digest").where("page_id < refers_to or page_id is null")
+                .select(F.col("page_id").alias("revisit"), F.col("digest").alias("equal"), "refers_to").distinct())
+    records = page.join(revisits, page["page_id"].eqNullSafe(revisits["revisit"]) & (page["digest"] == revisits["equal"]),
+                        "left").select("page_id", "url", "payload", "refers_to")
     return kept_table(records.mapInPandas(_write(folder, dictionary, date), "file string, records long"))
 
 

@@ -87,6 +87,14 @@ def test_pages_come_back_from_archives(spark):
     assert archived_pages(df.where("false")).count() == 0
 
 
+def test_pages_without_id_refer_to_equal_pages(spark):
+    page, other = "<p>A long page</p>" * 80, "<p>Another page</p>" * 80
+    rows = [(1, page), (None, page), (None, page), (2, page), (None, other), (None, other)]
+    got = archived_pages(spark.createDataFrame([(i, "u", h) for i, h in rows], "page_id long, url string, html string")).collect()
+    found = sorted((r.page_id or 0, r.record_type, r.refers_to or 0, r.payload_digest == hashlib.sha1(page.encode()).hexdigest()) for r in got)
+    assert found == [(0, "response", 0, False)] * 2 + [(0, "revisit", 2, True)] * 2 + [(1, "revisit", 2, True), (2, "response", 0, True)]
+
+
 def test_damaged_records_are_refused():
     record = warc_record(1, "u", b"payload", None, "2021-04-01T00:00:00Z")
     assert parse_record(record)["payload"] == b"payload"
