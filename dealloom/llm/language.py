@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from dealloom.llm.lattice import PieceTable, cut_long, equal_lengths
+from dealloom.llm.lattice import LONGEST, PieceTable, equal_lengths
 from dealloom.llm.shared import bound_batches
 
 UNDETERMINED = "und"
@@ -72,10 +72,9 @@ class LanguageModel:
 
     def _expect(self, words: list[str], times: np.ndarray, column: int, counts: np.ndarray) -> None:
         """Add how often each piece is expected in ``words`` to a language's counts."""
-        parts = [(part, n) for word, n in zip(words, times) for part in cut_long(b" " + word.encode())]
+        strings = [b" " + word.encode() for word in words]
         weights = self.weights[:, column] * SCALE ** np.r_[[len(p) for p in self.table.pieces], 0]
-        seen = np.array([n for _, n in parts])
-        for own, codes in equal_lengths([p for p, _ in parts]):
+        for own, codes in equal_lengths(strings):
             start, end, piece = self.table.spans(codes)
             chance = weights[piece]
             ahead, behind = np.zeros((2, len(own), codes.shape[1] + 1))
@@ -84,15 +83,24 @@ class LanguageModel:
                 ahead[:, end[k]] += ahead[:, start[k]] * chance[:, k]
             for k in np.lexsort((end, start))[::-1]:
                 behind[:, start[k]] += behind[:, end[k]] * chance[:, k]
-            share = ahead[:, start] * chance * behind[:, end] / ahead[:, -1:] * seen[own][:, None]
+            share = ahead[:, start] * chance * behind[:, end] / ahead[:, -1:] * times[own][:, None]
             counts[:, column] += np.bincount(piece.ravel() % len(counts), share.ravel(), len(counts))
+        for string, n in zip(strings, times):
+            if len(string) > LONGEST:
+                start, end, piece, share = self.table.shares(string, np.log(self.weights[:-1, column]))
+                reached = np.zeros(len(string) + 1)
+                reached[0] = n
+                for k in range(len(start)):
+                    share[k] *= reached[start[k]]
+                    reached[end[k]] += share[k]
+                counts[:, column] += np.bincount(piece, share, len(counts))
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Each word's log probability in each language, over all segmentations."""
-        parts = [(i, part) for i, word in enumerate(words) for part in cut_long(b" " + word.encode())]
+        strings = [b" " + word.encode() for word in words]
         weights = self.weights * SCALE ** np.r_[[len(p) for p in self.table.pieces], 0][:, None]
-        out, owner = np.zeros((len(words), len(self.languages))), np.array([i for i, _ in parts])
-        for own, codes in equal_lengths([p for _, p in parts]):
+        out = np.zeros((len(words), len(self.languages)))
+        for own, codes in equal_lengths(strings):
             start, end, piece = self.table.spans(codes)
             length = codes.shape[1]
             sums, scaled = np.zeros((length + 1, len(own), len(self.languages))), np.zeros((len(own), 1))
@@ -104,7 +112,10 @@ class LanguageModel:
                     top = sums[end[k]].max(axis=1, keepdims=True)
                     sums[max(0, end[k] - self.table.longest):end[k] + 1] /= top
                     scaled += np.log(top)
-            np.add.at(out, owner[own], np.log(sums[length]) + scaled - length * np.log(SCALE))
+            out[own] = np.log(sums[length]) + scaled - length * np.log(SCALE)
+        for i, string in enumerate(strings):
+            if len(string) > LONGEST:
+                out[i] = self.table.log_sums(string, np.log(self.weights[:-1]))
         return out
 
     def text_scores(self, texts: list[list[str]]) -> np.ndarray:

@@ -2,17 +2,20 @@
 
 Strings of equal length are handled together: every span short enough to be a
 piece is looked up at once by a rolling hash, and sums over all segmentations
-run along the length of the strings, not string by string.
+run along the length of the strings, not string by string. The few strings that
+are too long for this are walked through one by one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from dealloom.llm.shingles import mix
 
 _BASE = 0x9E3779B97F4A7C15
-# Longer strings are cut here; no piece spans a cut.
+# Strings up to this many bytes are handled together.
 LONGEST = 512
 GROUP = 4_000
 
@@ -50,7 +53,9 @@ class PieceTable:
     def spans(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every span's start, end and, per string, its piece id; ordered by end."""
         length = codes.shape[1]
-        start, end = np.array([(i, j) for j in range(1, length + 1) for i in range(max(0, j - self.longest), j)]).T
+        each = np.minimum(np.arange(1, length + 1), self.longest)
+        end = np.repeat(np.arange(1, length + 1), each)
+        start = np.arange(len(end)) - np.repeat(np.cumsum(each), each) + end
         # One row per span, so that what is done span by span reads memory in order.
         sums = np.ascontiguousarray(self._sums(codes).T)
         keys = mix((sums[end] - sums[start]) * self.down[start][:, None])
@@ -68,19 +73,53 @@ class PieceTable:
         flat[rest] = -1
         return start, end, found.T
 
+    def pieces_in(self, data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Starts, ends and ids of all pieces in a string of any length, ordered by end, some hundred bytes at a time."""
+        step = LONGEST - self.longest
+        for at in range(0, len(data), step):
+            # Pieces that end here may begin before.
+            base = max(0, at - self.longest)
+            start, end, piece = self.spans(np.frombuffer(data[base:at + step], np.uint8)[None])
+            own = (piece[0] >= 0) & (end > at - base)
+            yield start[own] + base, end[own] + base, piece[0][own]
+
+    def log_sums(self, data: bytes, logs: np.ndarray) -> np.ndarray:
+        """A string's log probability over all segmentations, for each column of the pieces' log probabilities."""
+        kept = self.longest + 1
+        ahead = np.zeros((kept, logs.shape[1]))
+        for start, end, piece in self.pieces_in(data):
+            chance, place, cuts = logs[piece], start % kept, _runs(end)
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                ahead[end[a] % kept] = np.logaddexp.reduce(ahead[place[a:b]] + chance[a:b], axis=0)
+        return ahead[len(data) % kept]
+
+    def shares(self, data: bytes, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Starts, ends and ids of all pieces in a string, ordered by start, with each one's share of all ways on from there."""
+        start, end, piece = map(np.concatenate, zip(*self.pieces_in(data)))
+        order = np.lexsort((end, start))
+        start, end, piece = start[order], end[order], piece[order]
+        share, behind, cuts = logs[piece], np.zeros(len(data) + 1), _runs(start)
+        for a, b in zip(cuts[-2::-1], cuts[:0:-1]):
+            share[a:b] += behind[end[a:b]]
+            behind[start[a]] = np.logaddexp.reduce(share[a:b])
+        return start, end, piece, np.exp(share - behind[start])
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin, and the end of the last."""
+    return np.flatnonzero(np.r_[True, values[1:] != values[:-1], True])
+
 
 def equal_lengths(strings: list[bytes]):
-    """Groups of strings of one length: their positions and their bytes as a matrix."""
+    """Groups of strings of one length up to ``LONGEST``: their positions and their bytes as a matrix."""
     sizes = np.array([len(s) for s in strings])
     order = np.argsort(sizes, kind="stable")
+    order = order[:np.searchsorted(sizes[order], LONGEST, side="right")]
+    if not len(order):
+        return
     cuts = np.flatnonzero(np.diff(sizes[order])) + 1
     for same in np.split(order, cuts):
         for at in range(0, len(same), GROUP):
             part = same[at:at + GROUP]
             codes = np.frombuffer(b"".join(strings[i] for i in part), np.uint8)
             yield part, codes.reshape(len(part), -1)
-
-
-def cut_long(data: bytes) -> list[bytes]:
-    """A string in parts of at most ``LONGEST`` bytes."""
-    return [data[i:i + LONGEST] for i in range(0, len(data), LONGEST)]

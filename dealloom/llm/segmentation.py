@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealloom.llm.lattice import PieceTable, cut_long, equal_lengths, LONGEST
+from dealloom.llm.lattice import LONGEST, PieceTable, equal_lengths
 from dealloom.llm.shared import bound_batches
 from dealloom.llm.shingles import mix
 
@@ -106,6 +106,14 @@ class WordLattices:
             follows.append(base + end[edge])
             pieces.append(piece[edge, word])
             shares.append(share[edge, word])
+        for base, word in zip(self.begin, words):
+            if len(word) > LONGEST:
+                start, end, piece, share = vocabulary.table.shares(word, np.log(vocabulary.weights[:-1]))
+                some = share > 0
+                nodes.append(base + start[some])
+                follows.append(base + end[some])
+                pieces.append(piece[some])
+                shares.append(share[some])
         node, share = np.concatenate(nodes), np.concatenate(shares)
         follow = np.concatenate(follows)
         # A node's likeliest edges come first, so most draws end at once; of equals, the shorter.
@@ -206,14 +214,8 @@ class TextSearch:
 
 
 def distinct_words(texts: list[bytes]) -> tuple[list[bytes], list[np.ndarray]]:
-    """The distinct words of some texts, and each text as positions among them.
-
-    Every word but the rest of one that was cut for its length begins with a blank, which is left out of its name.
-    """
+    """The distinct words of some texts, without the blank before each, and each text as positions among them."""
     parts = pc.split_pattern(pa.array(texts, pa.large_binary()), " ")
-    if pc.max(pc.binary_length(parts.flatten())).as_py() >= LONGEST:
-        parts = pa.array([[piece[1:] if i == 0 else b"\n " + piece for part in text.split(b" ")
-                           for i, piece in enumerate(cut_long(b" " + part))] for text in texts], pa.list_(pa.large_binary()))
     words = parts.flatten().dictionary_encode()
     own = np.split(words.indices.to_numpy().astype(np.int64), parts.offsets.to_numpy()[1:-1])
     return words.dictionary.to_pylist(), [w if text else w[:0] for w, text in zip(own, texts)]
@@ -230,7 +232,7 @@ def sample_segmentations(texts: list[bytes], seeds: np.ndarray, vocabulary: Voca
     words, own = distinct_words(texts)
     searches = [TextSearch(w, int(seed), samples) for w, seed in zip(own, seeds)]
     empty = (np.zeros(0, np.int32), 0.0, 1.0)
-    graph = WordLattices([word[2:] if word.startswith(b"\n ") else b" " + word for word in words], vocabulary)
+    graph = WordLattices([b" " + word for word in words], vocabulary)
     for turn in range(samples):
         active, heads = [], []
         for search in searches:
