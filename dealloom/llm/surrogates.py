@@ -241,6 +241,8 @@ def _retries(units: DataFrame, key: str) -> DataFrame | None:
     while True:
         if attempt % TRIES == 0:
             again = units if left is None else units.join(left.select("id"), "id", "left_semi")
+            # Hashing costs far more than the units' few bytes suggest, so they are spread by number, not by size.
+            again = again.repartition(int(units.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
             left = stored_table(again.select("id", _hidden(key, unit).alias("real"), F.transform(
                 F.sequence(F.lit(attempt), F.lit(attempt + TRIES - 1)),
                 lambda n: _hidden(key, surrogate(kind, unit, n, key))).alias("tries")), "hashed-units")
