@@ -17,7 +17,7 @@ from dealloom.llm.embedding_links import linked_embeddings
 from dealloom.llm.near_duplicates import near_duplicate_groups
 from dealloom.llm.packing import packed_pieces
 from dealloom.llm.segmentation import segmented_documents
-from dealloom.llm.shared import fold
+from dealloom.llm.shared import fold, stored_table
 from dealloom.llm.surrogates import with_surrogates
 from dealloom.llm.training import labelled_sample
 from dealloom.llm.vector_search import nearest_vectors
@@ -65,12 +65,10 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """The quality of every document; the fifth of the labels that is held out takes no part in training."""
+    """The quality of every document; learnt from all labels but the fifth that is held out."""
     labels = _table(spark, root, "labels").where(fold("doc_id", 5) != 0).select("doc_id", F.col("quality").alias("label"))
-    documents = _table(spark, root, "documents")
-    sample = labelled_sample(documents, labels)
-    poor = labels.agg(F.avg((F.col("label") == 0).cast("double"))).first()[0] or 0.0
-    model = quality.train(sample["text"].tolist(), sample["label"].to_numpy(), poor)
+    documents = stored_table(quality.measured_documents(_table(spark, root, "documents")), "quality")
+    model = quality.train_on_documents(documents, labels)
     return quality.score_quality(documents, model).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
         (F.col("score") >= quality.CUT).cast("int").alias("predicted"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from dealloom.llm import jobs, language
+from dealloom.llm import jobs, language, quality
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
@@ -53,6 +53,33 @@ def test_held_out_labels_take_no_part(spark, tables, job, folds, held, cut):
     assert np.mean(unseen) > 0.9
 
 
+def test_quality_learns_from_every_label(spark, tmp_path):
+    """Made-up texts whose noise and quality overlap, more of each label than any sample would need."""
+    rng = np.random.default_rng(2)
+    good = rng.integers(0, 2, 6_000)
+    texts = [" ".join([*rng.choice(WORDS["en"].split(), 8), *["#$%"] * rng.binomial(6, 0.3 if g else 0.6)]) for g in good]
+    spark.createDataFrame([(i, t, "en", "s", 1) for i, t in enumerate(texts)], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(g), 0) for i, g in enumerate(good)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    learnt = [i for i in range(len(texts)) if remainder(i, 5)]
+    model = quality.train([texts[i] for i in learnt], good[learnt], poor_share=float((good[learnt] == 0).mean()))
+    want = model.scores(np.array([quality.measures(t) for t in texts]))
+    got = [r.score for r in jobs.document_quality(spark, str(tmp_path)).orderBy("doc_id").collect()]
+    assert np.allclose(got, want, rtol=0, atol=1e-9)
+
+
+def test_pair_loss_is_that_of_listed_pairs():
+    rng = np.random.default_rng(3)
+    good = rng.integers(0, 2, 400)
+    table = rng.normal(size=(400, len(quality.MEASURES))) + 0.5 * good[:, None] * rng.normal(size=len(quality.MEASURES))
+    model = quality.QualityModel(lambda function, combine: function(table, good))
+    x = model.standard(table)
+    apart = (x[good == 1][:, None] - x[good == 0][None]).reshape(-1, len(quality.MEASURES))
+    slope = -apart.T @ (1 / (1 + np.exp(apart @ model.weights))) / len(apart) + quality.PENALTY * model.weights
+    assert np.abs(model.weights).max() > 0.1 and np.abs(slope).max() < 1e-3
+    poor = (good == 0).sum()
+    assert (x @ model.weights <= model.cut).sum() == poor
+
+
 def test_languages_of_held_out_documents(spark, tables):
     plain, _, rows = tables
     lang = {r[0]: r[2] for r in rows}
