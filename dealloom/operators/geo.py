@@ -151,7 +151,8 @@ def nearby_places(merchants: DataFrame, places: DataFrame, centre: tuple[float,
 
     Whatever a merchant shares with a place, the place is among the first ``most``
     of the token that ranks it. So each token keeps only these, and a common one
-    such as 'cafe' costs no more than others.
+    such as 'cafe' costs no more than others. Where one token alone gives a merchant
+    ``most`` places, its more common tokens can't add any and are left out.
     """
     lat0, lng0 = centre
     dlat = radius_m / 111_000.0
@@ -166,11 +167,17 @@ def nearby_places(merchants: DataFrame, places: DataFrame, centre: tuple[float,
     frequency = tokens.groupBy("token").agg(F.count("*").alias("held_by"))
     nearest = Window.partitionBy("token").orderBy("distance_m", "place_id")
     first = tokens.withColumn("place_no", F.row_number().over(nearest)).where(F.col("place_no") <= most).join(frequency, "token")
+    listed = first.groupBy("token", "held_by").agg(F.collect_set(F.struct("held_by", "distance_m", "place_id")).alias("places"))
     keyword = F.replace(T.search_keyword(F.col("merchant")), F.lit("%20"), F.lit(" "))
     asked = merchants.select(F.col(name_col).alias("merchant")).distinct() \
         .select("merchant", F.explode(F.array_distinct(T.tokens(keyword))).alias("token"))
-    found = asked.join(first, "token").groupBy("merchant", "place_id", "distance_m").agg(F.min("held_by").alias("held_by"))
-    ranked = Window.partitionBy("merchant").orderBy("held_by", "distance_m", "place_id")
-    best = found.withColumn("candidate_no", F.row_number().over(ranked)).where(F.col("candidate_no") <= most)
-    return best.drop("distance_m", "held_by").join(near, "place_id").select(
+    useful = asked.join(listed.select("token", "held_by", (F.size("places") == most).alias("is_full")), "token")
+    useful = useful.withColumn("enough", F.min(F.when(F.col("is_full"), F.col("held_by"))).over(Window.partitionBy("merchant"))) \
+        .where("enough IS NULL OR held_by <= enough").select("merchant", "token")
+    # Lists travel whole, and places get their other columns last, so that few and narrow rows are shuffled.
+    found = useful.join(listed, "token").groupBy("merchant").agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("places"))
+    ranked = F.array_distinct(F.transform("places", lambda p: F.struct(p["distance_m"], p["place_id"])))
+    best = found.select("merchant", F.posexplode(F.slice(ranked, 1, most)).alias("pos", "place")) \
+        .select("merchant", F.col("place.place_id").alias("place_id"), (F.col("pos") + 1).alias("candidate_no"))
+    return best.join(near, "place_id").select(
         "merchant", "place_id", "name", "vicinity", "types", "latitude", "longitude", "distance_m", "candidate_no")

@@ -129,6 +129,35 @@ def test_nearby_places_matches_brute_force(spark):
     assert got == [("Blue Cafe", 1), ("Blue Cafe", 2), ("Blue Cafe", 3), ("Cafe", 1), ("Cafe", 2), ("Cafe", 3)]
 
 
+def shuffled_rows(df):
+    """How many rows all shuffles of a query write."""
+    df.collect()
+    plans, total = [df._jdf.queryExecution().executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        elif not kind.startswith("Reused"):
+            if kind == "ShuffleExchangeExec":
+                total += plan.metrics().apply("shuffleRecordsWritten").value()
+            plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return total
+
+
+def test_nearby_places_shuffles_few_rows_beyond_its_result(spark):
+    places = spark.createDataFrame(
+        [(i, f"{kind} Lane Corner", "v", [], 1.29 + i / 1e5, 103.84) for i, kind in enumerate(["Cafe"] * 100 + ["Bar"] * 90)],
+        "place_id long, name string, vicinity string, types array<string>, latitude double, longitude double")
+    merchants = spark.createDataFrame([(f"Cafe Lane Corner {i}",) for i in range(200)], "merchant string")
+    found = G.nearby_places(merchants, places)
+    assert found.count() == 200 * 60
+    assert {r.place_id for r in found.collect()} <= set(range(100))
+    assert shuffled_rows(found) < 1.5 * 200 * 60
+
+
 def test_dense_index(spark):
     df = spark.range(0, 5000).select((F.col("id") % 97).alias("k"), F.col("id"))
     out = with_dense_index(df, [F.col("k"), F.col("id")], "n", start=1)
