@@ -14,8 +14,10 @@ and finds its place from that number.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
 import zlib
 from array import array
 from collections import Counter
@@ -35,14 +37,14 @@ END_ID = 1
 # Word encodings that a worker remembers; most words of a text repeat.
 REMEMBERED_WORDS = 500_000
 # Texts that are encoded whole: with characters at which Python splits words but
-# the tokenizer does not, marks whose joining depends on case, or special tokens.
-_WHOLE = re.compile("[\x1c-\x1f\u0300-\u036f]|<\\|")
+# the tokenizer does not, marks whose joining depends on case, or special tokens ("<|").
+_WHOLE = re.compile("[\x1c-\x1f\u0300-\u036f]")
 
 PIECE_FIELDS = ("doc_id long, piece int, start long, length int, ids binary, ids_crc32 long, "
                 "part int, spot long")
 # A single stop or comma after a word is a token of its own, and is split off so
 # that the word is found again without it.
-_STOP = re.compile("(?<=[a-z])([.,])(?=[ \\n]|$)")
+_STOP = re.compile("([.,])(?<=[a-z].)(?=[ \\n]|$)")
 
 
 class WordEncoder:
@@ -55,6 +57,13 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Of each token, how long it is and whether a word ends with it.
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix") or ""
+        names = self.tokenizer.get_vocab()
+        self.size, self.ends = np.zeros(max(names.values()) + 1, np.int64), np.zeros(max(names.values()) + 1, bool)
+        for name, i in names.items():
+            self.ends[i] = suffix and name.endswith(suffix)
+            self.size[i] = len(name) - len(suffix) * self.ends[i]
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -62,6 +71,22 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _encode_joined(self, words: list[str]) -> list[bytes]:
+        """Encode words as one text, which is faster, and part it by the words' lengths in bytes.
+
+        If words don't end where their lengths say, each is encoded by itself.
+        """
+        text = " ".join(words)
+        letters = np.frombuffer(unicodedata.normalize("NFC", text).lower().encode() + b" ", np.uint8)
+        past = np.flatnonzero(letters == 32) - np.arange(len(words))
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        read = np.cumsum(self.size[ids])
+        last = np.searchsorted(read, past)
+        if not len(ids) or read[-1] != past[-1] or (read[last] != past).any() or not self.ends[ids[last]].all():
+            return self._encode(words)
+        data, cuts = ids.tobytes(), [0, *(4 * last + 4).tolist()]
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def _learn(self, words: set[str]) -> None:
         """Make sure that ``words`` are known; words unused for long are forgotten."""
         if len(self.known) > REMEMBERED_WORDS // 2:
@@ -72,14 +97,17 @@ class WordEncoder:
                 new.append(word)
             else:
                 self.known[word] = ids
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            self.known.update(zip(part, self._encode(part)))
+        whole = [text for text in new if " " in text]
+        new = [word for word in new if " " not in word]
+        for some, encode in ((new, self._encode_joined), (whole, self._encode)):
+            for start in range(0, len(some), 1_000):
+                part = some[start:start + 1_000]
+                self.known.update(zip(part, encode(part)))
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         # Bytes change case in A-Z alone.
-        words = [[t] if _WHOLE.search(t) else _STOP.sub(r" \1", t.encode().lower().decode()).split() for t in texts]
+        words = [[t] if "<|" in t or _WHOLE.search(t) else _STOP.sub(r" \1", t.encode().lower().decode()).split() for t in texts]
         self._learn(set().union(*words))
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 

@@ -12,7 +12,7 @@ import pytest
 
 from dealloom.llm import language, quality, surrogates, toxicity
 from dealloom.llm.near_duplicates import near_duplicate_groups
-from dealloom.llm.packing import fill_patterns, packed_pieces
+from dealloom.llm.packing import WordEncoder, fill_patterns, packed_pieces
 from dealloom.llm.recurrent import forward, gradients, new_network, sigmoid
 from dealloom.llm.segmentation import Vocabulary, sample_segmentations, segmented_documents
 from dealloom.llm.shared import stored_table
@@ -88,6 +88,26 @@ def test_packing_encodes_whole_texts_and_leaves_no_gaps(spark, odd):
     assert max(ends.values()) <= 64
 
 
+def test_new_words_are_encoded_together():
+    with open(WORD_BPE, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    tokenizer, asked = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    # Made up for the test: words of many scripts, and letters that change their length in lower case.
+    plain = " ".join(f"w{a}{b}rd" for a in "aeiouäéßжд漢" for b in "abcdefghijklmnopqrstuvwxyz")
+    odd = "\u0130stanbul \u00c9cole \u0958 \u1e9e don't 3rd caf\u00e9s, x"
+    for text, most in ((plain, 2), (odd, 20)):
+        asked.clear()
+        assert encoder.ids([text]) == [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+        assert len(asked) <= most
+
+
 def test_patterns_use_every_piece_and_fill_sequences():
     counts = np.random.default_rng(0).integers(0, 50, 257)
     counts[0] = 0
