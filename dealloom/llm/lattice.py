@@ -112,14 +112,14 @@ def _runs(values: np.ndarray) -> np.ndarray:
 
 def equal_lengths(strings: list[bytes]):
     """Groups of strings of one length up to ``LONGEST``: their positions and their bytes as a matrix."""
-    sizes = np.array([len(s) for s in strings])
+    sizes = np.fromiter(map(len, strings), np.int64, len(strings))
     order = np.argsort(sizes, kind="stable")
     order = order[:np.searchsorted(sizes[order], LONGEST, side="right")]
     if not len(order):
         return
+    letters, begin = np.frombuffer(b"".join(strings), np.uint8), np.cumsum(sizes) - sizes
     cuts = np.flatnonzero(np.diff(sizes[order])) + 1
     for same in np.split(order, cuts):
         for at in range(0, len(same), GROUP):
             part = same[at:at + GROUP]
-            codes = np.frombuffer(b"".join(strings[i] for i in part), np.uint8)
-            yield part, codes.reshape(len(part), -1)
+            yield part, letters[begin[part][:, None] + np.arange(sizes[part[0]])]

@@ -6,8 +6,9 @@ highest gives k distinct samples without replacement. The lattice is searched
 best-first without listing paths: the paths that leave a known path at one
 point form a region, the highest noisy value in a region can be drawn from the
 region's total probability alone, and the next sample lies in the region whose
-value is highest. Pieces never span a blank, so texts meet in their words and
-each distinct word's lattice is built once per batch.
+value is highest. Pieces never span a blank, so texts meet in their words:
+each distinct word's lattice is built once per batch, and those of the words
+met first are kept for later batches.
 
 Draws depend on the document's id and the place in its text, not on partitions.
 """
@@ -18,7 +19,6 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -34,8 +34,10 @@ RANK_OFFSET = 50.0
 BYTE_WEIGHT = 1e-9
 # Texts are searched together up to about this many bytes.
 BATCH_BYTES = 3_000_000
-# Log probabilities this far below 0 cannot hold a text's next samples, as noise never exceeds NOISE.
-REACH, NOISE = 60.0, 40.0
+# Words stay in the graph for later texts while it has at most this many edges of 28 bytes.
+KEPT_EDGES = 4_000_000
+# Noise never exceeds NOISE, so regions with a log mass below -REACH are valued only where too few others exceed NOISE - REACH.
+REACH, NOISE = 45.0, 40.0
 _OFFSETS = np.array([0x9E3779B97F4A7C15, 0xD1B54A32D192ED03, 0x8CB92BA72F3D8DD7], np.uint64)
 
 
@@ -64,25 +66,58 @@ class Vocabulary:
         self.ids = np.array([*ids.values(), *rest.values()], np.int32)
         self.weights = np.r_[weights / np.sum(weights), np.full(len(rest), BYTE_WEIGHT), 0]
         self.table = PieceTable([*ids, *rest])
-        lengths = np.array([len(p) for p in self.table.pieces])
-        self.letters = np.frombuffer(b"".join(self.table.pieces), np.uint8)
-        self.begin, self.length = np.zeros((2, int(self.ids.max()) + 1), np.int64)
-        self.begin[self.ids], self.length[self.ids] = np.cumsum(lengths) - lengths, lengths
+        self.by_id = np.full(int(self.ids.max()) + 1, b"", object)
+        self.by_id[self.ids] = self.table.pieces
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text behind a sequence of piece ids, without the blank put before it."""
-        length = self.length[ids]
-        ends = np.cumsum(length)
-        at = np.repeat(self.begin[ids] - ends + length, length) + np.arange(length.sum())
-        return self.letters[at].tobytes()[1:]
+        return b"".join(self.by_id[ids].tolist())[1:]
+
+
+def _behind(values: np.ndarray, kept: int, added: np.ndarray) -> np.ndarray:
+    """The first ``kept`` values and the added ones behind them, in the same memory if there is room."""
+    room = values if values.base is None else values.base
+    if kept + len(added) > len(room):
+        room = np.empty((kept + len(added)) * 5 // 4, values.dtype)
+        room[:kept] = values[:kept]
+    room[kept:kept + len(added)] = added
+    return room[:kept + len(added)]
 
 
 class WordLattices:
-    """Lattices of distinct words as one graph; each edge has its share of the paths' probability."""
+    """Lattices of distinct words as one graph; each edge has its share of the paths' probability.
+
+    The words of the first batches stay in the graph. Once it is full, each
+    batch's other words take the place of those of the batch before.
+    """
 
-    def __init__(self, words: list[bytes], vocabulary: Vocabulary) -> None:
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+        self.kept, self.kept_begin = pa.array([], pa.large_binary()), np.zeros(0, np.int64)
+        self.first, self.shares, self.upto = np.zeros(1, np.int64), np.zeros(0), np.zeros(0)
+        self.follows, self.pieces = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.kept_edges = self.kept_nodes = 0
+
+    def begins(self, words: pa.Array) -> np.ndarray:
+        """The node at which each of some distinct words begins, with the blank before it."""
+        known = pc.index_in(words, self.kept).fill_null(-1).to_numpy()
+        new = np.flatnonzero(known < 0)
+        begin = np.zeros(len(words), np.int64)
+        begin[known >= 0] = self.kept_begin[known[known >= 0]]
+        if len(new):
+            added = words.take(pa.array(new))
+            begin[new] = self._add([b" " + word for word in added.to_pylist()])
+            if len(self.shares) <= KEPT_EDGES:
+                self.kept = pa.concat_arrays([self.kept, added])
+                self.kept_begin = np.r_[self.kept_begin, begin[new]]
+                self.kept_edges, self.kept_nodes = len(self.shares), len(self.first) - 1
+        return begin
+
+    def _add(self, words: list[bytes]) -> np.ndarray:
+        """Put the lattices of some words behind the kept ones; returns their first nodes."""
+        vocabulary = self.vocabulary
         sizes = np.array([len(w) for w in words], np.int64)
-        self.begin = np.r_[0, np.cumsum(sizes + 1)][:-1]
+        begin = np.r_[0, np.cumsum(sizes + 1)][:-1]
         nodes, follows, pieces, shares = [], [], [], []
         for own, codes in equal_lengths(words):
             start, end, piece = vocabulary.table.spans(codes)
@@ -100,31 +135,37 @@ class WordLattices:
                 ahead[i] = total
                 if i % 16 == 0:
                     ahead[i:i + vocabulary.table.longest + 1] /= total
-            edge, word = np.nonzero(share)
-            base = self.begin[own][word]
+            some = np.flatnonzero(share)
+            edge, word = np.divmod(some.astype(np.uint32), np.uint32(len(own)))
+            base = begin[own][word]
             nodes.append(base + start[edge])
             follows.append(base + end[edge])
-            pieces.append(piece[edge, word])
-            shares.append(share[edge, word])
-        for base, word in zip(self.begin, words):
-            if len(word) > LONGEST:
-                start, end, piece, share = vocabulary.table.shares(word, np.log(vocabulary.weights[:-1]))
-                some = share > 0
-                nodes.append(base + start[some])
-                follows.append(base + end[some])
-                pieces.append(piece[some])
-                shares.append(share[some])
+            pieces.append(piece.reshape(-1)[some])
+            shares.append(share.reshape(-1)[some])
+        for base, word in zip(begin[sizes > LONGEST], [w for w in words if len(w) > LONGEST]):
+            start, end, piece, share = vocabulary.table.shares(word, np.log(vocabulary.weights[:-1]))
+            some = share > 0
+            nodes.append(base + start[some])
+            follows.append(base + end[some])
+            pieces.append(piece[some])
+            shares.append(share[some])
         node, share = np.concatenate(nodes), np.concatenate(shares)
         follow = np.concatenate(follows)
         # A node's likeliest edges come first, so most draws end at once; of equals, the shorter.
         unlikely = ((1 - share) * (1 << 21)).astype(np.int64)
         order = np.argsort(node << 32 | unlikely << 10 | (follow - node))
-        node, self.shares = node[order], share[order]
-        self.follows, self.pieces = follow[order], np.concatenate(pieces)[order]
-        self.first = np.r_[0, np.cumsum(np.bincount(node, minlength=int((sizes + 1).sum())))]
-        sums = np.cumsum(self.shares)
-        self.upto = sums - np.r_[0, sums][self.first[node]]
-        self.upto[self.first[node + 1] - 1] = 2
+        node, share = node[order], share[order]
+        first = np.r_[0, np.cumsum(np.bincount(node, minlength=int((sizes + 1).sum())))]
+        sums = np.cumsum(share)
+        upto = sums - np.r_[0, sums][first[node]]
+        upto[first[node + 1] - 1] = 2
+        edges, nodes = self.kept_edges, self.kept_nodes
+        self.shares = _behind(self.shares, edges, share)
+        self.upto = _behind(self.upto, edges, upto)
+        self.follows = _behind(self.follows, edges, follow[order] + nodes)
+        self.pieces = _behind(self.pieces, edges, np.concatenate(pieces)[order])
+        self.first = _behind(self.first, nodes, first + edges)
+        return begin + nodes
 
     def walk(self, nodes: np.ndarray, seeds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sample a path from each node to the end of its word: edges in order, and how many each."""
@@ -148,36 +189,23 @@ class WordLattices:
         return edges, counts
 
 
+def noisy(mass: np.ndarray, bound: np.ndarray, seed: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The highest noisy value in regions of the given log mass, all below their text's current bound."""
+    noise = -np.log(-np.log(uniform(seed, place, 1)))
+    return -np.logaddexp(-bound, -(mass + noise))
+
+
 class TextSearch:
     """The samples of one text found so far, and the regions that are left."""
 
-    def __init__(self, words: np.ndarray, seed: int, samples: int) -> None:
-        self.words, self.seed, self.samples = words, np.uint64(seed), samples
+    def __init__(self, words: np.ndarray, seed: np.uint64, salted: np.ndarray, bound: float, samples: int) -> None:
+        self.words, self.seed, self.salted, self.bound, self.samples = words, seed, salted, bound, samples
         self.paths: list[dict] = []
-        self.bound = float(-np.log(-np.log(uniform(np.array([self.seed]), np.zeros(1), 0)))[0])
         self.branch: tuple | None = None
 
-    def _values(self, mass: np.ndarray, salt: int) -> np.ndarray:
-        """The highest noisy value in regions of the given log mass, all below the current bound."""
-        noise = -np.log(-np.log(uniform(mix(np.array([self.seed + np.uint64(salt)])), np.arange(len(mass)), 1)))
-        return -np.logaddexp(-self.bound, -(mass + noise))
-
-    def _left(self, graph: WordLattices, edges: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Values of what a new path left wherever it chose an edge; nothing where it had no choice."""
-        left = 1 - graph.shares[edges]
-        with np.errstate(divide="ignore"):
-            mass = before[:len(edges)] + np.log(np.where(left > 1e-12, left, 0))
-        mass[:self.branch[1] + 1 if self.branch else 0] = -np.inf
-        return self._values(mass, 1 + 2 * len(self.paths))
-
-    def add(self, graph: WordLattices, edges: np.ndarray, owner: np.ndarray) -> None:
-        """Take in a sampled path; ``owner`` names each edge's word in the text."""
-        logs = np.log(graph.shares[edges])
-        before = np.cumsum(logs) - logs
-        near = int(np.searchsorted(-before, REACH))
-        values = self._left(graph, edges[:near], before)
-        if near < len(edges) and (values >= NOISE - REACH).sum() <= self.samples:
-            values = self._left(graph, edges, before)
+    def add(self, graph: WordLattices, edges: np.ndarray, owner: np.ndarray, logs: np.ndarray, before: np.ndarray,
+            values: np.ndarray) -> None:
+        """Take in a sampled path; ``owner`` names each edge's word in the text, ``values`` what each edge left."""
         self.paths.append({"edges": edges, "owner": owner, "before": before, "log": float(logs.sum()),
                            "values": values, "taken": {}})
         if self.branch:
@@ -185,7 +213,8 @@ class TextSearch:
             path["taken"].setdefault(at, [int(path["edges"][at])]).append(int(edges[at]))
             rest = self._others(graph, path, at)[1].sum()
             mass = path["before"][at] + np.log(rest) if rest > 1e-12 else -np.inf
-            path["values"][at] = self._values(np.array([mass]), 2 + 2 * len(self.paths))[0]
+            salt = 2 + 2 * len(self.paths)
+            path["values"][at] = noisy(np.array([mass]), self.bound, self.salted[salt:salt + 1], np.zeros(1))[0]
 
     @staticmethod
     def _others(graph: WordLattices, path: dict, at: int) -> tuple[np.ndarray, np.ndarray]:
@@ -213,26 +242,63 @@ class TextSearch:
         return np.r_[path["edges"][:at], chosen], path["owner"][:at + 1], int(graph.follows[chosen])
 
 
-def distinct_words(texts: list[bytes]) -> tuple[list[bytes], list[np.ndarray]]:
+def left_values(graph: WordLattices, searches: list[TextSearch], edges: list[np.ndarray],
+                before: list[np.ndarray]) -> list[np.ndarray]:
+    """Values of what each text's new path left wherever it chose an edge; nothing where it had no choice."""
+    sizes = np.array([len(e) for e in edges])
+    ends = np.cumsum(sizes)
+    left = 1 - graph.shares[np.concatenate(edges)]
+    with np.errstate(divide="ignore"):
+        mass = np.concatenate(before) + np.log(np.where(left > 1e-12, left, 0))
+    for search, start, end in zip(searches, ends - sizes, ends):
+        if search.branch:
+            mass[start:min(start + search.branch[1] + 1, end)] = -np.inf
+    seeds = np.array([s.salted[1 + 2 * len(s.paths)] for s in searches])
+    bounds = np.array([s.bound for s in searches])
+    place = np.arange(len(mass)) - np.repeat(ends - sizes, sizes)
+    return np.split(noisy(mass, np.repeat(bounds, sizes), np.repeat(seeds, sizes), place), ends[:-1])
+
+
+def add_paths(graph: WordLattices, searches: list[TextSearch], edges: list[np.ndarray], owners: list[np.ndarray]) -> None:
+    """Take in a newly sampled path of each text."""
+    logs = np.split(np.log(graph.shares[np.concatenate(edges)]), np.cumsum([len(e) for e in edges])[:-1])
+    before = [np.cumsum(own) - own for own in logs]
+    near = [int(np.searchsorted(-b, REACH)) for b in before]
+    values = left_values(graph, searches, [e[:n] for e, n in zip(edges, near)], [b[:n] for b, n in zip(before, near)])
+    unsure = [i for i, search in enumerate(searches)
+              if near[i] < len(edges[i]) and np.count_nonzero(values[i] >= NOISE - REACH) <= search.samples]
+    if unsure:
+        whole = left_values(graph, *([each[i] for i in unsure] for each in (searches, edges, before)))
+        for i, own in zip(unsure, whole):
+            values[i] = own
+    for search, *path in zip(searches, edges, owners, logs, before, values):
+        search.add(graph, *path)
+
+
+def distinct_words(texts: list[bytes]) -> tuple[pa.Array, list[np.ndarray]]:
     """The distinct words of some texts, without the blank before each, and each text as positions among them."""
     parts = pc.split_pattern(pa.array(texts, pa.large_binary()), " ")
     words = parts.flatten().dictionary_encode()
     own = np.split(words.indices.to_numpy().astype(np.int64), parts.offsets.to_numpy()[1:-1])
-    return words.dictionary.to_pylist(), [w if text else w[:0] for w, text in zip(own, texts)]
+    return words.dictionary, [w if text else w[:0] for w, text in zip(own, texts)]
 
 
 def sample_segmentations(texts: list[bytes], seeds: np.ndarray, vocabulary: Vocabulary,
-                         samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
+                         samples: int, graph: WordLattices | None = None) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text up to ``samples`` distinct segmentations: ids, log probability, inclusion probability.
 
     Fewer come back only if a text has no more. An empty text has one, without pieces.
+    A ``graph`` of the same vocabulary spares the lattices of words that earlier calls met.
     """
     if not texts:
         return []
     words, own = distinct_words(texts)
-    searches = [TextSearch(w, int(seed), samples) for w, seed in zip(own, seeds)]
+    graph = graph or WordLattices(vocabulary)
+    begin = graph.begins(words)
+    salted = mix(seeds[:, None] + np.arange(2 * samples + 3, dtype=np.uint64))
+    bounds = -np.log(-np.log(uniform(seeds, np.zeros(len(seeds)), 0)))
+    searches = [TextSearch(*each, samples) for each in zip(own, seeds, salted, bounds.tolist())]
     empty = (np.zeros(0, np.int32), 0.0, 1.0)
-    graph = WordLattices([b" " + word for word in words], vocabulary)
     for turn in range(samples):
         active, heads = [], []
         for search in searches:
@@ -244,15 +310,16 @@ def sample_segmentations(texts: list[bytes], seeds: np.ndarray, vocabulary: Voca
         # The rest of the word where a sample branched off, then all words after it.
         first = [int(owner[-1]) if len(owner) else 0 for _, owner, _ in heads]
         places = [np.arange(at, len(s.words)) for s, at in zip(active, first)]
-        nodes = np.concatenate([np.r_[node, graph.begin[s.words[at + 1:]]] if node >= 0 else graph.begin[s.words]
+        nodes = np.concatenate([np.r_[node, begin[s.words[at + 1:]]] if node >= 0 else begin[s.words]
                                 for s, at, (_, _, node) in zip(active, first, heads)])
         sizes = np.array([len(p) for p in places])
         keys = mix(np.array([s.seed for s in active], np.uint64) + _OFFSETS[2:] * np.uint64(turn + 1))
         edges, counts = graph.walk(nodes, np.repeat(keys, sizes), np.concatenate(places))
         owner = np.repeat(np.concatenate(places), counts)
         ends = np.cumsum(np.add.reduceat(counts, np.r_[0, np.cumsum(sizes)[:-1]]))
-        for search, (head, head_owner, _), start, end in zip(active, heads, np.r_[0, ends[:-1]], ends):
-            search.add(graph, np.concatenate([head, edges[start:end]]), np.concatenate([head_owner, owner[start:end]]))
+        add_paths(graph, active,
+                  [np.concatenate([head, own]) for (head, _, _), own in zip(heads, np.split(edges, ends[:-1]))],
+                  [np.concatenate([head, own]) for (_, head, _), own in zip(heads, np.split(owner, ends[:-1]))])
     out = []
     for search in searches:
         left = search.best()
@@ -277,17 +344,28 @@ def segmented_documents(docs: DataFrame, model_path: str, samples: int = SAMPLES
     bound_batches(spark)
     shipped = spark.sparkContext.broadcast(Vocabulary(model_path))
 
-    def rows(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shipped.value
-        for frame in frames:
-            texts = [t.encode("utf-8", "surrogatepass") if t else b"" for t in frame["text"]]
-            seeds = mix(frame["doc_id"].fillna(0).astype(np.int64).to_numpy().astype(np.uint64))
+        graph = WordLattices(vocabulary)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            doc_ids, texts = batch.column(0), batch.column(1).fill_null(b"").to_pylist()
+            seeds = mix(doc_ids.fill_null(0).to_numpy().astype(np.uint64))
             group = np.cumsum([len(t) for t in texts]) // BATCH_BYTES
             for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(group)) + 1):
-                found = sample_segmentations([texts[i] for i in part], seeds[part], vocabulary, samples)
-                out = [(frame["doc_id"].iloc[i], rank, ids, len(ids), log, inclusion, zlib.crc32(vocabulary.decode(ids)))
-                       for i, each in zip(part, found) for rank, (ids, log, inclusion) in enumerate(each, 1)]
-                yield pd.DataFrame(out, columns=["doc_id", "sample", "ids", "n_pieces", "log_prob", "inclusion", "text_crc32"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInPandas(
+                found = sample_segmentations([texts[i] for i in part], seeds[part], vocabulary, samples, graph)
+                own = np.repeat(part, [len(each) for each in found])
+                ranks = [rank for each in found for rank in range(1, len(each) + 1)]
+                ids, logs, inclusions = zip(*(sample for each in found for sample in each))
+                sizes = np.array([len(i) for i in ids], np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    doc_ids.take(pa.array(own)), pa.array(ranks, pa.int32()),
+                    pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), np.concatenate(ids)),
+                    pa.array(sizes), pa.array(logs, pa.float64()), pa.array(inclusions, pa.float64()),
+                    pa.array([zlib.crc32(vocabulary.decode(i)) for i in ids], pa.int64())],
+                    ["doc_id", "sample", "ids", "n_pieces", "log_prob", "inclusion", "text_crc32"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                       F.col("text").cast("string").cast("binary").alias("text")).mapInArrow(
         rows, "doc_id long, sample int, ids array<int>, n_pieces int, log_prob double, inclusion double, text_crc32 long")
